@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def keep_first(df: DataFrame, keys: list[str], order: str = "_seq") -> DataFrame:
-    """For each ``keys`` value, the whole row with the smallest ``order`` (later copies dropped)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order).asc())
+def keep_first(df: DataFrame, keys: list[str], order: str = "_seq",
+               last: bool = False) -> DataFrame:
+    """For each ``keys`` value, the whole row with the smallest ``order`` (later copies dropped).
+
+    With ``last=True`` the row with the largest ``order`` is kept instead.
+    """
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc() if last else F.col(order).asc())
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
