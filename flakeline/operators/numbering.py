@@ -44,6 +44,33 @@ def number_rows(df: DataFrame, order_by: list[str | Column], id_col: str,
             .drop("_part", "_pos", "_first", "_offset"))
 
 
+# Positions per bucket when numbering by file position: a bucket never holds more rows than this
+# (times the fan-out of one position), whatever the data.
+POSITION_BUCKET_BITS = 20
+
+
+def number_by_position(df: DataFrame, position: str, id_col: str,
+                       tie_break: list[str] | None = None,
+                       bucket_bits: int = POSITION_BUCKET_BITS) -> DataFrame:
+    """Add ``id_col`` = 1, 2, ... in order of a file position (then ``tie_break``).
+
+    Positions are cut into fixed ranges of ``2**bucket_bits``; rows are numbered inside their
+    range with a window partitioned by the range, and each range is offset by the row counts of
+    the ranges before it (one small row per range). Every step is a deterministic function of the
+    data, so nothing needs to be checkpointed, and no window group can exceed one range.
+    """
+    order = [F.col(position), *[F.col(c) for c in (tie_break or [])]]
+    bucketed = df.withColumn("_bucket", F.shiftright(F.col(position), bucket_bits))
+    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+                            .alias("_offset"))
+    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    return (bucketed.withColumn("_local", local).join(offsets, "_bucket")
+            .withColumn(id_col, (F.col("_offset") + F.col("_local")).cast("long"))
+            .drop("_bucket", "_local", "_offset"))
+
+
 def lookup_dimension(values: DataFrame, column: str, id_col: str = "value_id",
                      name_col: str = "value_name") -> DataFrame:
     """Distinct values of ``column`` numbered 1, 2, ... in binary (code-point) order."""
@@ -69,4 +96,4 @@ def first_seen_keys(df: DataFrame, column: str, id_col: str = "seen_id",
                     seq: str = "_seq") -> DataFrame:
     """Distinct values of ``column`` numbered by their first position in the file."""
     firsts = df.groupBy(column).agg(F.min(seq).alias("first_seq"))
-    return number_rows(firsts, ["first_seq"], id_col).select(id_col, column, "first_seq")
+    return number_by_position(firsts, "first_seq", id_col).select(id_col, column, "first_seq")

@@ -107,12 +107,24 @@ class ValidationError(RuntimeError):
 
 
 def validate_model(tables: dict[str, DataFrame], sample: int = 20) -> None:
-    """Raise :class:`ValidationError` with a sample of violations if any check finds one."""
-    problems = []
-    for label, result in [("primary key", check_primary_keys(tables)),
-                          ("foreign key", check_foreign_keys(tables)),
-                          ("column type", check_column_types(tables))]:
-        found = result.take(sample)
-        problems.extend(f"{label}: {r.asDict()}" for r in found)
-    if problems:
-        raise ValidationError("model failed validation: " + "; ".join(problems[:sample]))
+    """Raise :class:`ValidationError` with a sample of violations if any check finds one.
+
+    The three checks run as one job: their results are unioned as text and sampled once.
+    """
+    results = [
+        check_primary_keys(tables).select(
+            F.lit("primary key").alias("check"), "table_name",
+            F.concat_ws("=", F.lit("key"), F.coalesce("key_value", F.lit("null"))).alias("detail"),
+            F.col("occurrences").alias("rows")),
+        check_foreign_keys(tables).select(
+            F.lit("foreign key").alias("check"), "table_name",
+            F.concat_ws("=", "column_name", "key_value").alias("detail"),
+            F.col("child_rows").alias("rows")),
+        check_column_types(tables).select(
+            F.lit("column type").alias("check"), "table_name",
+            F.col("column_name").alias("detail"), F.col("bad_values").alias("rows")),
+    ]
+    found = reduce(DataFrame.unionByName, results).take(sample)
+    if found:
+        raise ValidationError("model failed validation: " + "; ".join(
+            f"{r.check} {r.table_name} {r.detail} ({r.rows} rows)" for r in found))

@@ -16,13 +16,14 @@ Ids are ``long`` here; :mod:`flakeline.plans.conform` gives the declared warehou
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flakeline.model import LOOKUPS
 from flakeline.operators.dedupe import distinct_first_seen, keep_first
 from flakeline.operators.joins import hierarchy_level_join, resolve_by_name
-from flakeline.operators.numbering import lookup_dimensions, number_rows
+from flakeline.operators.numbering import lookup_dimensions, number_by_position
 from flakeline.session import freeze
 
 SEQ = "_seq"
@@ -30,8 +31,8 @@ SEQ = "_seq"
 
 def build_lookups(clean: DataFrame) -> dict[str, DataFrame]:
     """The six lookup dimensions, numbered together in one pass over the cleaned items."""
-    numbered = lookup_dimensions(clean, [src for _, src, _, _ in LOOKUPS])
-    numbered = freeze(numbered)
+    numbered = lookup_dimensions(clean, [src for _, src, _, _ in LOOKUPS]).persist(
+        StorageLevel.MEMORY_AND_DISK)
     return {
         table: numbered.where(F.col("source") == src)
         .select(F.col("value_id").alias(id_col), F.col("value_name").alias(name_col))
@@ -56,8 +57,9 @@ def hierarchy_level(paths: DataFrame, child: str, parent: str, parent_dim: DataF
     """One geography level: (child, parent) pairs matched to the parent by name and numbered."""
     pairs = pairs_with_first_seen(paths, child, parent)
     matched = hierarchy_level_join(pairs, parent_dim, parent, parent_name, parent_id)
-    numbered = number_rows(matched, ["first_seq", parent_id], id_col)
-    return numbered.select(id_col, F.col(child).alias(name_col), parent_id)
+    numbered = number_by_position(matched, "first_seq", id_col, tie_break=[parent_id])
+    # Each level feeds the next twice; a checkpoint keeps the plans from nesting level by level.
+    return freeze(numbered.select(id_col, F.col(child).alias(name_col), parent_id))
 
 
 def build_geography(clean: DataFrame, dim_market: DataFrame) -> dict[str, DataFrame]:

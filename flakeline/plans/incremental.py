@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flakeline.functions.keys import run_scoped_keys
+from flakeline.model import TABLES_BY_NAME
 from flakeline.operators.dedupe import keep_first
 from flakeline.operators.joins import broadcast_if_small, geo_bridge, resolve_by_name, \
     resolve_composite_key
@@ -25,7 +26,8 @@ from flakeline.plans.facts import ITEM_COLUMNS, ORDER_COLUMNS, ORDER_LOOKUPS, it
     order_rows
 
 SEQ = "_seq"
-INCREMENTAL_COLUMNS = ITEM_COLUMNS + [c for c in ORDER_COLUMNS if c != "order_id"]
+INCREMENTAL_TYPES = TABLES_BY_NAME["fact_item_order"].columns + [
+    (c, t) for c, t in TABLES_BY_NAME["fact_order"].columns if c != "order_id"]
 
 
 class UnknownMembersError(RuntimeError):
@@ -76,7 +78,8 @@ def snowflake_incremental(batch_export: DataFrame, stored: dict[str, DataFrame],
     items = item_rows(resolved)
     joined = items.join(orders, "order_id", "inner").select(*ITEM_COLUMNS, *[
         c for c in ORDER_COLUMNS if c != "order_id"])
-    return run_scoped_keys(joined, run_time)
+    keyed = run_scoped_keys(joined, run_time)
+    return keyed.select(*[F.col(c).cast(t).alias(c) for c, t in INCREMENTAL_TYPES])
 
 
 def split_facts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

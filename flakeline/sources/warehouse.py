@@ -18,6 +18,14 @@ from flakeline.model import TABLES_BY_NAME
 JDBC_BATCH_SIZE = 1000
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the path's own Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 @dataclass
 class Warehouse:
     """Where the warehouse tables live: ``root`` for Parquet, or ``jdbc_url`` for a database."""
@@ -39,15 +47,13 @@ class Warehouse:
         return spark.read.parquet(self.path(name))
 
     def exists(self, spark: SparkSession, name: str) -> bool:
-        try:
-            self.read(spark, name).schema
-            return True
-        except AnalysisException:
-            return False
-        except Exception as exc:
-            if "does not exist" in str(exc) or "PATH_NOT_FOUND" in str(exc):
+        if self.jdbc_url:
+            try:
+                self.read(spark, name).schema
+                return True
+            except AnalysisException:
                 return False
-            raise
+        return path_exists(spark, self.path(name))
 
     def _jdbc_options(self, name: str) -> dict[str, str]:
         options = dict(self.jdbc_properties)
