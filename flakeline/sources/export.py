@@ -55,10 +55,13 @@ def read_parquet_export(spark: SparkSession, path: str,
 
     ``tokens=None`` keeps the text exactly as stored.
     """
-    raw = spark.read.parquet(path)
-    df = with_file_position(raw)
-    df = normalize_headers(df)
-    df = conform_export_types(df, declared)
+    return prepare_export(with_file_position(spark.read.parquet(path)), tokens, declared)
+
+
+def prepare_export(raw: DataFrame, tokens: tuple[str, ...] | None = MISSING_TOKENS,
+                   declared: list[tuple[str, T.DataType]] = EXPORT_COLUMNS) -> DataFrame:
+    """Normalised headers, declared types and missing tokens as null, for rows as stored."""
+    df = conform_export_types(normalize_headers(raw), declared)
     if tokens is not None:
         df = null_missing_tokens(df, tokens)
     return df
