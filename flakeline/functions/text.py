@@ -2,9 +2,10 @@
 
 Title case here follows the export's modelling rule rather than Spark's ``initcap``: a cased letter
 is upper case when the character before it is not a cased letter, otherwise lower case. ``initcap``
-only starts a word after a space, so ``PENDING_PAYMENT`` would become ``Pending_payment``. The
-value is split into runs of cased and uncased characters; ``initcap`` of each cased run is then
-exactly the rule, and the runs are joined back. Everything stays inside the JVM.
+only starts a word after a space, so ``PENDING_PAYMENT`` would become ``Pending_payment``. So a
+marker and a space are put after every character that is not a cased letter, ``initcap`` then
+starts a word exactly where the rule says, and the inserted pairs are removed again. All three
+steps are built-in, code-generated expressions.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ MISSING_LABEL = "Nan"
 _EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
 
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
-_RUNS = rf"[{_CASED}]+|[^{_CASED}]+"
+_UNCASED = rf"([^{_CASED}])"
+# A private-use character that marks the spaces inserted for ``initcap``.
+_MARK = "\ue000"
 
 
 def normalize_header(name: str) -> str:
@@ -48,8 +51,8 @@ def strip_text(col: Column) -> Column:
 
 def title_case(col: Column) -> Column:
     """Title-case text: a cased letter is upper after a non-cased character, else lower."""
-    runs = F.regexp_extract_all(col, F.lit(_RUNS), 0)
-    return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    spaced = F.regexp_replace(col, F.lit(_UNCASED), F.lit("$1" + _MARK + " "))
+    return F.regexp_replace(F.initcap(spaced), F.lit(_MARK + " "), F.lit(""))
 
 
 def normalize_text(col: Column, missing_label: str | None = MISSING_LABEL) -> Column:

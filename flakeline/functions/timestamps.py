@@ -17,19 +17,22 @@ US_MINUTES = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 ISO_SECONDS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 
-def _part(col: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(col, pattern, idx).try_cast("int")
+def _parts(text: Column, separators: str) -> list[Column]:
+    pieces = F.split(text, separators)
+    return [pieces.getItem(i).try_cast("int") for i in range(6)]
 
 
 def parse_export_timestamp(col: Column) -> Column:
-    """Parse export date text into ``timestamp_ntz``; anything unreadable gives null."""
+    """Parse export date text into ``timestamp_ntz``; anything unreadable gives null.
+
+    The full pattern is matched first; only then is the text split into its numbers.
+    """
     text = col.cast("string")
-    us = F.try_make_timestamp_ntz(
-        _part(text, US_MINUTES, 3), _part(text, US_MINUTES, 1), _part(text, US_MINUTES, 2),
-        _part(text, US_MINUTES, 4), _part(text, US_MINUTES, 5), F.lit(0))
-    iso = F.try_make_timestamp_ntz(
-        _part(text, ISO_SECONDS, 1), _part(text, ISO_SECONDS, 2), _part(text, ISO_SECONDS, 3),
-        _part(text, ISO_SECONDS, 4), _part(text, ISO_SECONDS, 5), _part(text, ISO_SECONDS, 6))
+    m, d, y, hh, mi, _ = _parts(text, "[/ :]")
+    us = F.try_make_timestamp_ntz(y, m, d, hh, mi, F.lit(0))
+    y2, m2, d2, hh2, mi2, ss2 = _parts(text, "[- :]")
+    # make_timestamp reads second 60 as the next minute; the export never means that.
+    iso = F.when(ss2 < 60, F.try_make_timestamp_ntz(y2, m2, d2, hh2, mi2, ss2))
     return (F.when(text.rlike(US_MINUTES), us)
             .when(text.rlike(ISO_SECONDS), iso)
             .otherwise(F.lit(None).cast("timestamp_ntz")))

@@ -55,7 +55,21 @@ def read_parquet_export(spark: SparkSession, path: str,
 
     ``tokens=None`` keeps the text exactly as stored.
     """
-    return prepare_export(with_file_position(spark.read.parquet(path)), tokens, declared)
+    return prepare_export(spread(with_file_position(spark.read.parquet(path))), tokens,
+                          declared)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores over all of them.
+
+    A large export has far more splits than cores and is returned unchanged; a small one stored
+    as a single row group would otherwise do all its per-row work in one or two tasks. Positions
+    are attached before, so nothing about row order is lost.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def prepare_export(raw: DataFrame, tokens: tuple[str, ...] | None = MISSING_TOKENS,
