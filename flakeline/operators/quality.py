@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,43 +23,51 @@ FK_SCHEMA = "table_name string, column_name string, key_value string, child_rows
 TYPE_SCHEMA = "table_name string, column_name string, bad_values bigint"
 
 
-def _union(spark: SparkSession, parts: list[DataFrame], schema: str) -> DataFrame:
-    if not parts:
-        return spark.createDataFrame([], schema)
-    return reduce(DataFrame.unionByName, parts)
+def _key(col: str) -> F.Column:
+    """Keys are compared as ``long`` (every declared key is integral)."""
+    return F.col(col).cast("long")
 
 
 def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Key values that are null or occur more than once, per table (key = first column)."""
-    parts = []
-    for name, df in tables.items():
-        key = TABLES_BY_NAME[name].key
-        counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
-        bad = counts.where(F.col(key).isNull() | (F.col("occurrences") > 1))
-        parts.append(bad.select(F.lit(name).alias("table_name"),
-                                F.col(key).cast("string").alias("key_value"),
-                                F.col("occurrences").cast("long")))
-    spark = next(iter(tables.values())).sparkSession
-    return _union(spark, parts, PK_SCHEMA)
+    """Key values that are null or occur more than once, per table (key = first column).
+
+    The keys of all tables are stacked and counted in one aggregation, partially combined
+    map-side, instead of one aggregation per table.
+    """
+    keys = reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("table_name"), _key(TABLES_BY_NAME[name].key).alias("k"))
+        for name, df in tables.items()])
+    counts = keys.groupBy("table_name", "k").agg(F.count(F.lit(1)).alias("occurrences"))
+    return counts.where(F.col("k").isNull() | (F.col("occurrences") > 1)).select(
+        "table_name", F.col("k").cast("string").alias("key_value"),
+        F.col("occurrences").cast("long"))
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Non-null foreign-key values with no parent row: table, column, value and child rows."""
-    parts = []
+    """Non-null foreign-key values with no parent row: table, column, value and child rows.
+
+    Child values of every foreign key are stacked and counted once; parent keys of every parent
+    table are stacked once; one anti join on (parent table, value) finds the orphans.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    children, parents = [], {}
     for name, df in tables.items():
         for fk in TABLES_BY_NAME[name].foreign_keys:
             if fk.parent not in tables:
                 continue
-            child = (df.where(F.col(fk.column).isNotNull()).groupBy(fk.column)
-                     .agg(F.count(F.lit(1)).alias("child_rows")))
-            parent = tables[fk.parent].select(F.col(fk.parent_column).alias("_parent_key"))
-            missing = child.join(parent, F.col(fk.column) == F.col("_parent_key"), "left_anti")
-            parts.append(missing.select(F.lit(name).alias("table_name"),
-                                        F.lit(fk.column).alias("column_name"),
-                                        F.col(fk.column).cast("string").alias("key_value"),
-                                        F.col("child_rows").cast("long")))
-    spark = next(iter(tables.values())).sparkSession
-    return _union(spark, parts, FK_SCHEMA)
+            children.append(df.where(F.col(fk.column).isNotNull()).select(
+                F.lit(name).alias("table_name"), F.lit(fk.column).alias("column_name"),
+                F.lit(fk.parent).alias("parent"), _key(fk.column).alias("k")))
+            parents[fk.parent] = tables[fk.parent].select(
+                F.lit(fk.parent).alias("parent"), _key(fk.parent_column).alias("k"))
+    if not children:
+        return spark.createDataFrame([], FK_SCHEMA)
+    counted = reduce(DataFrame.unionByName, children).groupBy(
+        "table_name", "column_name", "parent", "k").agg(F.count(F.lit(1)).alias("child_rows"))
+    known = reduce(DataFrame.unionByName, parents.values()).distinct()
+    missing = counted.join(known, ["parent", "k"], "left_anti")
+    return missing.select("table_name", "column_name", F.col("k").cast("string").alias(
+        "key_value"), F.col("child_rows").cast("long"))
 
 
 def _bad_value(col: str, declared: str, actual: T.DataType, limit: int | None) -> F.Column:
@@ -82,24 +90,27 @@ def _bad_value(col: str, declared: str, actual: T.DataType, limit: int | None) -
 
 
 def check_column_types(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table and column, how many non-null values do not fit the declared type or width."""
+    """Per table and column, how many non-null values do not fit the declared type or width.
+
+    Each row emits only the names of its violating columns; all tables are stacked and counted
+    in one aggregation.
+    """
+    spark = next(iter(tables.values())).sparkSession
     parts = []
     for name, df in tables.items():
         table = TABLES_BY_NAME[name]
         actual = {f.name: f.dataType for f in df.schema.fields}
-        counts = [
-            F.sum(F.when(_bad_value(c, t, actual[c], table.text_limits.get(c)), 1).otherwise(0))
-            .cast("long").alias(c)
-            for c, t in table.columns if c in actual
-        ]
-        row = df.agg(*counts)
-        stacked = row.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("bad_values"))
-            for c in row.columns])).alias("s")).select("s.*")
-        parts.append(stacked.where(F.col("bad_values") > 0)
-                     .select(F.lit(name).alias("table_name"), "column_name", "bad_values"))
-    spark = next(iter(tables.values())).sparkSession
-    return _union(spark, parts, TYPE_SCHEMA)
+        flags = [F.when(_bad_value(c, t, actual[c], table.text_limits.get(c)), F.lit(c))
+                 for c, t in table.columns if c in actual]
+        if not flags:
+            continue
+        bad = F.filter(F.array(*flags), lambda x: x.isNotNull())
+        parts.append(df.select(F.lit(name).alias("table_name"),
+                               F.explode(bad).alias("column_name")))
+    if not parts:
+        return spark.createDataFrame([], TYPE_SCHEMA)
+    return reduce(DataFrame.unionByName, parts).groupBy("table_name", "column_name").agg(
+        F.count(F.lit(1)).cast("long").alias("bad_values"))
 
 
 class ValidationError(RuntimeError):

@@ -16,6 +16,7 @@ work starts.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flakeline.model import FACT_TABLES, LOAD_MODES, TABLE_ORDER
+from flakeline.model import FACT_TABLES, LOAD_MODES, TABLE_ORDER, TABLES_BY_NAME
 from flakeline.operators.quality import validate_model
 from flakeline.plans.clean import clean_orders
 from flakeline.plans.conform import conform_table, conform_tables
@@ -69,6 +70,32 @@ def _counted_write(df: DataFrame, write) -> int:
     return int(obs.get["rows"])
 
 
+def dependency_levels(names: list[str]) -> list[list[str]]:
+    """Group tables so that every table comes after all of its parents."""
+    level: dict[str, int] = {}
+    for name in TABLE_ORDER:
+        if name in names:
+            parents = [fk.parent for fk in TABLES_BY_NAME[name].foreign_keys
+                       if fk.parent in names]
+            level[name] = 1 + max((level[p] for p in parents), default=-1)
+    return [[n for n in TABLE_ORDER if level.get(n) == i] for i in range(max(level.values()) + 1)]
+
+
+def write_parents_first(tables: dict[str, DataFrame], write) -> list[tuple[str, int]]:
+    """Write every table, parents before children; tables of one level are written concurrently.
+
+    Returns (table, rows written) in declaration order.
+    """
+    counts: dict[str, int] = {}
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        for names in dependency_levels(list(tables)):
+            futures = {n: pool.submit(_counted_write, tables[n], lambda d, n=n: write(d, n))
+                       for n in names}
+            for n, fut in futures.items():
+                counts[n] = fut.result()
+    return [(n, counts[n]) for n in TABLE_ORDER if n in counts]
+
+
 def _counts_frame(spark: SparkSession, counts: list[tuple[str, int]], count_col: str) -> DataFrame:
     schema = T.StructType([T.StructField("table_name", T.StringType()),
                            T.StructField(count_col, T.LongType())])
@@ -93,10 +120,8 @@ def full_load(raw_export: DataFrame, export: DataFrame, targets: LoadTargets,
         model = {name: df.persist(StorageLevel.MEMORY_AND_DISK)
                  for name, df in build_model(clean).items()}
         validate_model(model)
-        counts = []
-        for name, df in conform_tables(model).items():
-            counts.append((name, _counted_write(
-                df, lambda d, n=name: targets.warehouse.replace(d, n))))
+        counts = write_parents_first(
+            conform_tables(model), lambda d, n: targets.warehouse.replace(d, n))
         loaded = dict(counts)["fact_order"]
         record_run(spark, targets.warehouse, "GLOBAL", SUCCESS, loaded)
         return _counts_frame(spark, counts, "row_count")
