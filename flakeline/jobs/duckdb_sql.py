@@ -262,3 +262,136 @@ FROM dim_product""")
 
 LOAD_ROW_COUNT_SQL = _with(_MODEL, """SELECT 'GLOBAL' AS load_mode, count(*) AS rows_loaded
 FROM fact_order""")
+
+_HOURS = "date_diff('microsecond', order_date_dateorders, shipping_date_dateorders) / 3.6e9"
+
+_CITY_MARKET = """city_market AS (
+  SELECT c.city_id, m.market_name FROM dim_city c
+  JOIN dim_state s ON c.state_id = s.state_id JOIN dim_country k ON s.country_id = k.country_id
+  JOIN dim_region r ON k.region_id = r.region_id JOIN dim_market m ON r.market_id = m.market_id),
+order_values AS (
+  SELECT o.order_id, o.customer_id, o.order_date_dateorders, v.order_value FROM fact_order o
+  LEFT JOIN (SELECT order_id, sum(order_item_total) AS order_value FROM fact_item_order
+             GROUP BY order_id) v USING (order_id)
+  WHERE o.order_date_dateorders IS NOT NULL)"""
+
+_REPORT = _MODEL + ",\n" + _CITY_MARKET
+
+MONTHLY_SALES_BY_MARKET_SQL = _with(_REPORT, """SELECT cm.market_name,
+  strftime(o.order_date_dateorders, '%Y-%m') AS month, count(*) AS items,
+  count(DISTINCT i.order_id) AS orders, sum(i.sales) AS sales, sum(i.order_item_total) AS total,
+  sum(i.benefit_per_order) AS profit
+FROM fact_item_order i JOIN fact_order o USING (order_id) JOIN city_market cm USING (city_id)
+WHERE o.order_date_dateorders IS NOT NULL GROUP BY ALL""")
+
+LATE_DELIVERY_RATE_BY_MODE_SQL = _with(_REPORT, """SELECT m.shipping_mode_name,
+  count(*) AS orders, count(*) FILTER (WHERE o.late_delivery_risk) AS late_orders,
+  count(*) FILTER (WHERE o.late_delivery_risk) / count(*) AS late_rate
+FROM fact_order o JOIN dim_shipping_mode m USING (shipping_mode_id) GROUP BY ALL""")
+
+CATEGORY_PROFIT_SQL = _with(_REPORT, """SELECT c.department_id, c.category_id, c.category_name,
+  count(*) AS items, sum(i.order_item_total) AS total, sum(i.benefit_per_order) AS profit,
+  CASE WHEN sum(i.order_item_total) <> 0
+       THEN sum(i.benefit_per_order) / sum(i.order_item_total) END AS margin
+FROM fact_item_order i JOIN dim_product p USING (product_id)
+JOIN dim_category c ON p.category_id = c.category_id GROUP BY ALL""")
+
+TOP_PRODUCTS_BY_SALES_SQL = _with(_REPORT, """SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY total_sales DESC, product_id) AS rank, product_id,
+         p.product_name, total_sales, items
+  FROM (SELECT product_id, sum(order_item_total) AS total_sales, count(*) AS items
+        FROM fact_item_order GROUP BY product_id) s
+  LEFT JOIN dim_product p USING (product_id)) WHERE rank <= 10""")
+
+CUSTOMER_RFM_SQL = _with(_REPORT, """SELECT customer_id, max(order_date_dateorders) AS last_order,
+  count(DISTINCT order_id) AS orders, sum(order_value) AS monetary,
+  date_diff('microsecond', max(order_date_dateorders),
+            (SELECT max(order_date_dateorders) FROM order_values)) / 8.64e10 AS recency_days
+FROM order_values GROUP BY customer_id""")
+
+SHIPPING_DELAY_STATS_SQL = _with(_REPORT, f"""SELECT m.shipping_mode_name, count(*) AS orders,
+  min({_HOURS}) AS min_hours, avg({_HOURS}) AS avg_hours, max({_HOURS}) AS max_hours
+FROM fact_order o JOIN dim_shipping_mode m USING (shipping_mode_id)
+WHERE order_date_dateorders IS NOT NULL AND shipping_date_dateorders IS NOT NULL GROUP BY ALL""")
+
+ORDER_VALUE_RUNNING_TOTAL_SQL = _with(_REPORT, """SELECT order_id, customer_id,
+  order_date_dateorders, order_value,
+  row_number() OVER w AS order_number,
+  sum(order_value) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_value
+FROM order_values
+WINDOW w AS (PARTITION BY customer_id ORDER BY order_date_dateorders, order_id)""")
+
+GEO_PATH_CONFLICTS_SQL = _with(_REPORT, """SELECT f.order_id, f.order_country,
+  k.country_name AS resolved_country
+FROM first_items f
+JOIN bridge b ON f.order_city = b.city_name AND f.order_state = b.state_name
+JOIN dim_city c ON b.city_id = c.city_id JOIN dim_state s ON c.state_id = s.state_id
+JOIN dim_country k ON s.country_id = k.country_id
+WHERE k.country_name <> f.order_country""")
+
+CHECK_PRIMARY_KEYS_SQL = _with(_MODEL, "\nUNION ALL\n".join(
+    f"SELECT '{t.name}' AS table_name, CAST({t.key} AS VARCHAR) AS key_value, "
+    f"count(*) AS occurrences FROM {t.name} GROUP BY {t.key} "
+    f"HAVING {t.key} IS NULL OR count(*) > 1" for t in TABLES))
+
+CHECK_FOREIGN_KEYS_SQL = _with(_MODEL, "\nUNION ALL\n".join(
+    f"SELECT '{t.name}' AS table_name, '{fk.column}' AS column_name, "
+    f"CAST(c.{fk.column} AS VARCHAR) AS key_value, count(*) AS child_rows "
+    f"FROM {t.name} c WHERE c.{fk.column} IS NOT NULL AND c.{fk.column} NOT IN "
+    f"(SELECT {fk.parent_column} FROM {fk.parent} WHERE {fk.parent_column} IS NOT NULL) "
+    f"GROUP BY c.{fk.column}" for t in TABLES for fk in t.foreign_keys))
+
+PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS null_count, "
+    f"count(DISTINCT {c}) AS distinct_count FROM supply_orders" for c, _ in EXPORT_COLUMNS)
+
+DUPLICATE_ITEM_REPORT_SQL = _with(
+    "raw AS (SELECT *, row_number() OVER () - 1 AS _seq FROM supply_orders)",
+    f"""SELECT order_item_id, sum(n) AS copies, count(*) AS versions, min(f) AS first_seq,
+  max(l) AS last_seq
+FROM (SELECT {', '.join(c for c, _ in EXPORT_COLUMNS)}, count(*) AS n, min(_seq) AS f,
+             max(_seq) AS l
+      FROM raw WHERE order_item_id IS NOT NULL GROUP BY ALL)
+GROUP BY order_item_id HAVING sum(n) > 1""")
+
+LOAD_HISTORY_SUMMARY_SQL = """SELECT run_id, count(*) AS attempts,
+  count(*) FILTER (WHERE upper(estado) = 'FAILED') AS failures,
+  min(fecha_ejecucion) AS first_attempt, max(fecha_ejecucion) AS last_attempt,
+  bool_or(upper(estado) = 'SUCCESS') AS loaded
+FROM load_audit WHERE run_id IS NOT NULL GROUP BY run_id"""
+
+BATCH_LATE_ARRIVALS_SQL = f"""WITH b AS (
+  SELECT run_id, landed_at, {_ts("CASE WHEN order_date_dateorders IN (" + _TOKENS
+                                 + ") THEN NULL ELSE order_date_dateorders END")} AS t,
+         CAST(date_trunc('day', landed_at) AS TIMESTAMP) AS day0 FROM order_batches)
+SELECT run_id, min(landed_at) AS landed_at, count(*) AS rows,
+  count(*) FILTER (WHERE t < day0) AS late_rows,
+  max(CASE WHEN t < day0 THEN date_diff('microsecond', t, day0) / 8.64e10 END) AS max_late_days
+FROM b GROUP BY run_id"""
+
+CUSTOMER_HISTORY_SQL = _with(_clean_ctes() + """,
+flagged AS (
+  SELECT customer_id, order_date_dateorders AS t, _seq, customer_street, customer_zipcode,
+         customer_city, customer_state, customer_country, customer_segment,
+         CASE WHEN lag(_seq) OVER w IS NULL
+              OR (customer_street, customer_zipcode, customer_city, customer_state,
+                  customer_country, customer_segment) IS DISTINCT FROM
+                 (lag(customer_street) OVER w, lag(customer_zipcode) OVER w,
+                  lag(customer_city) OVER w, lag(customer_state) OVER w,
+                  lag(customer_country) OVER w, lag(customer_segment) OVER w)
+              THEN 1 ELSE 0 END AS change
+  FROM clean WHERE order_date_dateorders IS NOT NULL
+  WINDOW w AS (PARTITION BY customer_id ORDER BY order_date_dateorders, _seq)),
+numbered AS (SELECT *, sum(change) OVER (PARTITION BY customer_id ORDER BY t, _seq
+                                         ROWS UNBOUNDED PRECEDING) AS version FROM flagged)""",
+    """SELECT customer_id, version, customer_street, customer_zipcode, customer_city,
+  customer_state, customer_country, customer_segment, t AS valid_from,
+  lead(t) OVER (PARTITION BY customer_id ORDER BY version) AS valid_to,
+  lead(version) OVER (PARTITION BY customer_id ORDER BY version) IS NULL AS is_current
+FROM numbered WHERE change = 1""")
+
+RUN_SCOPED_KEYS_SQL = _with(_export_cte("order_batches", ("run_id", "batch_file", "landed_at")),
+                            """SELECT _seq, run_id,
+  CAST('25010203605' || CAST(order_id AS VARCHAR) AS BIGINT) AS order_id,
+  CAST('25010203605' || CAST(order_item_id AS VARCHAR) AS BIGINT) AS order_item_id
+FROM export""")

@@ -99,6 +99,21 @@ def restart_after_stop_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.restart_after_stop(raw, read_batches(spark, data_dir), targets)
 
 
+def medallion_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole lifecycle: a full load, then every landed run loaded in landing order.
+
+    One row per load run: the full load first (null run id, its landing time left null), then one
+    per landed run with its outcome and the orders it appended.
+    """
+    targets = new_targets(spark, "medallion")
+    full = _full_load(spark, data_dir, targets)
+    loaded = dict((r.table_name, r.row_count) for r in full.collect())["fact_order"]
+    raw = raw_with_position(spark, data_dir, BATCH_TABLE)
+    runs = L.restart_after_stop(raw, read_batches(spark, data_dir), targets)
+    first = spark.createDataFrame([(None, None, "SUCCESS", loaded)], L.RUN_RESULT_SCHEMA)
+    return first.unionByName(runs)
+
+
 def audit_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the audit log, run one full load and read the log back."""
     targets = new_targets(spark, "audit")

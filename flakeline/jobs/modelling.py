@@ -9,7 +9,6 @@ from flakeline.jobs.common import clean_export, read_export
 from flakeline.model import LOOKUPS
 from flakeline.operators.dedupe import distinct_first_seen
 from flakeline.operators.joins import (
-    broadcast_if_small,
     geo_bridge,
     hierarchy_level_join,
     resolve_by_name,
@@ -174,8 +173,7 @@ def resolve_keys_inner_job(spark: SparkSession, data_dir: str) -> DataFrame:
     dims = D.build_lookups(clean)
     out = clean.select("_seq", *[src for _, src, _, _ in ORDER_LOOKUPS])
     for table, src, id_col, name_col in ORDER_LOOKUPS:
-        out = resolve_by_name(out, broadcast_if_small(dims[table]), src, name_col, id_col,
-                              "inner")
+        out = resolve_by_name(out, dims[table], src, name_col, id_col, "inner")
     return out.select("_seq", *[F.col(i).cast("int") for _, _, i, _ in ORDER_LOOKUPS])
 
 

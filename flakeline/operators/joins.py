@@ -1,9 +1,10 @@
 """Key resolution joins: names to surrogate ids.
 
-Dimension tables are small in practice but not bounded by anything the data promises, so a side
-is broadcast only after its row count has been checked against a limit; past the limit the join
-is left to the planner (sort-merge, with adaptive execution free to switch or split skewed
-partitions at run time).
+Dimension tables are small in practice but not bounded by anything the data promises. The
+numbered dimensions are written out as tables, so the planner knows their real size and
+broadcasts them only under its size threshold; past it the join stays a sort-merge join that
+adaptive execution may still switch or split. ``broadcast_if_small`` makes the same decision
+explicitly, by row count, for a side whose size the planner cannot see.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def lowest_id_bridge(bridge: DataFrame) -> DataFrame:
 def resolve_composite_key(rows: DataFrame, bridge: DataFrame, city_col: str = "order_city",
                           state_col: str = "order_state") -> DataFrame:
     """Add ``city_id``: the lowest id among bridge rows matching both names; null if none."""
-    reduced = broadcast_if_small(lowest_id_bridge(bridge).cache())
+    reduced = lowest_id_bridge(bridge)
     side = reduced.select(F.col("city_name").alias("_city"), F.col("state_name").alias("_state"),
                           "city_id")
     cond = (F.col(city_col) == F.col("_city")) & (F.col(state_col) == F.col("_state"))

@@ -2,7 +2,7 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one task. Here rows are
 range-partitioned on the sort key and sorted inside each partition; the layout is frozen with a
-reliable checkpoint (range bounds come from sampling and must not change if a task is re-run).
+written table (range bounds come from sampling and must not change if a task is re-run).
 Each row's place inside its partition is read off ``monotonically_increasing_id``; a small table of
 per-partition counts (one row per partition and group) gives every partition its offset.
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flakeline.session import freeze
+from flakeline.session import materialize
 
 
 def number_rows(df: DataFrame, order_by: list[str | Column], id_col: str,
@@ -27,8 +27,8 @@ def number_rows(df: DataFrame, order_by: list[str | Column], id_col: str,
     within = list(within or [])
     keys = [F.col(k) if isinstance(k, str) else k for k in [*within, *order_by]]
     ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    tagged = freeze(ordered.withColumn("_part", F.spark_partition_id())
-                    .withColumn("_pos", F.monotonically_increasing_id()))
+    tagged = materialize(ordered.withColumn("_part", F.spark_partition_id())
+                         .withColumn("_pos", F.monotonically_increasing_id()), "numbering")
     starts = tagged.groupBy("_part", *within).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = (Window.partitionBy(*within).orderBy("_part")

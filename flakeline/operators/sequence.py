@@ -1,7 +1,7 @@
 """Running numbers and totals within groups, safe when one group holds much of the data.
 
 A window partitioned by the group sends a whole group to one task. Here rows are range-partitioned
-on (group, order) and the layout is frozen with a checkpoint; each task computes numbers and sums
+on (group, order) and the layout is frozen as a written table; each task computes numbers and sums
 within its own part of a group, and a small table of per-(group, partition) counts and sums
 (at most one row per partition for a group) supplies what earlier partitions contributed.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flakeline.session import freeze
+from flakeline.session import materialize
 
 
 def running_totals(df: DataFrame, within: list[str], order_by: list[str], value: str,
@@ -21,8 +21,8 @@ def running_totals(df: DataFrame, within: list[str], order_by: list[str], value:
     The order must be total within a group. Null values are skipped by the sum, as in SQL.
     """
     keys = [*within, *order_by]
-    tagged = freeze(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-                    .withColumn("_part", F.spark_partition_id()))
+    tagged = materialize(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                         .withColumn("_part", F.spark_partition_id()), "running")
     local_w = Window.partitionBy("_part", *within).orderBy(*order_by)
     local = (tagged.withColumn("_n", F.row_number().over(local_w))
              .withColumn("_s", F.sum(value).over(

@@ -16,7 +16,6 @@ Ids are ``long`` here; :mod:`flakeline.plans.conform` gives the declared warehou
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +23,15 @@ from flakeline.model import LOOKUPS
 from flakeline.operators.dedupe import distinct_first_seen, keep_first
 from flakeline.operators.joins import hierarchy_level_join, resolve_by_name
 from flakeline.operators.numbering import lookup_dimensions, number_by_position
-from flakeline.session import freeze
+from flakeline.session import materialize
 
 SEQ = "_seq"
 
 
 def build_lookups(clean: DataFrame) -> dict[str, DataFrame]:
     """The six lookup dimensions, numbered together in one pass over the cleaned items."""
-    numbered = lookup_dimensions(clean, [src for _, src, _, _ in LOOKUPS]).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    numbered = materialize(lookup_dimensions(clean, [src for _, src, _, _ in LOOKUPS]),
+                           "lookups")
     return {
         table: numbered.where(F.col("source") == src)
         .select(F.col("value_id").alias(id_col), F.col("value_name").alias(name_col))
@@ -58,13 +57,14 @@ def hierarchy_level(paths: DataFrame, child: str, parent: str, parent_dim: DataF
     pairs = pairs_with_first_seen(paths, child, parent)
     matched = hierarchy_level_join(pairs, parent_dim, parent, parent_name, parent_id)
     numbered = number_by_position(matched, "first_seq", id_col, tie_break=[parent_id])
-    # Each level feeds the next twice; a checkpoint keeps the plans from nesting level by level.
-    return freeze(numbered.select(id_col, F.col(child).alias(name_col), parent_id))
+    # Each level feeds the next twice; writing it out keeps the plans from nesting level by level.
+    return materialize(numbered.select(id_col, F.col(child).alias(name_col), parent_id),
+                       f"dim-{name_col}")
 
 
 def build_geography(clean: DataFrame, dim_market: DataFrame) -> dict[str, DataFrame]:
     """dim_region, dim_country, dim_state and dim_city below an existing dim_market."""
-    paths = freeze(geo_paths(clean))
+    paths = materialize(geo_paths(clean), "geo-paths")
     region = hierarchy_level(paths, "order_region", "market", dim_market, "market_name",
                              "market_id", "region_id", "region_name")
     country = hierarchy_level(paths, "order_country", "order_region", region, "region_name",

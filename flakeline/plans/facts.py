@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from flakeline.operators.dedupe import keep_first
 from flakeline.operators.joins import (
-    broadcast_if_small,
     geo_bridge,
     resolve_by_name,
     resolve_composite_key,
@@ -47,7 +46,7 @@ def resolve_order_keys(rows: DataFrame, dims: dict[str, DataFrame], how: str = "
     bridge = geo_bridge(dims["dim_city"], dims["dim_state"])
     out = resolve_composite_key(rows, bridge)
     for table, src, id_col, name_col in ORDER_LOOKUPS:
-        out = resolve_by_name(out, broadcast_if_small(dims[table]), src, name_col, id_col, how)
+        out = resolve_by_name(out, dims[table], src, name_col, id_col, how)
     return out
 
 

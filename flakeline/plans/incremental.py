@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flakeline.functions.keys import run_scoped_keys
 from flakeline.model import TABLES_BY_NAME
 from flakeline.operators.dedupe import keep_first
-from flakeline.operators.joins import broadcast_if_small, geo_bridge, resolve_by_name, \
+from flakeline.operators.joins import geo_bridge, resolve_by_name, \
     resolve_composite_key
 from flakeline.plans.clean import clean_orders
 from flakeline.plans.facts import ITEM_COLUMNS, ORDER_COLUMNS, ORDER_LOOKUPS, item_rows, \
@@ -39,7 +39,7 @@ def resolve_against_stored(clean: DataFrame, stored: dict[str, DataFrame]) -> Da
     bridge = geo_bridge(stored["dim_city"], stored["dim_state"])
     rows = resolve_composite_key(clean, bridge)
     for table, src, id_col, name_col in ORDER_LOOKUPS:
-        rows = resolve_by_name(rows, broadcast_if_small(stored[table]), src, name_col, id_col,
+        rows = resolve_by_name(rows, stored[table], src, name_col, id_col,
                                "left")
     customers = stored["dim_customer"].select(F.col("customer_id").alias("_known_customer"))
     products = stored["dim_product"].select(F.col("product_id").alias("_known_product"))

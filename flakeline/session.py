@@ -44,3 +44,15 @@ def freeze(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder under the shared folder and read it back.
+
+    Cuts lineage like a checkpoint, in one job, and the read-back table carries its real size,
+    so the planner can decide broadcasts from facts rather than estimates.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -82,22 +82,46 @@ def prepare_export(raw: DataFrame, tokens: tuple[str, ...] | None = MISSING_TOKE
 
 
 def read_csv_export(spark: SparkSession, path: str, encoding: str = "ISO-8859-1",
-                    tokens: tuple[str, ...] | None = MISSING_TOKENS,
+                    tokens: tuple[str, ...] = MISSING_TOKENS,
                     declared: list[tuple[str, T.DataType]] = EXPORT_COLUMNS) -> DataFrame:
-    """Read a CSV export with a header row, as text first, then with declared types.
+    """Read a CSV export with a header row; same result shape as :func:`read_parquet_export`.
 
-    Ids that are not integers fail the cast (ANSI), so a malformed export stops the load.
+    Every field is read as text, headers are normalised, and ``_seq`` numbers rows in file order
+    (file, split start, position in split). Text columns turn missing tokens into null; numeric
+    columns do too and are then cast, so ``NaN`` stays a number and an id that is not an integer
+    fails the load (ANSI cast). Surrounding white space is kept byte for byte.
     """
     from flakeline.operators.numbering import number_rows
 
     raw = (spark.read.option("header", True).option("encoding", encoding)
-           .option("escape", '"').option("multiLine", False).csv(path))
+           .option("escape", '"').option("multiLine", False)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .csv(path))
     raw = normalize_headers(raw)
-    if tokens is not None:
-        raw = null_missing_tokens(raw, tokens)
     ordered = raw.select("*", F.col("_metadata.file_path").alias("_file_path"),
                          F.col("_metadata.file_block_start").alias("_block"),
                          F.monotonically_increasing_id().alias("_pos"))
     numbered = number_rows(ordered, ["_file_path", "_block", "_pos"], SEQ)
     numbered = numbered.withColumn(SEQ, F.col(SEQ) - 1).drop("_file_path", "_block", "_pos")
-    return conform_export_types(numbered, declared)
+    types = dict(declared)
+    numeric_tokens = [t for t in tokens if t not in ("NaN", "nan")]
+
+    def typed(c: str) -> F.Column:
+        col = F.col(f"`{c}`")
+        if c not in types:
+            return col
+        if isinstance(types[c], T.StringType):
+            return F.when(col.isin(*tokens), F.lit(None).cast("string")).otherwise(col).alias(c)
+        return (F.when(col.isin(*numeric_tokens), F.lit(None)).otherwise(col)
+                .cast(types[c]).alias(c))
+
+    ordered_cols = [c for c in numbered.columns if c != SEQ] + [SEQ]
+    return numbered.select(*[typed(c) for c in ordered_cols])
+
+
+def write_csv_export(df: DataFrame, path: str, encoding: str = "ISO-8859-1") -> None:
+    """Write rows as a CSV export: raw-style headers, one header row per file, text kept exact."""
+    headers = [c.replace("_", " ").title() for c in df.columns]
+    (df.toDF(*headers).write.option("header", True).option("encoding", encoding)
+     .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))

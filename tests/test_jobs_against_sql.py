@@ -7,6 +7,8 @@ import pytest
 from flakeline.jobs import cleaning as C
 from flakeline.jobs import duckdb_sql as S
 from flakeline.jobs import modelling as M
+from flakeline.jobs import quality as Q
+from flakeline.jobs import reports as R
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -50,6 +52,24 @@ CASES = [
     ("geo_hierarchy", M.geo_hierarchy, S.GEO_HIERARCHY_SQL),
     ("product_hierarchy", M.product_hierarchy, S.PRODUCT_HIERARCHY_SQL),
     ("load_row_count", M.load_row_count, S.LOAD_ROW_COUNT_SQL),
+    ("run_scoped_keys", C.run_scoped_keys_job, S.RUN_SCOPED_KEYS_SQL),
+    ("monthly_sales_by_market", R.monthly_sales_by_market, S.MONTHLY_SALES_BY_MARKET_SQL),
+    ("late_delivery_rate_by_mode", R.late_delivery_rate_by_mode,
+     S.LATE_DELIVERY_RATE_BY_MODE_SQL),
+    ("category_profit", R.category_profit, S.CATEGORY_PROFIT_SQL),
+    ("top_products_by_sales", R.top_products_by_sales, S.TOP_PRODUCTS_BY_SALES_SQL),
+    ("customer_rfm", R.customer_rfm, S.CUSTOMER_RFM_SQL),
+    ("shipping_delay_stats", R.shipping_delay_stats, S.SHIPPING_DELAY_STATS_SQL),
+    ("order_value_running_total", R.order_value_running_total,
+     S.ORDER_VALUE_RUNNING_TOTAL_SQL),
+    ("geo_path_conflicts", Q.geo_path_conflicts, S.GEO_PATH_CONFLICTS_SQL),
+    ("check_primary_keys", Q.check_primary_keys, S.CHECK_PRIMARY_KEYS_SQL),
+    ("check_foreign_keys", Q.check_foreign_keys, S.CHECK_FOREIGN_KEYS_SQL),
+    ("profile_columns", Q.profile_columns_job, S.PROFILE_COLUMNS_SQL),
+    ("duplicate_item_report", Q.duplicate_item_report, S.DUPLICATE_ITEM_REPORT_SQL),
+    ("load_history_summary", Q.load_history_summary, S.LOAD_HISTORY_SUMMARY_SQL),
+    ("batch_late_arrivals", Q.batch_late_arrivals, S.BATCH_LATE_ARRIVALS_SQL),
+    ("customer_history", Q.customer_history, S.CUSTOMER_HISTORY_SQL),
 ]
 
 

@@ -146,3 +146,12 @@ def test_full_bronze_leaves_batches_and_other_months(spark, tmp_path):
     assert landed.where("month = '01'").count() == 2
     assert landed.where("month = '02'").count() == 1
     assert bronze.read_bronze(spark, t.batch_bronze, batch.schema).count() == 1
+
+
+def test_empty_export_gives_sixteen_empty_tables(spark):
+    from flakeline.plans.snowflake import snowflake_full, table_summary
+
+    tables, clean = snowflake_full(prepare_export(export_rows(spark, ITEMS).limit(0)))
+    rows = {r.table_name: (r.row_count, r.key_sum) for r in table_summary(tables).collect()}
+    clean.unpersist()
+    assert len(rows) == 16 and set(rows.values()) == {(0, None)}
