@@ -83,7 +83,11 @@ def test_running_totals_match_brute_force(spark):
             for i, (c, t) in enumerate((rnd.choice(["hot"] * 8 + ["x", "y"]), rnd.randrange(50))
                                        for _ in range(300))]
     df = spark.createDataFrame(rows, "c string, t long, i long, v double").repartition(6)
-    out = running_totals(df, ["c"], ["t", "i"], "v", "n", "s").collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = running_totals(df, ["c"], ["t", "i"], "v", "n", "s").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     pdf = pd.DataFrame(rows, columns=["c", "t", "i", "v"]).sort_values(["c", "t", "i"])
     pdf["n"] = pdf.groupby("c").cumcount() + 1
     pdf["s"] = pdf.groupby("c")["v"].transform(lambda s: s.fillna(0).cumsum().where(s.notna().cummax()))
@@ -144,3 +148,29 @@ def test_frequent_sets_match_brute_force(spark):
             if freq >= need:
                 expected[combo] = freq
     assert got == expected
+
+
+def test_versions_of_a_hot_entity_across_partitions(spark):
+    rnd = random.Random(4)
+    rows, addr = [], {}
+    for i in range(600):
+        cust = "hot" if i % 5 else rnd.choice(["a", "b"])
+        if rnd.random() < 0.15:
+            addr[cust] = rnd.choice(["x", "y", None])
+        rows.append((cust, rnd.randrange(10_000), i, addr.get(cust, "x")))
+    df = spark.createDataFrame(rows, "cust string, t long, _seq long, addr string")
+    # Keep all eight range partitions so the hot entity really is split across tasks.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = sorted(tuple(r) for r in versions(df.repartition(8), "cust", ["addr"], "t").select(
+            "cust", "version", "addr", "valid_from", "valid_to", "is_current").collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = []
+    for cust in sorted({r[0] for r in rows}):
+        ordered = sorted((r for r in rows if r[0] == cust), key=lambda r: (r[1], r[2]))
+        starts = [r for k, r in enumerate(ordered) if k == 0 or r[3] != ordered[k - 1][3]]
+        for v, r in enumerate(starts, start=1):
+            nxt = starts[v][1] if v < len(starts) else None
+            expected.append((cust, v, r[3], r[1], nxt, nxt is None))
+    assert got == sorted(expected)
