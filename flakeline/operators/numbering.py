@@ -51,21 +51,27 @@ POSITION_BUCKET_BITS = 20
 
 def number_by_position(df: DataFrame, position: str, id_col: str,
                        tie_break: list[str] | None = None,
-                       bucket_bits: int = POSITION_BUCKET_BITS) -> DataFrame:
+                       bucket_bits: int = POSITION_BUCKET_BITS,
+                       max_position: int | None = None) -> DataFrame:
     """Add ``id_col`` = 1, 2, ... in order of a file position (then ``tie_break``).
 
     Positions are cut into fixed ranges of ``2**bucket_bits``; rows are numbered inside their
     range with a window partitioned by the range, and each range is offset by the row counts of
     the ranges before it (one small row per range). Every step is a deterministic function of the
     data, so nothing needs to be checkpointed, and no window group can exceed one range.
+
+    When the caller knows the largest position and it falls in the first range, the offsets are
+    all zero and that step is skipped.
     """
     order = [F.col(position), *[F.col(c) for c in (tie_break or [])]]
     bucketed = df.withColumn("_bucket", F.shiftright(F.col(position), bucket_bits))
+    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    if max_position is not None and (max_position >> bucket_bits) == 0:
+        return bucketed.withColumn(id_col, local.cast("long")).drop("_bucket")
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0))
                             .alias("_offset"))
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
     return (bucketed.withColumn("_local", local).join(offsets, "_bucket")
             .withColumn(id_col, (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_bucket", "_local", "_offset"))
