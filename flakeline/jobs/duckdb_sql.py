@@ -39,7 +39,8 @@ def _ts(col: str) -> str:
             f"WHEN regexp_full_match({col}, '{_ISO}') THEN {iso} END")
 
 
-def _export_cte(table: str = "supply_orders", extra: tuple[str, ...] = ()) -> str:
+def _export_cte(table: str = "supply_orders", extra: tuple[str, ...] = (),
+                prefix: str = "") -> str:
     cols = []
     for c in [*extra, *[n for n, _ in EXPORT_COLUMNS]]:
         dtype = dict(EXPORT_COLUMNS).get(c)
@@ -47,8 +48,8 @@ def _export_cte(table: str = "supply_orders", extra: tuple[str, ...] = ()) -> st
             cols.append(f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}")
         else:
             cols.append(c)
-    return (f"raw AS (SELECT *, row_number() OVER () - 1 AS _seq FROM {table}),\n"
-            f"export AS (SELECT {', '.join(cols)}, _seq FROM raw)")
+    return (f"{prefix}raw AS (SELECT *, row_number() OVER () - 1 AS _seq FROM {table}),\n"
+            f"{prefix}export AS (SELECT {', '.join(cols)}, _seq FROM {prefix}raw)")
 
 
 def _clean_ctes(table: str = "supply_orders", extra: tuple[str, ...] = ()) -> str:
@@ -395,3 +396,46 @@ RUN_SCOPED_KEYS_SQL = _with(_export_cte("order_batches", ("run_id", "batch_file"
   CAST('25010203605' || CAST(order_id AS VARCHAR) AS BIGINT) AS order_id,
   CAST('25010203605' || CAST(order_item_id AS VARCHAR) AS BIGINT) AS order_item_id
 FROM export""")
+
+_BATCH_EXTRA = ("run_id", "batch_file", "landed_at")
+
+STREAM_LATE_DELIVERY_BY_WINDOW_SQL = _with(_export_cte("order_batches", _BATCH_EXTRA), f"""
+SELECT date_trunc('day', landed_at) AS window_start,
+  date_trunc('day', landed_at) + INTERVAL 1 DAY AS window_end,
+  {_norm('shipping_mode')} AS shipping_mode, count(*) AS items,
+  count(*) FILTER (WHERE late_delivery_risk <> 0) AS late_items
+FROM export GROUP BY ALL""")
+
+STREAM_SALES_BY_MARKET_HOUR_SQL = _with(_export_cte("order_batches", _BATCH_EXTRA), f"""
+SELECT date_trunc('hour', landed_at) AS window_start,
+  date_trunc('hour', landed_at) + INTERVAL 1 HOUR AS window_end,
+  {_norm('market')} AS market, count(*) AS items, sum(order_item_total) AS total
+FROM export
+WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND order_item_id IS NOT NULL
+GROUP BY ALL""")
+
+INCREMENTAL_UPSERT_ITEMS_SQL = _with(
+    _MODEL + ",\n" + _export_cte("order_batches", _BATCH_EXTRA, prefix="b_") + """,
+b_kept AS (
+  SELECT *, CASE WHEN order_item_total IS NULL THEN NULL WHEN order_item_total = 0 THEN 0.0
+                 WHEN benefit_per_order IS NULL OR isnan(benefit_per_order) THEN NULL
+                 ELSE benefit_per_order / order_item_total END AS ratio
+  FROM b_export
+  WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND order_item_id IS NOT NULL),
+versions AS (
+  SELECT order_item_id, order_id, product_id, order_item_quantity, sales,
+         order_item_discount_rate, order_item_discount, order_item_total, benefit_per_order,
+         profit_ratio_calc, NULL::BIGINT AS last_run_id, 0 AS src, NULL::TIMESTAMP AS landed,
+         NULL::BIGINT AS run, NULL::BIGINT AS pos
+  FROM fact_item_order
+  UNION ALL
+  SELECT order_item_id, order_id, product_card_id, CAST(order_item_quantity AS INTEGER), sales,
+         order_item_discount_rate, order_item_discount, order_item_total, benefit_per_order,
+         ratio, run_id, 1, landed_at, run_id, _seq
+  FROM b_kept WHERE ratio IS NOT NULL AND NOT isnan(ratio) AND ratio >= -1.0)""",
+    """SELECT order_item_id, order_id, product_id, order_item_quantity, sales,
+  order_item_discount_rate, order_item_discount, order_item_total, benefit_per_order,
+  profit_ratio_calc, last_run_id
+FROM versions
+QUALIFY row_number() OVER (PARTITION BY order_item_id
+                           ORDER BY src DESC, landed DESC, run DESC, pos DESC) = 1""")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flakeline.functions.keys import run_scoped_keys
 from flakeline.model import TABLES_BY_NAME
 from flakeline.operators.dedupe import keep_first
-from flakeline.operators.joins import geo_bridge, resolve_by_name, \
+from flakeline.operators.joins import broadcast_if_small, geo_bridge, resolve_by_name, \
     resolve_composite_key
 from flakeline.plans.clean import clean_orders
 from flakeline.plans.facts import ITEM_COLUMNS, ORDER_COLUMNS, ORDER_LOOKUPS, item_rows, \
@@ -41,12 +41,12 @@ def resolve_against_stored(clean: DataFrame, stored: dict[str, DataFrame]) -> Da
     for table, src, id_col, name_col in ORDER_LOOKUPS:
         rows = resolve_by_name(rows, stored[table], src, name_col, id_col,
                                "left")
-    customers = stored["dim_customer"].select(F.col("customer_id").alias("_known_customer"))
-    products = stored["dim_product"].select(F.col("product_id").alias("_known_product"))
-    rows = (rows.join(customers.distinct(), F.col("customer_id") == F.col("_known_customer"),
-                      "left")
-            .join(products.distinct(), F.col("product_card_id") == F.col("_known_product"),
-                  "left"))
+    customers = known_keys(rows, "customer_id", stored["dim_customer"], "customer_id")
+    products = known_keys(rows, "product_card_id", stored["dim_product"], "product_id")
+    rows = (rows.join(customers.withColumnRenamed("_key", "_known_customer"),
+                      F.col("customer_id") == F.col("_known_customer"), "left")
+            .join(products.withColumnRenamed("_key", "_known_product"),
+                  F.col("product_card_id") == F.col("_known_product"), "left"))
     checks = [
         F.when(F.col("city_id").isNull(),
                F.concat(F.lit("city "), F.col("order_city"), F.lit(" / "), F.col("order_state"))),
@@ -61,6 +61,19 @@ def resolve_against_stored(clean: DataFrame, stored: dict[str, DataFrame]) -> Da
         .drop("_known_customer", "_known_product")
 
 
+def known_keys(rows: DataFrame, row_key: str, stored: DataFrame, stored_key: str) -> DataFrame:
+    """The distinct keys of ``rows`` that ``stored`` holds, as column ``_key``.
+
+    The batch's keys are few and broadcast after a size check; the stored table is only
+    scanned (its key column), never shuffled, however large the warehouse has grown.
+    """
+    wanted = broadcast_if_small(
+        rows.select(F.col(row_key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+        .cache())
+    return stored.select(F.col(stored_key).alias("_key")).join(wanted, "_key", "left_semi") \
+        .distinct()
+
+
 def snowflake_incremental(batch_export: DataFrame, stored: dict[str, DataFrame],
                           run_time: dt.datetime, sample: int = 10) -> DataFrame:
     """One row per surviving batch item: item measures plus its order's keys, ids run-scoped.

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flakeline.model import FACT_TABLES, LOAD_MODES, TABLE_ORDER, TABLES_BY_NAME
+from flakeline.operators.joins import broadcast_if_small
 from flakeline.operators.quality import validate_model
 from flakeline.plans.clean import clean_orders
 from flakeline.plans.conform import conform_table, conform_tables
@@ -181,8 +182,10 @@ def _refuse_stored_keys(spark: SparkSession, warehouse: Warehouse, orders: DataF
         if repeated:
             raise KeyConflictError(f"{name}: key {repeated[0][0]} repeats within the batch")
         if warehouse.exists(spark, name):
-            stored = warehouse.read(spark, name).select(key)
-            clash = df.select(key).join(stored, key, "left_semi").take(1)
+            # Stream the stored key column against the batch's few keys, broadcast.
+            new_keys = broadcast_if_small(df.select(key).distinct().cache())
+            clash = warehouse.read(spark, name).select(key).join(
+                new_keys, key, "left_semi").take(1)
             if clash:
                 raise KeyConflictError(f"{name}: key {clash[0][0]} is already stored")
 
@@ -212,6 +215,10 @@ def load_runs(raw_batches: DataFrame, batches: DataFrame, runs: list[tuple[int,
     never share a stamp unless they landed in the same second.
     """
     results = []
+    wanted = [r for r, _ in runs]
+    raw_batches = raw_batches.where(F.col("run_id").isin(wanted)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    batches = batches.where(F.col("run_id").isin(wanted)).persist(StorageLevel.MEMORY_AND_DISK)
     for run_id, landed_at in runs:
         raw = raw_batches.where(F.col("run_id") == run_id)
         typed = batches.where(F.col("run_id") == run_id)
@@ -221,6 +228,8 @@ def load_runs(raw_batches: DataFrame, batches: DataFrame, runs: list[tuple[int,
             results.append((run_id, landed_at, SUCCESS, appended))
         except Exception:
             results.append((run_id, landed_at, FAILED, 0))
+    raw_batches.unpersist()
+    batches.unpersist()
     return results
 
 

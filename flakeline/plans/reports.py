@@ -85,13 +85,13 @@ def order_values(t: dict[str, DataFrame]) -> DataFrame:
 def customer_rfm(t: dict[str, DataFrame]) -> DataFrame:
     orders = order_values(t)
     # The latest order time is one scalar, read back once and used as a literal.
-    reference = orders.agg(F.max("order_date_dateorders")).first()[0]
+    latest = orders.agg(F.max("order_date_dateorders")).first()[0]
     per_customer = orders.groupBy("customer_id").agg(
         F.max("order_date_dateorders").alias("last_order"),
         F.countDistinct("order_id").cast("long").alias("orders"),
         F.sum("order_value").alias("monetary"))
-    ref = ntz_literal(reference) if reference is not None else F.lit(None).cast("timestamp_ntz")
-    return per_customer.withColumn("recency_days", days_between(F.col("last_order"), ref))
+    now = ntz_literal(latest) if latest is not None else F.lit(None).cast("timestamp_ntz")
+    return per_customer.withColumn("recency_days", days_between(F.col("last_order"), now))
 
 
 def delays(t: dict[str, DataFrame]) -> DataFrame:

@@ -6,9 +6,11 @@ import pytest
 
 from flakeline.jobs import cleaning as C
 from flakeline.jobs import duckdb_sql as S
+from flakeline.jobs import loading as LD
 from flakeline.jobs import modelling as M
 from flakeline.jobs import quality as Q
 from flakeline.jobs import reports as R
+from flakeline.jobs import streams as ST
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -70,6 +72,11 @@ CASES = [
     ("load_history_summary", Q.load_history_summary, S.LOAD_HISTORY_SUMMARY_SQL),
     ("batch_late_arrivals", Q.batch_late_arrivals, S.BATCH_LATE_ARRIVALS_SQL),
     ("customer_history", Q.customer_history, S.CUSTOMER_HISTORY_SQL),
+    ("stream_late_delivery_by_window", ST.stream_late_delivery_by_window,
+     S.STREAM_LATE_DELIVERY_BY_WINDOW_SQL),
+    ("stream_sales_by_market_hour", ST.stream_sales_by_market_hour,
+     S.STREAM_SALES_BY_MARKET_HOUR_SQL),
+    ("incremental_upsert_items", LD.incremental_upsert_items, S.INCREMENTAL_UPSERT_ITEMS_SQL),
 ]
 
 
