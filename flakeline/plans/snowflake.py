@@ -1,12 +1,13 @@
 """The whole snowflake from one cleaned result.
 
 All 16 tables read one cleaned DataFrame. It is persisted (memory, spilling to disk): its lineage
-is deterministic, so a lost block is recomputed to the same rows. Only numbering steps, whose
-partition layout comes from sampling, are checkpointed.
+is deterministic, so a lost block is recomputed to the same rows. Only numbered dimensions, whose
+layout comes from sampled range partitioning, are written out as tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -15,8 +16,16 @@ from pyspark.sql import functions as F
 
 from flakeline.model import TABLE_ORDER, TABLES_BY_NAME
 from flakeline.plans.clean import clean_orders
-from flakeline.plans.conform import conform_tables
-from flakeline.plans.dimensions import build_dimensions
+from flakeline.plans.conform import conform_table
+from flakeline.plans.dimensions import (
+    build_categories,
+    build_customers,
+    build_departments,
+    build_dimensions,
+    build_geography,
+    build_lookups,
+    build_products,
+)
 from flakeline.plans.facts import build_fact_item_order, build_fact_order
 
 
@@ -28,13 +37,68 @@ def build_model(clean: DataFrame) -> dict[str, DataFrame]:
     return {name: tables[name] for name in TABLE_ORDER}
 
 
-def snowflake_full(export: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Clean the export once, persist it, and build the conformed 16-table model from it.
+# Tables that need the numbered lookups or geography; the others are plain projections.
+_NEEDS_LOOKUPS = {"dim_market", "dim_type", "dim_order_status", "dim_delivery_status",
+                  "dim_shipping_mode", "dim_customer_segment", "dim_customer", "fact_order",
+                  "dim_region", "dim_country", "dim_state", "dim_city"}
+_NEEDS_GEOGRAPHY = {"dim_region", "dim_country", "dim_state", "dim_city", "fact_order"}
 
-    Returns the tables and the persisted cleaned items (callers unpersist when done).
+
+class LazyModel(Mapping):
+    """The conformed 16 tables, each built the first time it is read.
+
+    Numbering a dimension runs jobs when the plan is built, so a report that only reads the item
+    fact and the product dimension never pays for the lookups or the geography.
+    """
+
+    def __init__(self, clean: DataFrame) -> None:
+        self.clean = clean
+        self._raw: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = {}
+
+    def _build(self, name: str) -> DataFrame:
+        raw = self._raw
+        if name in _NEEDS_LOOKUPS and "dim_market" not in raw:
+            raw.update(build_lookups(self.clean))
+        if name in _NEEDS_GEOGRAPHY and "dim_city" not in raw:
+            raw.update(build_geography(self.clean, raw["dim_market"]))
+        if name not in raw:
+            builders = {
+                "dim_department": lambda: build_departments(self.clean),
+                "dim_category": lambda: build_categories(self.clean),
+                "dim_product": lambda: build_products(self.clean),
+                "dim_customer": lambda: build_customers(self.clean, raw["dim_customer_segment"]),
+                "fact_order": lambda: build_fact_order(self.clean, raw),
+                "fact_item_order": lambda: build_fact_item_order(self.clean),
+            }
+            raw[name] = builders[name]()
+        return conform_table(name, raw[name])
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in TABLES_BY_NAME:
+            raise KeyError(name)
+        if name not in self._tables:
+            self._tables[name] = self._build(name)
+        return self._tables[name]
+
+    def __contains__(self, name: object) -> bool:
+        return name in TABLES_BY_NAME
+
+    def __iter__(self):
+        return iter(TABLE_ORDER)
+
+    def __len__(self) -> int:
+        return len(TABLE_ORDER)
+
+
+def snowflake_full(export: DataFrame) -> tuple[LazyModel, DataFrame]:
+    """Clean the export once, persist it, and give the conformed 16-table model over it.
+
+    Tables are built on first access (all of them when iterated). Returns the model and the
+    persisted cleaned items (callers unpersist when done).
     """
     clean = clean_orders(export).persist(StorageLevel.MEMORY_AND_DISK)
-    return conform_tables(build_model(clean)), clean
+    return LazyModel(clean), clean
 
 
 def table_summary(tables: dict[str, DataFrame]) -> DataFrame:
