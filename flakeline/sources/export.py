@@ -90,19 +90,26 @@ def read_csv_export(spark: SparkSession, path: str, encoding: str = "ISO-8859-1"
     (file, split start, position in split). Text columns turn missing tokens into null; numeric
     columns do too and are then cast, so ``NaN`` stays a number and an id that is not an integer
     fails the load (ANSI cast). Surrounding white space is kept byte for byte.
-    """
-    from flakeline.operators.numbering import number_rows
 
+    Within a split, rows get consecutive ids from the scan; a table with one row per split
+    (bounded by the split count, so it is broadcast) gives each split its offset.
+    """
     raw = (spark.read.option("header", True).option("encoding", encoding)
            .option("escape", '"').option("multiLine", False)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
     raw = normalize_headers(raw)
-    ordered = raw.select("*", F.col("_metadata.file_path").alias("_file_path"),
-                         F.col("_metadata.file_block_start").alias("_block"),
-                         F.monotonically_increasing_id().alias("_pos"))
-    numbered = number_rows(ordered, ["_file_path", "_block", "_pos"], SEQ)
-    numbered = numbered.withColumn(SEQ, F.col(SEQ) - 1).drop("_file_path", "_block", "_pos")
+    tagged = raw.select("*", F.col("_metadata.file_path").alias("_file_path"),
+                        F.col("_metadata.file_block_start").alias("_block"),
+                        F.monotonically_increasing_id().alias("_pos"))
+    splits = tagged.groupBy("_file_path", "_block").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
+    earlier = Window.orderBy("_file_path", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    numbered = (tagged.join(F.broadcast(splits.drop("_rows")), ["_file_path", "_block"])
+                .withColumn(SEQ, (F.col("_offset") + F.col("_pos") - F.col("_first"))
+                            .cast("long"))
+                .drop("_file_path", "_block", "_pos", "_first", "_offset"))
     types = dict(declared)
     numeric_tokens = [t for t in tokens if t not in ("NaN", "nan")]
 
