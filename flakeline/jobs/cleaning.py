@@ -20,7 +20,7 @@ from flakeline.jobs.common import (
 )
 from flakeline.model import DATE_COLUMNS, TEXT_COLUMNS
 from flakeline.operators.dedupe import keep_first
-from flakeline.plans.clean import drop_null_keys, rejection_reasons, seq_last
+from flakeline.plans.clean import drop_null_keys, rejection_reasons
 
 # Anchor day and run time used by the example jobs below.
 EXAMPLE_ANCHOR_DAY = dt.date(2024, 7, 15)
@@ -112,12 +112,3 @@ def quarantine_bad_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export exactly as stored, with no token conversion."""
     return spark.read.parquet(table_path(data_dir, EXPORT_TABLE))
-
-
-__all__ = [
-    "read_order_export", "normalize_headers_job", "drop_null_keys_job", "profit_ratio_job",
-    "filter_outliers_job", "parse_timestamps_job", "normalize_text_job", "cast_flags_job",
-    "date_partition_keys_job", "rebase_timestamps_job", "run_scoped_keys_job",
-    "clean_orders_job", "dedupe_keep_first_job", "quarantine_bad_rows_job", "raw_export",
-    "seq_last",
-]

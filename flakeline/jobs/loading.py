@@ -27,7 +27,7 @@ from flakeline.plans.incremental import snowflake_incremental, split_facts
 from flakeline.plans.snowflake import snowflake_full, table_summary
 from flakeline.session import run_folder
 from flakeline.sources import bronze
-from flakeline.sources.audit import AUDIT_TABLE, read_audit_log, seed_audit_log
+from flakeline.sources.audit import read_audit_log, seed_audit_log
 from flakeline.sources.export import with_file_position
 from flakeline.sources.warehouse import Warehouse
 
