@@ -20,7 +20,6 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import (
     OneHotEncoder,
     SQLTransformer,
@@ -30,7 +29,7 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -109,8 +108,7 @@ def train_classifier(train: DataFrame, label: str, categorical: list[str], numer
         raise ValueError(f"unknown classifier kind {kind!r}")
     stages = _features(data, categorical, numeric) + [estimator]
     model = Pipeline(stages=stages).fit(fit_part)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(
-        model.transform(holdout))
+    auc = area_under_roc(probability(model, holdout, "_p"), "label", "_p")
     log.info("holdout area under ROC for %s: %.4f", label, auc)
     if path is not None:
         model.write().overwrite().save(f"{path}/model")
@@ -120,6 +118,26 @@ def train_classifier(train: DataFrame, label: str, categorical: list[str], numer
     return Classifier(model, auc, path)
 
 
+def area_under_roc(scored: DataFrame, label: str, score: str, bins: int = 10_000) -> float:
+    """Area under the ROC curve from a histogram of scores in ``bins`` equal-width bins.
+
+    Positives and negatives are counted per bin (one small row per bin); the area is the share
+    of (positive, negative) pairs ranked correctly, ties within a bin counting one half. The
+    histogram has at most ``bins`` rows, so its running sum is cheap.
+    """
+    binned = scored.select(
+        F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).alias("bin"),
+        F.col(label).cast("double").alias("y"))
+    hist = binned.groupBy("bin").agg(F.sum("y").alias("pos"), F.sum(1 - F.col("y")).alias("neg"))
+    above = Window.orderBy(F.col("bin").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.withColumn("pos_above", F.coalesce(F.sum("pos").over(above), F.lit(0.0)))
+    row = hist.agg(F.sum(F.col("neg") * (F.col("pos_above") + F.col("pos") / 2)).alias("pairs"),
+                   F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
+    if not row.p or not row.n:
+        return float("nan")
+    return float(row.pairs / (row.p * row.n))
+
+
 def probability(model: PipelineModel, rows: DataFrame, out_col: str) -> DataFrame:
     """Score rows: the model's probability of the positive class."""
     scored = model.transform(rows)
