@@ -95,7 +95,9 @@ def train_classifier(train: DataFrame, label: str, categorical: list[str], numer
     ``kind="trees"`` uses gradient-boosted trees; ``kind="logistic"`` a regularised logistic
     regression, steadier when positives are rare.
     """
-    data = train.withColumn("label", F.col(label).cast("double"))
+    # Rows without a known label teach nothing and are left out of training and evaluation.
+    data = train.withColumn("label", F.col(label).cast("double")).where(
+        F.col("label").isNotNull() & ~F.isnan("label"))
     fit_part, holdout = data.randomSplit([0.8, 0.2], seed=seed)
     if kind == "trees":
         estimator = GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter,
