@@ -25,7 +25,7 @@ from flakeline.model import TABLE_ORDER, TABLES_BY_NAME
 from flakeline.plans.facts import ITEM_COLUMNS
 from flakeline.plans.incremental import snowflake_incremental, split_facts
 from flakeline.plans.snowflake import snowflake_full, table_summary
-from flakeline.session import run_folder
+from flakeline.session import materialize, run_folder
 from flakeline.sources import bronze
 from flakeline.sources.audit import read_audit_log, seed_audit_log
 from flakeline.sources.export import with_file_position
@@ -175,8 +175,10 @@ def merge_items(current: DataFrame, batches: DataFrame) -> DataFrame:
         *ITEM_COLUMNS, F.col("run_id").alias("last_run_id"),
         F.struct(F.lit(1).alias("src"), F.col("landed_at").alias("at"),
                  F.col("run_id").alias("run"), F.col("_seq").alias("pos")).alias("_version"))
+    stored_run = (F.col("last_run_id") if "last_run_id" in current.columns
+                  else F.lit(None)).cast("long")
     existing = current.select(
-        *ITEM_COLUMNS, F.lit(None).cast("long").alias("last_run_id"),
+        *ITEM_COLUMNS, stored_run.alias("last_run_id"),
         F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp_ntz").alias("at"),
                  F.lit(None).cast("long").alias("run"),
                  F.lit(None).cast("long").alias("pos")).alias("_version"))
@@ -185,14 +187,19 @@ def merge_items(current: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def incremental_upsert_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every landed run into a current item table started from the full build."""
+    """Merge every landed run into the stored current-item table, started from the full build.
+
+    The current table is seeded from ``fact_item_order`` (no run yet), the merge is staged as a
+    table of its own, and the current table is then replaced from the stage, so it is never read
+    and overwritten by the same job.
+    """
     targets = new_targets(spark, "upsert")
     tables, clean = snowflake_full(read_export(spark, data_dir))
-    targets.warehouse.replace(tables["fact_item_order"], "fact_item_order")
+    current = "fact_item_order_current"
+    targets.warehouse.replace(
+        tables["fact_item_order"].withColumn("last_run_id", F.lit(None).cast("long")), current)
     clean.unpersist()
-    current = targets.warehouse.read(spark, "fact_item_order")
-    merged = merge_items(current, read_batches(spark, data_dir))
-    targets.warehouse.replace(merged, "fact_item_order_current")
-    return targets.warehouse.read(spark, "fact_item_order_current")
-
-
+    merged = materialize(merge_items(targets.warehouse.read(spark, current),
+                                     read_batches(spark, data_dir)), "upsert-stage")
+    targets.warehouse.replace(merged, current)
+    return targets.warehouse.read(spark, current)
