@@ -24,17 +24,20 @@ def city_markets(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def monthly_sales_by_market(t: dict[str, DataFrame]) -> DataFrame:
+    """Items are first summed per order (partially aggregated), so the join meets one row per
+    order and orders are counted without a distinct aggregation."""
     orders = (t["fact_order"].where(F.col("order_date_dateorders").isNotNull())
               .select("order_id", "city_id",
                       F.date_format("order_date_dateorders", "yyyy-MM").alias("month"))
               .join(city_markets(t), "city_id"))
-    items = t["fact_item_order"].select("order_id", "sales", "order_item_total",
-                                        "benefit_per_order")
-    return items.join(orders, "order_id").groupBy("market_name", "month").agg(
-        F.count(F.lit(1)).cast("long").alias("items"),
-        F.countDistinct("order_id").cast("long").alias("orders"),
-        F.sum("sales").alias("sales"), F.sum("order_item_total").alias("total"),
-        F.sum("benefit_per_order").alias("profit"))
+    per_order = t["fact_item_order"].groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("sales").alias("sales"),
+        F.sum("order_item_total").alias("total"), F.sum("benefit_per_order").alias("profit"))
+    return per_order.join(orders, "order_id").groupBy("market_name", "month").agg(
+        F.sum("items").cast("long").alias("items"),
+        F.count(F.lit(1)).cast("long").alias("orders"),
+        F.sum("sales").alias("sales"), F.sum("total").alias("total"),
+        F.sum("profit").alias("profit"))
 
 
 def late_delivery_rate_by_mode(t: dict[str, DataFrame]) -> DataFrame:
@@ -74,7 +77,7 @@ def top_products_by_sales(t: dict[str, DataFrame], k: int = 10) -> DataFrame:
 
 
 def order_values(t: dict[str, DataFrame]) -> DataFrame:
-    """Orders with an order time and their value (sum of item totals)."""
+    """Orders with an order time and their value (sum of item totals); one row per order."""
     values = t["fact_item_order"].groupBy("order_id").agg(
         F.sum("order_item_total").alias("order_value"))
     return (t["fact_order"].where(F.col("order_date_dateorders").isNotNull())
@@ -88,7 +91,7 @@ def customer_rfm(t: dict[str, DataFrame]) -> DataFrame:
     latest = orders.agg(F.max("order_date_dateorders")).first()[0]
     per_customer = orders.groupBy("customer_id").agg(
         F.max("order_date_dateorders").alias("last_order"),
-        F.countDistinct("order_id").cast("long").alias("orders"),
+        F.count(F.lit(1)).cast("long").alias("orders"),
         F.sum("order_value").alias("monetary"))
     now = ntz_literal(latest) if latest is not None else F.lit(None).cast("timestamp_ntz")
     return per_customer.withColumn("recency_days", days_between(F.col("last_order"), now))
