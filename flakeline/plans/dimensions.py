@@ -16,6 +16,8 @@ Ids are ``long`` here; :mod:`flakeline.plans.conform` gives the declared warehou
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,9 +65,14 @@ def hierarchy_level(paths: DataFrame, child: str, parent: str, parent_dim: DataF
                        f"dim-{name_col}")
 
 
-def build_geography(clean: DataFrame, dim_market: DataFrame) -> dict[str, DataFrame]:
-    """dim_region, dim_country, dim_state and dim_city below an existing dim_market."""
-    paths = materialize(geo_paths(clean), "geo-paths")
+def build_geography(clean: DataFrame, dim_market: DataFrame,
+                    paths: DataFrame | None = None) -> dict[str, DataFrame]:
+    """dim_region, dim_country, dim_state and dim_city below an existing dim_market.
+
+    ``paths`` is the written table of :func:`geo_paths`, if the caller already made it.
+    """
+    if paths is None:
+        paths = materialize(geo_paths(clean), "geo-paths")
     # One small aggregate over the written paths bounds every level's positions.
     last = paths.agg(F.max("first_seq")).first()[0]
     region = hierarchy_level(paths, "order_region", "market", dim_market, "market_name",
@@ -108,10 +115,22 @@ def build_categories(clean: DataFrame) -> DataFrame:
     return clean.select("category_id", "category_name", "department_id").distinct()
 
 
+def lookups_and_geography(clean: DataFrame) -> dict[str, DataFrame]:
+    """The six lookups and the four geography levels.
+
+    The geography's path table does not depend on the lookups, so it is written while the
+    lookups are numbered (Spark runs jobs from several threads at once).
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        paths = pool.submit(materialize, geo_paths(clean), "geo-paths")
+        dims = build_lookups(clean)
+        dims.update(build_geography(clean, dims["dim_market"], paths.result()))
+    return dims
+
+
 def build_dimensions(clean: DataFrame) -> dict[str, DataFrame]:
     """All 14 dimensions (ids still ``long``), keyed by table name."""
-    dims = build_lookups(clean)
-    dims.update(build_geography(clean, dims["dim_market"]))
+    dims = lookups_and_geography(clean)
     dims["dim_department"] = build_departments(clean)
     dims["dim_category"] = build_categories(clean)
     dims["dim_product"] = build_products(clean)

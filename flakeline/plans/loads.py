@@ -116,11 +116,14 @@ def full_load(raw_export: DataFrame, export: DataFrame, targets: LoadTargets,
     clean = None
     model: dict[str, DataFrame] = {}
     try:
-        bronze.write_full(raw_export, targets.full_bronze)
-        clean = clean_orders(export).persist(StorageLevel.MEMORY_AND_DISK)
-        model = {name: df.persist(StorageLevel.MEMORY_AND_DISK)
-                 for name, df in build_model(clean).items()}
-        validate_model(model)
+        # Bronze lands while the model is built; it must be complete before Silver is replaced.
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            landing = pool.submit(bronze.write_full, raw_export, targets.full_bronze)
+            clean = clean_orders(export).persist(StorageLevel.MEMORY_AND_DISK)
+            model = {name: df.persist(StorageLevel.MEMORY_AND_DISK)
+                     for name, df in build_model(clean).items()}
+            validate_model(model)
+            landing.result()
         counts = write_parents_first(
             conform_tables(model), lambda d, n: targets.warehouse.replace(d, n))
         loaded = dict(counts)["fact_order"]

@@ -22,9 +22,9 @@ from flakeline.plans.dimensions import (
     build_customers,
     build_departments,
     build_dimensions,
-    build_geography,
     build_lookups,
     build_products,
+    lookups_and_geography,
 )
 from flakeline.plans.facts import build_fact_item_order, build_fact_order
 
@@ -58,10 +58,10 @@ class LazyModel(Mapping):
 
     def _build(self, name: str) -> DataFrame:
         raw = self._raw
+        if name in _NEEDS_GEOGRAPHY and "dim_city" not in raw:
+            raw.update(lookups_and_geography(self.clean))
         if name in _NEEDS_LOOKUPS and "dim_market" not in raw:
             raw.update(build_lookups(self.clean))
-        if name in _NEEDS_GEOGRAPHY and "dim_city" not in raw:
-            raw.update(build_geography(self.clean, raw["dim_market"]))
         if name not in raw:
             builders = {
                 "dim_department": lambda: build_departments(self.clean),
