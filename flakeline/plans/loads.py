@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -179,18 +180,25 @@ def incremental_load(raw_batch: DataFrame, batch: DataFrame, targets: LoadTarget
 
 def _refuse_stored_keys(spark: SparkSession, warehouse: Warehouse, orders: DataFrame,
                         items: DataFrame) -> None:
+    """Fail if a key repeats within the batch or is already stored; all checks in one action.
+
+    The stored key column is streamed against the batch's few keys, broadcast after a size
+    check, so the warehouse table is never shuffled.
+    """
+    checks = []
     for name, df, key in [("fact_order", orders, "order_id"),
                           ("fact_item_order", items, "order_item_id")]:
-        repeated = df.groupBy(key).count().where(F.col("count") > 1).select(key).take(1)
-        if repeated:
-            raise KeyConflictError(f"{name}: key {repeated[0][0]} repeats within the batch")
+        keys = df.select(F.col(key).alias("k")).persist(StorageLevel.MEMORY_AND_DISK)
+        checks.append(keys.groupBy("k").count().where(F.col("count") > 1).select(
+            F.lit(name).alias("table_name"), "k", F.lit("repeats within the batch").alias("why")))
         if warehouse.exists(spark, name):
-            # Stream the stored key column against the batch's few keys, broadcast.
-            new_keys = broadcast_if_small(df.select(key).distinct().cache())
-            clash = warehouse.read(spark, name).select(key).join(
-                new_keys, key, "left_semi").take(1)
-            if clash:
-                raise KeyConflictError(f"{name}: key {clash[0][0]} is already stored")
+            new_keys = broadcast_if_small(keys.distinct())
+            stored = warehouse.read(spark, name).select(F.col(key).alias("k"))
+            checks.append(stored.join(new_keys, "k", "left_semi").select(
+                F.lit(name).alias("table_name"), "k", F.lit("is already stored").alias("why")))
+    found = reduce(DataFrame.unionByName, checks).take(1)
+    if found:
+        raise KeyConflictError(f"{found[0].table_name}: key {found[0].k} {found[0].why}")
 
 
 def _error_text(exc: BaseException) -> str:

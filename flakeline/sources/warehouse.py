@@ -42,9 +42,14 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{name}"
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """Read a table; a declared table is read with its declared schema (no inference job)."""
         if self.jdbc_url:
             return spark.read.jdbc(self.jdbc_url, name, properties=self.jdbc_properties)
-        return spark.read.parquet(self.path(name))
+        table = TABLES_BY_NAME.get(name)
+        if table is None:
+            return spark.read.parquet(self.path(name))
+        schema = ", ".join(f"{c} {t}" for c, t in table.columns)
+        return spark.read.schema(schema).parquet(self.path(name))
 
     def exists(self, spark: SparkSession, name: str) -> bool:
         if self.jdbc_url:
