@@ -155,3 +155,33 @@ def test_empty_export_gives_sixteen_empty_tables(spark):
     rows = {r.table_name: (r.row_count, r.key_sum) for r in table_summary(tables).collect()}
     clean.unpersist()
     assert len(rows) == 16 and set(rows.values()) == {(0, None)}
+
+
+def test_stream_load_restart_neither_skips_nor_repeats(spark, tmp_path):
+    from flakeline.sources.audit import read_audit_log
+    from flakeline.streaming.landing import read_landed
+
+    t, _ = full(spark, tmp_path)
+    landing = tmp_path / "landing"
+    first = batch_rows(spark, [{"run_id": 5, "batch_file": "b5", "order_id": 50,
+                                "order_item_id": 501, "landed_at": dt.datetime(2025, 3, 1)}])
+    first.drop("_seq").coalesce(1).write.mode("append").parquet(str(landing))
+    results, ckpt = str(tmp_path / "results"), str(tmp_path / "ckpt")
+    schema = first.drop("_seq").schema
+
+    def run():
+        stream = read_landed(spark, str(landing), "*.parquet", schema)
+        from flakeline.streaming.landing import load_stream
+        load_stream(stream, t, results, ckpt)
+
+    run()
+    run()
+    second = batch_rows(spark, [{"run_id": 6, "batch_file": "b6", "order_id": 60,
+                                 "order_item_id": 601, "landed_at": dt.datetime(2025, 3, 2)}])
+    second.drop("_seq").coalesce(1).write.mode("append").parquet(str(landing))
+    run()
+    loaded = sorted((r.run_id, r.outcome) for r in spark.read.parquet(results).collect())
+    assert loaded == [(5, "SUCCESS"), (6, "SUCCESS")]
+    audited = [r.run_id for r in read_audit_log(spark, t.warehouse).collect()
+               if r.run_id is not None]
+    assert sorted(audited) == [5, 6]
