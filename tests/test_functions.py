@@ -116,3 +116,30 @@ def test_profit_ratio_and_outliers(spark):
     kept = sorted(r.id for r in filter_outliers(with_profit_ratio(df)).collect())
     assert kept == [1, 2, 6, 7]
     assert not any(math.isnan(v) for v in [ratios[1], ratios[2]])
+
+
+def test_csv_export_latin1_quotes_and_tokens(spark, tmp_path):
+    from flakeline.model import EXPORT_COLUMNS
+    from flakeline.sources.export import read_csv_export
+
+    # Made-up rows: two orders with accented text, a doubled quote, tokens and padding.
+    headers = [n.replace("_", " ").title() for n, _ in EXPORT_COLUMNS]
+    def row(**values):
+        out = []
+        for name, dtype in EXPORT_COLUMNS:
+            v = values.get(name, "1" if dtype.typeName() in ("long", "double") else "x")
+            out.append(v)
+        return ",".join(out)
+    lines = [",".join(headers),
+             row(order_id="7", customer_fname='"José ""Pepe"""', market="  LATAM",
+                 order_zipcode="NA", benefit_per_order="NaN", order_region=""),
+             row(order_id="8", customer_fname="Zoë", market="N/A", sales="")]
+    path = tmp_path / "export.csv"
+    path.write_bytes(("\n".join(lines) + "\n").encode("latin-1"))
+    rows = read_csv_export(spark, str(path)).orderBy("_seq").collect()
+    assert [r._seq for r in rows] == [0, 1]
+    assert rows[0].customer_fname == 'José "Pepe"' and rows[1].customer_fname == "Zoë"
+    assert rows[0].market == "  LATAM" and rows[1].market is None
+    assert rows[0].order_zipcode is None and rows[0].order_region is None
+    assert math.isnan(rows[0].benefit_per_order) and rows[1].sales is None
+    assert rows[0].order_id == 7
