@@ -68,8 +68,7 @@ def known_keys(rows: DataFrame, row_key: str, stored: DataFrame, stored_key: str
     scanned (its key column), never shuffled, however large the warehouse has grown.
     """
     wanted = broadcast_if_small(
-        rows.select(F.col(row_key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-        .cache())
+        rows.select(F.col(row_key).alias("_key")).where(F.col("_key").isNotNull()).distinct())
     return stored.select(F.col(stored_key).alias("_key")).join(wanted, "_key", "left_semi") \
         .distinct()
 
