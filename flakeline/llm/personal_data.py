@@ -27,6 +27,7 @@ KINDS = ("email", "ip", "card", "phone")
 #: Labelled texts that training reads at most.
 FIT_TEXTS = 3000
 _STEPS = 200
+_TRAINING_WORDS = 12  # longer runs are trained on in parts
 _LABELS = 1 + 2 * len(KINDS)  # outside; for each kind: begins, continues
 
 _MAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -179,9 +180,9 @@ def train(labelled: list[tuple[str, list[Span]]], penalty: float = 1e-3) -> Shap
     runs, labels = [], []
     for text, spans in labelled:
         for words, places in _runs(text):
-            for i in range(0, len(words), 32):
-                runs.append(words[i:i + 32])
-                labels.append(_labels(places[i:i + 32], spans))
+            for i in range(0, len(words), _TRAINING_WORDS):
+                runs.append(words[i:i + _TRAINING_WORDS])
+                labels.append(_labels(places[i:i + _TRAINING_WORDS], spans))
     names = sorted({f for r in runs for fs in _features(r) for f in fs})
     tagger = ShapeTagger({f: i for i, f in enumerate(names)}, np.zeros((len(names) + 1, _LABELS)), np.zeros((_LABELS, _LABELS)))
     if not runs:
@@ -200,7 +201,7 @@ def train(labelled: list[tuple[str, list[Span]]], penalty: float = 1e-3) -> Shap
     for _ in range(_STEPS):
         expected, pairs = _gradient(weights[0][ids].sum(axis=2), weights[1], inside)
         emission = np.zeros_like(weights[0])
-        np.add.at(emission, ids, (known - expected)[:, :, None, :])
+        np.add.at(emission, ids[inside], (known - expected)[inside][:, None, :])
         for weight, square, slope in zip(weights, squares, (emission, observed - pairs)):
             slope = slope - penalty * weight
             square += slope ** 2
