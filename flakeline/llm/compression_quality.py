@@ -19,9 +19,10 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flakeline.llm.samples import hashed_sample
 from flakeline.llm.text_arrays import text_blocks
 
-#: Labelled texts of each kind that are read for fitting, and the bytes of each dictionary.
+#: Labelled texts of each kind that are read for fitting, about, and the bytes of each dictionary.
 FIT_TEXTS = 3000
 DICTIONARY_BYTES = 1 << 17
 LEVEL = 1
@@ -88,12 +89,13 @@ def _dictionary(texts: list[bytes]) -> bytes:
         return b"\n".join(texts)
 
 
-def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "label", texts: int = FIT_TEXTS) -> CompressionClassifier:
-    """Fit on at most ``texts`` rows of each label (0 or 1), chosen by a hash of the text."""
+def fit(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "label",
+        texts: int = FIT_TEXTS) -> CompressionClassifier:
+    """Fit on about ``texts`` rows of each label (0 or 1)."""
     rows = {}
     for label in (1, 0):
-        kind = labelled.where(F.col(label_column) == label)
-        picked = kind.select(F.col(text_column).alias("t")).where("t != ''").orderBy(F.xxhash64("t")).limit(texts)
+        kind = labelled.where(F.col(label_column) == label).select(F.col(id_column).alias("i"), F.col(text_column).alias("t"))
+        picked = hashed_sample(kind.where("t != ''"), texts, "i", "t").orderBy("i", "t")
         rows[label] = ([r["t"].encode() for r in picked.collect()], kind.count())
     (good, n_good), (bad, n_bad) = rows[1], rows[0]
     if not good or not bad:

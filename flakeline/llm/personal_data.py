@@ -22,11 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flakeline.llm.samples import hashed_sample
+
 KINDS = ("email", "ip", "card", "phone")
 
-#: Labelled texts that training reads at most.
-FIT_TEXTS = 3000
-_STEPS = 200
+#: Labelled texts that training reads, about.
+FIT_TEXTS = 1000
+_STEPS = 120
 _TRAINING_WORDS = 12  # longer runs are trained on in parts
 _LABELS = 1 + 2 * len(KINDS)  # outside; for each kind: begins, continues
 
@@ -253,8 +255,8 @@ def find_personal_data(text: Column, tagger: ShapeTagger) -> Column:
     return F.arrow_udf(find, "struct<patterns:string,all:string>")(text)
 
 
-def train_from_patterns(docs: DataFrame, text_column: str = "text", texts: int = FIT_TEXTS) -> ShapeTagger:
-    """Train on at most ``texts`` texts with digits, chosen by a hash and labelled by the patterns."""
-    sample = (docs.select(F.col(text_column).alias("t")).where(F.col("t").rlike("[0-9@]"))
-              .orderBy(F.xxhash64("t")).limit(texts))
-    return train([(r["t"], pattern_spans(r["t"])) for r in sample.collect()])
+def train_from_patterns(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", texts: int = FIT_TEXTS) -> ShapeTagger:
+    """Train on about ``texts`` of the texts that hold a digit, labelled by the patterns."""
+    numbers = docs.select(F.col(id_column).alias("i"), F.col(text_column).alias("t")).where(F.col("t").rlike("[0-9@]"))
+    sample = hashed_sample(numbers, texts, "i", "t").collect()
+    return train([(r["t"], pattern_spans(r["t"])) for r in sample])

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flakeline.llm import compression_quality, decontamination, quality_rules, simhash
+from flakeline.llm import compression_quality, decontamination, line_dedup, mixing, quality_rules, simhash, warc
 from flakeline.llm import personal_data as pii
 
 
@@ -56,3 +56,20 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaks.select(
         "doc.doc_id", "leak.n_words", "leak.n_hit", F.size("leak.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("leak.items", ","), 256).alias("items_sha256"), (F.col("leak.n_hit") > 0).alias("contaminated"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, read the archives back and report each record's payload."""
+    archives = warc.write_archives(_table(spark, data_dir, "pages"), warc.new_archive_folder(spark))
+    return (warc.read_chunks(archives, with_data=False).where("last")
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources by their weights takes."""
+    return mixing.mix(_table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lines of every document repeat, exactly or nearly, a line that comes earlier in the corpus."""
+    return line_dedup.line_report(_table(spark, data_dir, "documents"))
