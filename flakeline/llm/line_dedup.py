@@ -35,7 +35,7 @@ def shingles(line: Column) -> Column:
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Every line with a word: doc_id, key of the document, line number, the line and its hash."""
     rows = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(id_column, text_column).alias("key"),
-                       F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+                       F.posexplode(F.split(text_column, "\n")).alias("line_no", "line"))
     return rows.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("hash", F.xxhash64("line"))
 
 
