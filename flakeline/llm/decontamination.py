@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flakeline.llm.text_arrays import ALPHANUMERIC, FOLD, SpanIds, lists, runs, text_blocks, windows
+from flakeline.llm.text_arrays import ALPHANUMERIC, FOLD, SpanIds, lists, runs, smallest_places, text_blocks, windows
 from flakeline.session import materialize
 
 SPAN_WORDS = 10
@@ -35,13 +35,7 @@ def word_ids(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 def _winnow(ids: np.ndarray, first: np.ndarray, span: int) -> np.ndarray:
     """Places of the fingerprints that every ``span`` consecutive words of one text have in common."""
     k = (span + 1) // 2
-    grams, size, width = windows(ids, k), 1, span - k + 1
-    places = np.arange(len(grams))
-    while size < width and len(places):
-        step = min(size, width - size)
-        left, right = places[:len(places) - step], places[step:]
-        places = np.where(grams[right] < grams[left], right, left)
-        size += step
+    places = smallest_places(windows(ids, k), span - k + 1)
     whole = np.ones(len(places), bool)  # windows that do not reach into the next text
     for back in range(1, span):
         border = first[1:-1] - back

@@ -7,7 +7,8 @@ candidates, and each candidate pair's similarity is computed exactly. Similar li
 which the first line in the order of document id and line number stays.
 
 Lines in one band are first compared with a few of them only, then across the components that this
-leaves, so a large group of alike lines does not meet in all pairs.
+leaves. There, bitmaps of the shingle sets rule out most pairs before any is formed, and only those that
+cannot reach the similarity.
 
 Null and empty texts have no lines, and lines without a word are left alone. Rows that repeat both id and
 text count as one document. A document without an id comes first in order.
@@ -24,6 +25,7 @@ from flakeline.session import materialize
 SIMILARITY = 0.8
 BANDS, BAND_HASHES = 8, 3
 _PIVOTS = 8
+_BITMAP_WORDS = 8
 _SHINGLE = r"(?=(.{1,12}))\S{1,8}"
 
 
@@ -42,7 +44,8 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def _bands(lines: DataFrame) -> DataFrame:
     """(band, hash) for each distinct line and band of its minimum hashes."""
     hashes = [F.min(F.hash("shingle", F.lit(i))).alias(f"m{i}") for i in range(BANDS * BAND_HASHES)]
-    signed = lines.select("hash", F.explode(shingles(F.col("line"))).alias("shingle")).groupBy("hash").agg(*hashes)
+    hashed = lines.select("hash", F.explode(shingles(F.col("line"))).alias("s")).select("hash", F.xxhash64("s").alias("shingle"))
+    signed = hashed.groupBy("hash").agg(*hashes)
     bands = [F.xxhash64(F.lit(b), *[f"m{b * BAND_HASHES + i}" for i in range(BAND_HASHES)]) for b in range(BANDS)]
     return signed.select("hash", F.explode(F.array(*bands)).alias("band"))
 
@@ -55,6 +58,28 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(shared >= SIMILARITY * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
+def _sketched(sets: DataFrame) -> DataFrame:
+    """Each set's size and a bitmap of its elements, in ``_BITMAP_WORDS`` longs."""
+
+    def bits(word: int) -> Column:
+        return F.aggregate("set", F.lit(0).cast("long"), lambda seen, x: F.when(
+            F.pmod(x, F.lit(_BITMAP_WORDS)) == word,
+            seen.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(x, 8), F.lit(64)).cast("int")))).otherwise(seen))
+
+    return sets.select("hash", F.size("set").alias("size"), *[bits(i).alias(f"bits{i}") for i in range(_BITMAP_WORDS)])
+
+
+def _may_be_similar(x: str, y: str) -> Column:
+    """False only for pairs whose bitmaps prove that too few shingles are shared."""
+    enough = SIMILARITY / (1 + SIMILARITY) * (F.col(f"{x}.size") + F.col(f"{y}.size"))
+
+    def shared_at_most(a: str, b: str) -> Column:
+        alone = sum(F.bit_count(F.col(f"{a}.bits{i}").bitwiseAND(F.bitwise_not(F.col(f"{b}.bits{i}")))) for i in range(_BITMAP_WORDS))
+        return F.col(f"{a}.size") - alone
+
+    return (shared_at_most(x, y) >= enough) & (shared_at_most(y, x) >= enough)
+
+
 def similar_line_groups(lines: DataFrame) -> DataFrame:
     """Map the hash of every line that is similar to another one to its component (node, component)."""
     bands = materialize(_bands(lines), "line-bands")
@@ -72,9 +97,9 @@ def similar_line_groups(lines: DataFrame) -> DataFrame:
     grouped = shared.join(known, shared["hash"] == known["node"], "left") \
         .select("band", "hash", F.coalesce("component", "hash").alias("group"))
     mixed = grouped.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g != h").select("band")
-    open_bands = materialize(grouped.join(mixed, "band"), "open-bands")
+    open_bands = materialize(grouped.join(mixed, "band").join(_sketched(sets), "hash"), "open-bands")
     x, y = open_bands.alias("x"), open_bands.alias("y")
-    across = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.group") < F.col("y.group")))
+    across = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.group") < F.col("y.group")) & _may_be_similar("x", "y"))
               .select(F.col("x.hash").alias("a"), F.col("y.hash").alias("b")).distinct())
     return connected_components(links.union(_similar(across, sets)))
 

@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flakeline.llm import compression_quality, decontamination, line_dedup, mixing, quality_rules, simhash, warc
+from flakeline.llm import (
+    compression_quality, decontamination, exact_substrings, language_model, line_dedup, mixing, quality_rules, simhash, warc,
+)
 from flakeline.llm import personal_data as pii
 
 
@@ -73,3 +75,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which lines of every document repeat, exactly or nearly, a line that comes earlier in the corpus."""
     return line_dedup.line_report(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when all strings of 400 bytes that occur twice are removed."""
+    return exact_substrings.removal_report(_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a byte model and a word model; a tenth of the ids is held out."""
+    return language_model.score_texts(_table(spark, data_dir, "documents"), "crc32(cast(doc_id as string)) % 10 = 0")

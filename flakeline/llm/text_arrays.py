@@ -115,6 +115,17 @@ def windows(ids: np.ndarray, length: int) -> np.ndarray:
     return known
 
 
+def smallest_places(ids: np.ndarray, width: int) -> np.ndarray:
+    """For each ``width`` consecutive identifiers, the place of the first smallest one."""
+    places, size = np.arange(len(ids)), 1
+    while size < width and len(places):
+        step = min(size, width - size)
+        left, right = places[:len(places) - step], places[step:]
+        places = np.where(ids[right] < ids[left], right, left)
+        size += step
+    return places
+
+
 def per_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between consecutive offsets."""
     sums = np.zeros(len(values) + 1, np.int64)
