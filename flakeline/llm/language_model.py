@@ -30,6 +30,7 @@ ORDER = 3
 CONTEXT_SHARE = 2.0 ** -14
 SMOOTHING = 0.1
 _END = np.uint64(1)
+_BATCH_BYTES = 10 << 20  # of text whose words are numbered together
 
 _BATCH = ("batch string, doc_id array<long>, held_out array<boolean>, score array<double>, n_tokens array<long>, "
           "words array<long>, uses array<long>, tokens binary")
@@ -150,8 +151,10 @@ def score_texts(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                row = _read_batch(batch, shared.value)
+            parts = max(1, -(-batch.column(1).nbytes // _BATCH_BYTES))
+            step = max(1, -(-batch.num_rows // parts))
+            for first in range(0, batch.num_rows, step):
+                row = _read_batch(batch.slice(first, step), shared.value)
                 yield pa.RecordBatch.from_pydict({k: pa.array([v]) for k, v in row.items()})
 
     texts = materialize(rows.mapInArrow(read, _BATCH), "numbered-texts")
