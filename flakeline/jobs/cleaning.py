@@ -107,8 +107,3 @@ def quarantine_bad_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export row with the reason it is rejected, or null when accepted."""
     return rejection_reasons(read_export(spark, data_dir)).select(
         "_seq", "order_item_id", "reason")
-
-
-def raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export exactly as stored, with no token conversion."""
-    return spark.read.parquet(table_path(data_dir, EXPORT_TABLE))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flakeline.functions.timestamps import days_between, parse_export_timestamp
 from flakeline.jobs.common import (
+    BATCH_TABLE,
     EXPORT_TABLE,
     clean_export,
     read_audit,
@@ -23,7 +24,7 @@ from flakeline.operators.numbering import lookup_dimension
 from flakeline.operators.profiling import duplicate_report, profile_columns, sample_exact
 from flakeline.plans import dimensions as D
 from flakeline.plans.clean import rejection_reasons
-from flakeline.plans.snowflake import snowflake_full
+from flakeline.plans.snowflake import build_model, snowflake_full
 
 # Sample size and seed of the example sampling job.
 EXAMPLE_SAMPLE_SIZE = 100
@@ -47,7 +48,8 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that do not fit their declared type or width in the 16 tables of a full build."""
-    return Q.check_column_types(_model(spark, data_dir))
+    # Before conforming: a cast to the declared type would hide the values that do not fit it.
+    return Q.check_column_types(build_model(clean_export(spark, data_dir)))
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,3 +140,10 @@ def batch_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.sum(F.when(late, 1).otherwise(0)).cast("long").alias("late_rows"),
         F.max(F.when(late, lateness)).alias("max_late_days"))
+
+
+def relanded_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs whose items landed before, in history or in an earlier run."""
+    landed = spark.read.parquet(table_path(data_dir, BATCH_TABLE))
+    history = spark.read.parquet(table_path(data_dir, EXPORT_TABLE))
+    return Q.relanded_runs(landed, history)

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flakeline.jobs.common import read_export
 from flakeline.plans import reports as R
-from flakeline.plans.snowflake import snowflake_full
+from flakeline.plans.snowflake import report_model
 
 
 def model(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    tables, _ = snowflake_full(read_export(spark, data_dir))
-    return tables
+    return report_model(read_export(spark, data_dir))
 
 
 def monthly_sales_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +61,8 @@ def approx_delivery_delay_quantiles(spark: SparkSession, data_dir: str) -> DataF
 def approx_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities receiving at least one percent of all orders."""
     return R.approx_top_cities(model(spark, data_dir))
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each starting month order again in later months, and what they spend."""
+    return R.customer_cohorts(model(spark, data_dir))

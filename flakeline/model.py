@@ -85,9 +85,6 @@ TEXT_COLUMNS = [
     "order_status", "delivery_status", "shipping_mode",
 ]
 
-# Shipping geography from the root down; each level is identified by name under its parent.
-GEO_LEVELS = ["market", "order_region", "order_country", "order_state", "order_city"]
-
 DATE_COLUMNS = ["order_date_dateorders", "shipping_date_dateorders"]
 
 INT = "int"

@@ -3,8 +3,7 @@
 Dimension tables are small in practice but not bounded by anything the data promises. The
 numbered dimensions are written out as tables, so the planner knows their real size and
 broadcasts them only under its size threshold; past it the join stays a sort-merge join that
-adaptive execution may still switch or split. ``broadcast_if_small`` makes the same decision
-explicitly, by row count, for a side whose size the planner cannot see.
+adaptive execution may still switch or split.
 """
 
 from __future__ import annotations
@@ -12,18 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` unchanged.
-
-    Counting runs a job, so pass a table that is already materialised (checkpointed or cached).
-    """
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def resolve_by_name(rows: DataFrame, dim: DataFrame, row_col: str, name_col: str,
                     id_col: str, how: str = "inner", null_safe: bool = False) -> DataFrame:
     """Swap ``row_col`` of ``rows`` for ``id_col`` of the ``dim`` row whose ``name_col`` equals it.

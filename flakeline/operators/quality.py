@@ -139,3 +139,28 @@ def validate_model(tables: dict[str, DataFrame], sample: int = 20) -> None:
     if found:
         raise ValidationError("model failed validation: " + "; ".join(
             f"{r.check} {r.table_name} {r.detail} ({r.rows} rows)" for r in found))
+
+
+def relanded_runs(landed: DataFrame, history: DataFrame) -> DataFrame:
+    """One row per landed run: its items, those sent before, and the run it repeats, if any.
+
+    A run repeats the first earlier run that holds at least nine tenths of its items.
+    """
+    runs = landed.groupBy("run_id").agg(F.min("landed_at").alias("landed_at"))
+    place = F.struct("landed_at", "run_id")
+    items = (landed.select("run_id", "order_item_id").where("order_item_id is not null").distinct()
+             .join(runs, "run_id").select("run_id", "order_item_id", place.alias("place")))
+    first = items.groupBy("order_item_id").agg(F.min("place").alias("first_place"))
+    known = history.select("order_item_id").distinct().withColumn("known", F.lit(1))
+    counts = (items.join(first, "order_item_id").join(known, "order_item_id", "left").groupBy("run_id")
+              .agg(F.count("*").alias("items"), F.count("known").alias("history_items"),
+                   F.count_if(F.col("first_place") < F.col("place")).alias("earlier_items")))
+    later, earlier = items.alias("later"), items.alias("earlier")
+    shared = (later.join(earlier, (F.col("later.order_item_id") == F.col("earlier.order_item_id"))
+                         & (F.col("earlier.place") < F.col("later.place")))
+              .groupBy("later.run_id", F.col("earlier.place").alias("place")).agg(F.count("*").alias("shared")))
+    original = (shared.join(counts, "run_id").where("10 * shared >= 9 * items")
+                .groupBy("run_id").agg(F.min("place").alias("original")))
+    return runs.join(counts, "run_id", "left").join(original, "run_id", "left").select(
+        "run_id", "landed_at", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("items", "history_items", "earlier_items")],
+        F.col("original.run_id").alias("original_run_id"))

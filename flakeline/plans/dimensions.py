@@ -53,13 +53,11 @@ def pairs_with_first_seen(paths: DataFrame, child: str, parent: str) -> DataFram
 
 
 def hierarchy_level(paths: DataFrame, child: str, parent: str, parent_dim: DataFrame,
-                    parent_name: str, parent_id: str, id_col: str, name_col: str,
-                    max_position: int | None = None) -> DataFrame:
+                    parent_name: str, parent_id: str, id_col: str, name_col: str) -> DataFrame:
     """One geography level: (child, parent) pairs matched to the parent by name and numbered."""
     pairs = pairs_with_first_seen(paths, child, parent)
     matched = hierarchy_level_join(pairs, parent_dim, parent, parent_name, parent_id)
-    numbered = number_by_position(matched, "first_seq", id_col, tie_break=[parent_id],
-                                  max_position=max_position)
+    numbered = number_by_position(matched, "first_seq", id_col, tie_break=[parent_id])
     # Each level feeds the next twice; writing it out keeps the plans from nesting level by level.
     return materialize(numbered.select(id_col, F.col(child).alias(name_col), parent_id),
                        f"dim-{name_col}")
@@ -73,16 +71,14 @@ def build_geography(clean: DataFrame, dim_market: DataFrame,
     """
     if paths is None:
         paths = materialize(geo_paths(clean), "geo-paths")
-    # One small aggregate over the written paths bounds every level's positions.
-    last = paths.agg(F.max("first_seq")).first()[0]
     region = hierarchy_level(paths, "order_region", "market", dim_market, "market_name",
-                             "market_id", "region_id", "region_name", last)
+                             "market_id", "region_id", "region_name")
     country = hierarchy_level(paths, "order_country", "order_region", region, "region_name",
-                              "region_id", "country_id", "country_name", last)
+                              "region_id", "country_id", "country_name")
     state = hierarchy_level(paths, "order_state", "order_country", country, "country_name",
-                            "country_id", "state_id", "state_name", last)
+                            "country_id", "state_id", "state_name")
     city = hierarchy_level(paths, "order_city", "order_state", state, "state_name",
-                           "state_id", "city_id", "city_name", last)
+                           "state_id", "city_id", "city_name")
     return {"dim_region": region, "dim_country": country, "dim_state": state, "dim_city": city}
 
 

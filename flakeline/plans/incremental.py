@@ -13,13 +13,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flakeline.functions.keys import run_scoped_keys
 from flakeline.model import TABLES_BY_NAME
 from flakeline.operators.dedupe import keep_first
-from flakeline.operators.joins import broadcast_if_small, geo_bridge, resolve_by_name, \
+from flakeline.operators.joins import geo_bridge, resolve_by_name, \
     resolve_composite_key
 from flakeline.plans.clean import clean_orders
 from flakeline.plans.facts import ITEM_COLUMNS, ORDER_COLUMNS, ORDER_LOOKUPS, item_rows, \
@@ -53,22 +53,26 @@ def resolve_against_stored(clean: DataFrame, stored: dict[str, DataFrame]) -> Da
         *[F.when(F.col(id_col).isNull(), F.concat(F.lit(f"{src} "), F.col(src)))
           for _, src, id_col, _ in ORDER_LOOKUPS],
         F.when(F.col("_known_customer").isNull(),
-               F.concat(F.lit("customer "), F.col("customer_id").cast("string"))),
+               F.concat(F.lit("customer "), _id_text("customer_id"))),
         F.when(F.col("_known_product").isNull(),
-               F.concat(F.lit("product "), F.col("product_card_id").cast("string"))),
+               F.concat(F.lit("product "), _id_text("product_card_id"))),
     ]
     return rows.withColumn("_unknown", F.concat_ws("; ", *checks)) \
         .drop("_known_customer", "_known_product")
 
 
+def _id_text(column: str) -> Column:
+    """An id for a message; a missing id must not make the whole message null."""
+    return F.coalesce(F.col(column).cast("string"), F.lit("without id"))
+
+
 def known_keys(rows: DataFrame, row_key: str, stored: DataFrame, stored_key: str) -> DataFrame:
     """The distinct keys of ``rows`` that ``stored`` holds, as column ``_key``.
 
-    The batch's keys are few and broadcast after a size check; the stored table is only
-    scanned (its key column), never shuffled, however large the warehouse has grown.
+    Only the key column of the stored table is read; the planner broadcasts the batch's keys
+    while they are small.
     """
-    wanted = broadcast_if_small(
-        rows.select(F.col(row_key).alias("_key")).where(F.col("_key").isNotNull()).distinct())
+    wanted = rows.select(F.col(row_key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
     return stored.select(F.col(stored_key).alias("_key")).join(wanted, "_key", "left_semi") \
         .distinct()
 

@@ -7,19 +7,19 @@ driver except model coefficients and one evaluation metric.
 * Customer clusters: k-means on standardised log recency, frequency and monetary value.
 * Late delivery and suspected fraud: gradient-boosted trees on order attributes known before
   shipping, with a held-out area under the ROC curve reported alongside the saved model.
-* Weekly demand per category: a per-category linear trend fitted with closed-form aggregates
-  over a recent window, projected over the following weeks.
+* Weekly demand per category: a linear trend and yearly season over the whole history, fitted with
+  aggregates and projected over the following weeks.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import (
     OneHotEncoder,
     SQLTransformer,
@@ -29,9 +29,11 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flakeline.session import run_folder
+
 log = logging.getLogger(__name__)
 
 
@@ -98,7 +100,9 @@ def train_classifier(train: DataFrame, label: str, categorical: list[str], numer
     # Rows without a known label teach nothing and are left out of training and evaluation.
     data = train.withColumn("label", F.col(label).cast("double")).where(
         F.col("label").isNotNull() & ~F.isnan("label"))
-    fit_part, holdout = data.randomSplit([0.8, 0.2], seed=seed)
+    # Items of one order are alike, so an order is wholly in one part.
+    part = F.pmod(F.xxhash64("order_id", F.lit(seed)), F.lit(5))
+    fit_part, holdout = data.where(part != 0), data.where(part == 0)
     if kind == "trees":
         estimator = GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter,
                                   maxDepth=max_depth, seed=seed)
@@ -109,37 +113,18 @@ def train_classifier(train: DataFrame, label: str, categorical: list[str], numer
     else:
         raise ValueError(f"unknown classifier kind {kind!r}")
     stages = _features(data, categorical, numeric) + [estimator]
-    model = Pipeline(stages=stages).fit(fit_part)
-    auc = area_under_roc(probability(model, holdout, "_p"), "label", "_p")
+    path = path or run_folder(data.sparkSession, "classifier")
+    Pipeline(stages=stages).fit(fit_part).write().overwrite().save(f"{path}/model")
+    # A fitted model can keep its training session, which tasks cannot receive; a loaded one never does.
+    model = PipelineModel.load(f"{path}/model")
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(holdout))
     log.info("holdout area under ROC for %s: %.4f", label, auc)
-    if path is not None:
-        model.write().overwrite().save(f"{path}/model")
-        data.sparkSession.createDataFrame(
-            [(label, float(auc))], "label string, holdout_auc double").write.mode(
-            "overwrite").json(f"{path}/metrics")
+    data.sparkSession.createDataFrame(
+        [(label, float(auc))], "label string, holdout_auc double").write.mode(
+        "overwrite").json(f"{path}/metrics")
     return Classifier(model, auc, path)
 
 
-def area_under_roc(scored: DataFrame, label: str, score: str, bins: int = 10_000) -> float:
-    """Area under the ROC curve from a histogram of scores in ``bins`` equal-width bins.
-
-    Positives and negatives are counted per bin (one small row per bin); the area is the share
-    of (positive, negative) pairs ranked correctly, ties within a bin counting one half. The
-    histogram has at most ``bins`` rows, so its running sum is cheap.
-    """
-    binned = scored.select(
-        F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).alias("bin"),
-        F.col(label).cast("double").alias("y"))
-    hist = binned.groupBy("bin").agg(F.sum("y").alias("pos"), F.sum(1 - F.col("y")).alias("neg"))
-    above = Window.orderBy(F.col("bin").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn("pos_above", F.coalesce(F.sum("pos").over(above), F.lit(0.0)))
-    row = hist.agg(F.sum(F.col("neg") * (F.col("pos_above") + F.col("pos") / 2)).alias("pairs"),
-                   F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
-    if not row.p or not row.n:
-        return float("nan")
-    return float(row.pairs / (row.p * row.n))
-
-
 def probability(model: PipelineModel, rows: DataFrame, out_col: str) -> DataFrame:
     """Score rows: the model's probability of the positive class."""
     scored = model.transform(rows)
@@ -173,40 +158,32 @@ def weekly_units(clean: DataFrame) -> DataFrame:
         .alias("week_start")).agg(F.sum("order_item_quantity").cast("double").alias("units"))
 
 
-def forecast_weekly_units(weekly: DataFrame, horizon: int = 8, window_weeks: int = 26) -> DataFrame:
-    """Per-category linear trend over the last ``window_weeks`` weeks, projected ``horizon`` weeks.
+def forecast_weekly_units(weekly: DataFrame, horizon: int = 8) -> DataFrame:
+    """Per-category linear trend and yearly season over the whole history, ``horizon`` weeks ahead.
 
-    Weeks without sales count as zero. The fit is ordinary least squares from five sums per
-    category, so it is a single aggregation however long the history is.
+    Weeks without sales count as zero. The trend is ordinary least squares; the season is the mean
+    distance from it in the same week of earlier years. Both are plain aggregations.
     """
-    last_week = weekly.agg(F.max("week_start")).first()[0]
+    first_week, last_week = weekly.agg(F.min("week_start"), F.max("week_start")).first()
     if last_week is None:
         return weekly.sparkSession.createDataFrame(
             [], "category_id bigint, week_start date, forecast_units double")
-    start = F.date_sub(F.lit(last_week), 7 * (window_weeks - 1))
     cats = weekly.select("category_id").distinct()
     grid = cats.select("category_id", F.explode(F.sequence(
-        start, F.lit(last_week), F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+        F.lit(first_week), F.lit(last_week), F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    week_number = (F.datediff("week_start", F.lit(first_week)) / 7).cast("double")
     filled = grid.join(weekly, ["category_id", "week_start"], "left").select(
-        "category_id", "week_start", F.coalesce("units", F.lit(0.0)).alias("y"),
-        (F.datediff("week_start", start) / 7).cast("double").alias("x"))
+        "category_id", F.weekofyear("week_start").alias("week"), F.coalesce("units", F.lit(0.0)).alias("y"),
+        week_number.alias("x"))
     fit = filled.groupBy("category_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"))
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom) \
-        .otherwise(0.0)
-    fit = fit.withColumn("slope", slope).withColumn(
-        "intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n"))
+        F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("slope"),
+        F.coalesce(F.regr_intercept("y", "x"), F.avg("y")).alias("intercept"))
+    trend = F.col("intercept") + F.col("slope") * F.col("x")
+    season = filled.join(fit, "category_id").groupBy("category_id", "week").agg(F.avg(F.col("y") - trend).alias("season"))
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
-    ahead = fit.select("category_id", "slope", "intercept", steps)
-    x_future = F.lit(window_weeks - 1).cast("double") + F.col("step")
-    return ahead.select(
-        "category_id",
-        F.date_add(F.lit(last_week), F.col("step") * 7).alias("week_start"),
-        F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * x_future)
-        .alias("forecast_units"))
-
-
-def metrics_json(classifier: Classifier) -> str:
-    return json.dumps({"holdout_auc": classifier.holdout_auc, "path": classifier.path})
+    ahead = (fit.select("*", steps)
+             .withColumn("week_start", F.date_add(F.lit(last_week), F.col("step") * 7))
+             .withColumns({"x": week_number, "week": F.weekofyear("week_start")}))
+    return ahead.join(season, ["category_id", "week"], "left").select(
+        "category_id", "week_start",
+        F.greatest(F.lit(0.0), trend + F.coalesce("season", F.lit(0.0))).alias("forecast_units"))

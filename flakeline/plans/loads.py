@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flakeline.model import FACT_TABLES, LOAD_MODES, TABLE_ORDER, TABLES_BY_NAME
-from flakeline.operators.joins import broadcast_if_small
 from flakeline.operators.quality import validate_model
 from flakeline.plans.clean import clean_orders
 from flakeline.plans.conform import conform_table, conform_tables
@@ -182,8 +181,8 @@ def _refuse_stored_keys(spark: SparkSession, warehouse: Warehouse, orders: DataF
                         items: DataFrame) -> None:
     """Fail if a key repeats within the batch or is already stored; all checks in one action.
 
-    The stored key column is streamed against the batch's few keys, broadcast after a size
-    check, so the warehouse table is never shuffled.
+    The stored key column is read against the batch's keys, which the planner broadcasts while
+    they are small.
     """
     checks = []
     for name, df, key in [("fact_order", orders, "order_id"),
@@ -192,7 +191,7 @@ def _refuse_stored_keys(spark: SparkSession, warehouse: Warehouse, orders: DataF
         checks.append(keys.groupBy("k").count().where(F.col("count") > 1).select(
             F.lit(name).alias("table_name"), "k", F.lit("repeats within the batch").alias("why")))
         if warehouse.exists(spark, name):
-            new_keys = broadcast_if_small(keys.distinct())
+            new_keys = keys.distinct()
             stored = warehouse.read(spark, name).select(F.col(key).alias("k"))
             checks.append(stored.join(new_keys, "k", "left_semi").select(
                 F.lit(name).alias("table_name"), "k", F.lit("is already stored").alias("why")))
@@ -202,7 +201,7 @@ def _refuse_stored_keys(spark: SparkSession, warehouse: Warehouse, orders: DataF
 
 
 def _error_text(exc: BaseException) -> str:
-    return f"{type(exc).__name__}: {exc}"[:4000]
+    return f"{type(exc).__name__}: {exc}"
 
 
 def pending_runs(batches: DataFrame, audit: DataFrame) -> DataFrame:

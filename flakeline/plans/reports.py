@@ -152,3 +152,22 @@ def approx_top_cities(t: dict[str, DataFrame], min_share: float = 0.01) -> DataF
     hot = per_city.where(F.col("orders") >= F.lit(min_share * total))
     return hot.join(t["dim_city"].select("city_id", "city_name"), "city_id", "left").select(
         "city_id", "city_name", F.col("orders").cast("long").alias("orders_est"))
+
+
+def customer_cohorts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Activity and spend per cohort (month of the first order) and month since then."""
+    placed = F.col("order_date_dateorders")
+    orders = tables["fact_order"].where(placed.isNotNull()).select(
+        "order_id", "customer_id", F.date_format(placed, "yyyy-MM").alias("month"),
+        (F.year(placed) * 12 + F.month(placed)).alias("index"))
+    spent = tables["fact_item_order"].groupBy("order_id").agg(F.sum("order_item_total").alias("total"))
+    monthly = (orders.join(spent, "order_id", "left").groupBy("customer_id", "month", "index")
+               .agg(F.sum("total").alias("total")))
+    starts = monthly.groupBy("customer_id").agg(F.min("month").alias("cohort"), F.min("index").alias("start"))
+    sizes = starts.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
+    active = (monthly.join(starts, "customer_id")
+              .groupBy("cohort", (F.col("index") - F.col("start")).cast("int").alias("month_number"))
+              .agg(F.count("*").alias("active_customers"), F.sum("total").alias("total")))
+    return active.join(sizes, "cohort").select(
+        "cohort", "month_number", "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "total")

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ from flakeline.plans.dimensions import (
     lookups_and_geography,
 )
 from flakeline.plans.facts import build_fact_item_order, build_fact_order
+from flakeline.session import materialize
 
 
 def build_model(clean: DataFrame) -> dict[str, DataFrame]:
@@ -92,15 +92,20 @@ class LazyModel(Mapping):
 
 
 def snowflake_full(export: DataFrame) -> tuple[LazyModel, DataFrame]:
-    """Clean the export once, persist it, and give the conformed 16-table model over it.
+    """Clean the export once, write it out, and give the conformed 16-table model over it.
 
-    Tables are built on first access (all of them when iterated). Returns the model and the
-    persisted cleaned items (callers unpersist when done).
+    Tables are built on first access (all of them when iterated) and read only the columns they
+    use. Returns the model and the cleaned items. Nothing stays in the session's cache.
     """
-    clean = clean_orders(export).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = materialize(clean_orders(export), "clean-items")
     return LazyModel(clean), clean
 
 
+def report_model(export: DataFrame) -> LazyModel:
+    """The model for a report over a few tables: nothing is stored, so the scan reads few columns."""
+    return LazyModel(clean_orders(export))
+
+
 def table_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table: ``table_name``, ``row_count`` and ``key_sum`` (first column summed)."""
     parts = []

@@ -36,16 +36,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/flakeline/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def freeze(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint and cut its lineage.
-
-    Used where a result must not change if a lost task is recomputed, for example after a range
-    shuffle whose partition bounds come from sampling.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table in a new folder under the shared folder and read it back.
 

@@ -43,7 +43,7 @@ def with_file_position(df: DataFrame) -> DataFrame:
         "_offset",
         F.coalesce(F.sum("_rows").over(Window.orderBy("_file_path")
                                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (tagged.join(F.broadcast(offsets.select("_file_path", "_offset")), "_file_path")
+    return (tagged.join(offsets.select("_file_path", "_offset"), "_file_path")
             .withColumn(SEQ, (F.col("_offset") + F.col("_row_index")).cast("long"))
             .drop("_row_index", "_file_path", "_offset"))
 
@@ -55,21 +55,7 @@ def read_parquet_export(spark: SparkSession, path: str,
 
     ``tokens=None`` keeps the text exactly as stored.
     """
-    return prepare_export(spread(with_file_position(spark.read.parquet(path))), tokens,
-                          declared)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores over all of them.
-
-    A large export has far more splits than cores and is returned unchanged; a small one stored
-    as a single row group would otherwise do all its per-row work in one or two tasks. Positions
-    are attached before, so nothing about row order is lost.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    return prepare_export(with_file_position(spark.read.parquet(path)), tokens, declared)
 
 
 def prepare_export(raw: DataFrame, tokens: tuple[str, ...] | None = MISSING_TOKENS,
@@ -106,7 +92,7 @@ def read_csv_export(spark: SparkSession, path: str, encoding: str = "ISO-8859-1"
         F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
     earlier = Window.orderBy("_file_path", "_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    numbered = (tagged.join(F.broadcast(splits.drop("_rows")), ["_file_path", "_block"])
+    numbered = (tagged.join(splits.drop("_rows"), ["_file_path", "_block"])
                 .withColumn(SEQ, (F.col("_offset") + F.col("_pos") - F.col("_first"))
                             .cast("long"))
                 .drop("_file_path", "_block", "_pos", "_first", "_offset"))

@@ -174,16 +174,3 @@ def test_versions_of_a_hot_entity_across_partitions(spark):
             nxt = starts[v][1] if v < len(starts) else None
             expected.append((cust, v, r[3], r[1], nxt, nxt is None))
     assert got == sorted(expected)
-
-
-def test_area_under_roc_matches_pair_count(spark):
-    from flakeline.plans.learning import area_under_roc
-
-    rnd = random.Random(8)
-    rows = [(float(y), min(1.0, max(0.0, rnd.gauss(0.35 + 0.3 * y, 0.2)))) for y in
-            [rnd.random() < 0.3 for _ in range(400)]]
-    pos = [p for y, p in rows if y == 1.0]
-    neg = [p for y, p in rows if y == 0.0]
-    exact = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg))
-    got = area_under_roc(spark.createDataFrame(rows, "label double, p double"), "label", "p")
-    assert abs(got - exact) < 0.002
