@@ -12,11 +12,9 @@ from flakeline.functions.measures import cast_flags, filter_outliers, with_profi
 from flakeline.functions.text import normalize_headers, normalize_text_columns
 from flakeline.functions.timestamps import parse_timestamps, partition_keys, rebase_to_anchor
 from flakeline.jobs.common import (
-    EXPORT_TABLE,
     clean_export,
     read_batches,
     read_export,
-    table_path,
 )
 from flakeline.model import DATE_COLUMNS, TEXT_COLUMNS
 from flakeline.operators.dedupe import keep_first
