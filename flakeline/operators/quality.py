@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flakeline.model import TABLES_BY_NAME
+from flakeline.session import write_rejections
 
 _INT_RANGE = (-(2 ** 31), 2 ** 31 - 1)
 _BIGINT_RANGE = (-(2 ** 63), 2 ** 63 - 1)
@@ -117,10 +118,11 @@ class ValidationError(RuntimeError):
     """The model breaks a declared constraint; nothing may be written."""
 
 
-def validate_model(tables: dict[str, DataFrame], sample: int = 20) -> None:
-    """Raise :class:`ValidationError` with a sample of violations if any check finds one.
+def validate_model(tables: dict[str, DataFrame], examples: int = 20) -> None:
+    """Raise :class:`ValidationError` if any check finds a violation.
 
-    The three checks run as one job: their results are unioned as text and sampled once.
+    The three checks run as one job. The message shows some violations and names the table that
+    holds all of them.
     """
     results = [
         check_primary_keys(tables).select(
@@ -135,10 +137,12 @@ def validate_model(tables: dict[str, DataFrame], sample: int = 20) -> None:
             F.lit("column type").alias("check"), "table_name",
             F.col("column_name").alias("detail"), F.col("bad_values").alias("rows")),
     ]
-    found = reduce(DataFrame.unionByName, results).take(sample)
+    violations = reduce(DataFrame.unionByName, results)
+    found = violations.take(examples)
     if found:
-        raise ValidationError("model failed validation: " + "; ".join(
-            f"{r.check} {r.table_name} {r.detail} ({r.rows} rows)" for r in found))
+        shown = "; ".join(f"{r.check} {r.table_name} {r.detail} ({r.rows} rows)" for r in found)
+        raise ValidationError(
+            f"model failed validation: {shown} ({write_rejections(violations, 'violations')})")
 
 
 def relanded_runs(landed: DataFrame, history: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from flakeline.operators.joins import geo_bridge, resolve_by_name, \
 from flakeline.plans.clean import clean_orders
 from flakeline.plans.facts import ITEM_COLUMNS, ORDER_COLUMNS, ORDER_LOOKUPS, item_rows, \
     order_rows
+from flakeline.session import write_rejections
 
 SEQ = "_seq"
 INCREMENTAL_TYPES = TABLES_BY_NAME["fact_item_order"].columns + [
@@ -78,18 +79,21 @@ def known_keys(rows: DataFrame, row_key: str, stored: DataFrame, stored_key: str
 
 
 def snowflake_incremental(batch_export: DataFrame, stored: dict[str, DataFrame],
-                          run_time: dt.datetime, sample: int = 10) -> DataFrame:
+                          run_time: dt.datetime, examples: int = 10) -> DataFrame:
     """One row per surviving batch item: item measures plus its order's keys, ids run-scoped.
 
-    Raises :class:`UnknownMembersError` if any surviving row cannot be resolved.
+    Raises :class:`UnknownMembersError` if any surviving row cannot be resolved; the message names
+    the table that holds every unknown member.
     """
     clean = clean_orders(batch_export)
     resolved = resolve_against_stored(clean, stored).persist(StorageLevel.MEMORY_AND_DISK)
-    unknown = resolved.where(F.col("_unknown") != "").select("_unknown").distinct().take(sample)
-    if unknown:
+    unknown = resolved.where(F.col("_unknown") != "").select(F.col("_unknown").alias("unknown")).distinct()
+    found = unknown.take(examples)
+    if found:
+        stored_at = write_rejections(unknown, "unknown-members")
         resolved.unpersist()
         raise UnknownMembersError("batch names members the warehouse does not hold: "
-                                  + "; ".join(r[0] for r in unknown))
+                                  + "; ".join(r[0] for r in found) + f" ({stored_at})")
     orders = order_rows(keep_first(resolved, ["order_id"], SEQ))
     items = item_rows(resolved)
     joined = items.join(orders, "order_id", "inner").select(*ITEM_COLUMNS, *[

@@ -5,7 +5,9 @@
   tables parents first, and appends one audit row whatever happens.
 * ``incremental_load`` appends one landed batch to Bronze, builds its facts against the stored
   dimensions, refuses keys the warehouse already holds, appends orders before items and audits
-  the run with its run id.
+  the run with its run id. Before the first append the facts are staged as a table of their own.
+  If the load stops halfway, the next attempt appends what is missing of the staged rows, so every
+  row is stored exactly once.
 * ``restart_after_stop`` loads, in landing order, every landed run without a successful audit
   row; a failing run does not stop the ones after it.
 
@@ -31,12 +33,14 @@ from flakeline.plans.clean import clean_orders
 from flakeline.plans.conform import conform_table, conform_tables
 from flakeline.plans.incremental import snowflake_incremental, split_facts
 from flakeline.plans.snowflake import build_model
+from flakeline.session import materialize, write_rejections
 from flakeline.sources import bronze
 from flakeline.sources.audit import FAILED, SUCCESS, read_audit_log, record_run
-from flakeline.sources.warehouse import Warehouse
+from flakeline.sources.warehouse import Warehouse, path_exists
 
 FULL_BRONZE = "full"
 BATCH_BRONZE = "batches"
+STAGED_FACTS = "staged_facts"
 
 
 @dataclass
@@ -54,6 +58,19 @@ class LoadTargets:
     def batch_bronze(self) -> str:
         return f"{self.bronze_root.rstrip('/')}/{BATCH_BRONZE}"
 
+    def staged_facts(self, spark: SparkSession, run_id: int) -> tuple[str, bool]:
+        """Where a run's checked facts are staged, and whether they are there in full.
+
+        A stage whose write was cut off is left behind and the next free folder is used.
+        """
+        attempt = 1
+        while True:
+            path = f"{self.bronze_root.rstrip('/')}/{STAGED_FACTS}/run-{run_id}/attempt-{attempt}"
+            complete = path_exists(spark, f"{path}/_SUCCESS")
+            if complete or not path_exists(spark, path):
+                return path, complete
+            attempt += 1
+
 
 class KeyConflictError(RuntimeError):
     """Appended rows would repeat keys the warehouse already holds."""
@@ -148,23 +165,25 @@ def incremental_load(raw_batch: DataFrame, batch: DataFrame, targets: LoadTarget
     """Load one landed run; one row per fact table with the rows appended.
 
     ``raw_batch`` is the run's rows as landed (landed to Bronze unchanged); ``batch`` is the same
-    rows with declared types and missing tokens as null.
+    rows with declared types and missing tokens as null. A run that stopped halfway is completed
+    with the keys of its first attempt; a run that is already loaded is refused.
     """
     if check_mode(mode) != "INCREMENTAL":
         raise ValueError("an incremental load runs in INCREMENTAL mode")
     spark = batch.sparkSession
-    rows = None
     try:
-        bronze.append_batches(raw_batch, targets.batch_bronze, run_id=run_id)
-        stored = stored_dimensions(spark, targets.warehouse)
-        rows = snowflake_incremental(batch, stored, run_time).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        orders, items = split_facts(rows)
-        orders = conform_table("fact_order", orders)
-        items = conform_table("fact_item_order", items)
-        _refuse_stored_keys(spark, targets.warehouse, orders, items)
-        n_orders = _counted_write(orders, lambda d: targets.warehouse.append(d, "fact_order"))
-        n_items = _counted_write(items, lambda d: targets.warehouse.append(d, "fact_item_order"))
+        staged, complete = targets.staged_facts(spark, run_id)
+        if complete and _is_loaded(spark, targets.warehouse, run_id):
+            raise KeyConflictError(f"run {run_id} is already loaded")
+        bronze.land_run(raw_batch, targets.batch_bronze, run_id)
+        if not complete:
+            _stage_facts(batch, targets.warehouse, run_time, staged)
+        orders, items = _conformed_facts(spark.read.parquet(staged))
+        for name, rows in (("fact_order", orders), ("fact_item_order", items)):
+            if complete:
+                rows = _not_stored(rows, targets.warehouse, name)
+            targets.warehouse.append(rows, name)
+        n_orders, n_items = orders.count(), items.count()
         record_run(spark, targets.warehouse, "INCREMENTAL", SUCCESS, n_orders, run_id=run_id)
         return _counts_frame(spark, [("fact_order", n_orders), ("fact_item_order", n_items)],
                              "rows_appended")
@@ -172,22 +191,55 @@ def incremental_load(raw_batch: DataFrame, batch: DataFrame, targets: LoadTarget
         record_run(spark, targets.warehouse, "INCREMENTAL", FAILED, 0, _error_text(exc),
                    run_id=run_id)
         raise
+
+
+def _is_loaded(spark: SparkSession, warehouse: Warehouse, run_id: int) -> bool:
+    log = read_audit_log(spark, warehouse)
+    return bool(log.where((F.col("run_id") == run_id) & (F.upper("estado") == SUCCESS)).take(1))
+
+
+def _conformed_facts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    orders, items = split_facts(rows)
+    return conform_table("fact_order", orders), conform_table("fact_item_order", items)
+
+
+def _stage_facts(batch: DataFrame, warehouse: Warehouse, run_time: dt.datetime, path: str) -> None:
+    """Write a batch's facts to ``path`` once all checks have passed."""
+    spark = batch.sparkSession
+    rows = snowflake_incremental(batch, stored_dimensions(spark, warehouse), run_time).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        _refuse_stored_keys(spark, warehouse, *_conformed_facts(rows))
+        rows.write.parquet(path)
     finally:
-        if rows is not None:
-            rows.unpersist()
+        rows.unpersist()
+
+
+def _not_stored(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
+    """The rows that the stored table lacks; fail if other rows are stored under their keys."""
+    spark, key = rows.sparkSession, TABLES_BY_NAME[name].key
+    if not warehouse.exists(spark, name):
+        return rows
+    stored = materialize(warehouse.read(spark, name).join(rows.select(key), key, "left_semi")
+                         .select(rows.columns), "stored-facts")
+    if stored.subtract(rows).take(1):
+        raise KeyConflictError(f"{name}: another run has stored rows under the keys of this one")
+    return rows.join(stored, key, "left_anti")
 
 
 def _refuse_stored_keys(spark: SparkSession, warehouse: Warehouse, orders: DataFrame,
                         items: DataFrame) -> None:
     """Fail if a key repeats within the batch or is already stored; all checks in one action.
 
+    The message shows one such key and names the table that holds all of them.
+
     The stored key column is read against the batch's keys, which the planner broadcasts while
     they are small.
     """
     checks = []
     for name, df, key in [("fact_order", orders, "order_id"),
                           ("fact_item_order", items, "order_item_id")]:
-        keys = df.select(F.col(key).alias("k")).persist(StorageLevel.MEMORY_AND_DISK)
+        keys = df.select(F.col(key).alias("k"))
         checks.append(keys.groupBy("k").count().where(F.col("count") > 1).select(
             F.lit(name).alias("table_name"), "k", F.lit("repeats within the batch").alias("why")))
         if warehouse.exists(spark, name):
@@ -195,9 +247,11 @@ def _refuse_stored_keys(spark: SparkSession, warehouse: Warehouse, orders: DataF
             stored = warehouse.read(spark, name).select(F.col(key).alias("k"))
             checks.append(stored.join(new_keys, "k", "left_semi").select(
                 F.lit(name).alias("table_name"), "k", F.lit("is already stored").alias("why")))
-    found = reduce(DataFrame.unionByName, checks).take(1)
+    conflicts = reduce(DataFrame.unionByName, checks)
+    found = conflicts.take(1)
     if found:
-        raise KeyConflictError(f"{found[0].table_name}: key {found[0].k} {found[0].why}")
+        raise KeyConflictError(f"{found[0].table_name}: key {found[0].k} {found[0].why} "
+                               f"({write_rejections(conflicts, 'key-conflicts')})")
 
 
 def _error_text(exc: BaseException) -> str:
@@ -217,6 +271,14 @@ RUN_RESULT_SCHEMA = T.StructType([
     T.StructField("outcome", T.StringType()), T.StructField("orders_appended", T.LongType())])
 
 
+def run_results(runs: DataFrame, audit: DataFrame) -> DataFrame:
+    """The outcome of each run's latest attempt, for runs as (run_id, landed_at)."""
+    outcome = F.struct(F.col("estado").alias("outcome"),
+                       F.col("filas_insertadas").cast("long").alias("orders_appended"))
+    last = audit.where("run_id is not null").groupBy("run_id").agg(F.max_by(outcome, "log_id").alias("last"))
+    return runs.join(last, "run_id").select("run_id", "landed_at", "last.*")
+
+
 def load_runs(raw_batches: DataFrame, batches: DataFrame, runs: list[tuple[int, dt.datetime]],
               targets: LoadTargets, run_time: dt.datetime | None = None) -> list[tuple]:
     """Load each (run_id, landed_at) in the order given; return one result tuple per run.

@@ -36,6 +36,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/flakeline/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def write_rejections(rows: DataFrame, name: str) -> str:
+    """Store every row that speaks against a load; return how many there are and where, as text."""
+    path = run_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return f"{rows.sparkSession.read.parquet(path).count()} in all, stored in {path}"
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table in a new folder under the shared folder and read it back.
 

@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flakeline.functions.timestamps import parse_export_timestamp
+from flakeline.sources.warehouse import path_exists
 
 PARTITION_COLUMNS = ["year", "month"]
 ORDER_TIME = "order_date_dateorders"
+#: What tells a landed row from every other one; ``batch_file`` only where a batch has it.
+ROW_PLACE = ["run_id", "batch_file", "_seq"]
 
 
 def with_month_partition(df: DataFrame, time_col: str = ORDER_TIME) -> DataFrame:
@@ -52,6 +55,17 @@ def append_batches(df: DataFrame, root: str, time_col: str = ORDER_TIME,
         *PARTITION_COLUMNS).parquet(root)
 
 
+def land_run(df: DataFrame, root: str, run_id: int) -> None:
+    """Append those rows of a run that Bronze lacks, so that landing it again repeats nothing."""
+    df = df.withColumn("run_id", F.lit(run_id).cast("long"))
+    if path_exists(df.sparkSession, root):
+        place = [c for c in ROW_PLACE if c in df.columns]
+        landed = (read_bronze(df.sparkSession, root, df.schema).where(F.col("run_id") == run_id)
+                  .select(F.struct(*place).alias("landed")))
+        df = df.join(landed, F.struct(*place).eqNullSafe(F.col("landed")), "left_anti")
+    append_batches(df, root)
+
+
 def read_bronze(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Read Bronze back; partition keys stay text (``month=01`` reads as ``'01'``)."""
     full = T.StructType([*schema.fields, T.StructField("year", T.StringType()),

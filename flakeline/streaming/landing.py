@@ -4,7 +4,8 @@ Batch files arrive in a landing folder. The stream keeps each row's position in
 ``_seq``. Windowed reports run in complete mode: no row is ever dropped for arriving late, and the
 state kept is one row per window and key. Loading runs each micro-batch's runs one at a time, in
 landing order; the stream's checkpoint records which files were consumed, and the audit log
-records which runs were attempted, so a restarted stream neither skips nor repeats a run.
+records which runs were attempted, so a restarted stream neither skips nor repeats a run. Result
+rows come from the audit log too, so a stop cannot lose any.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from flakeline.functions.text import normalize_text
 from flakeline.model import BATCH_COLUMNS, EXPORT_COLUMNS
 from flakeline.plans import loads as L
 from flakeline.plans.clean import drop_null_keys
+from flakeline.session import materialize
 from flakeline.sources.audit import read_audit_log
 from flakeline.sources.export import prepare_export
+from flakeline.sources.warehouse import path_exists
 
 BATCH_DECLARED = BATCH_COLUMNS + EXPORT_COLUMNS
 
@@ -80,24 +83,23 @@ def load_stream(landed: DataFrame, targets: L.LoadTargets, results_path: str, ch
     """Load every landed run once, in landing order, as incremental loads.
 
     Runs that already have an audit row in the target warehouse are skipped, so replaying a
-    micro-batch after a stop does not load a run twice. One result row per attempted run is
-    appended to ``results_path``.
+    micro-batch after a stop does not load a run twice. ``results_path`` gets one row per run.
     """
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         attempted = (read_audit_log(spark, targets.warehouse)
                      .where(F.col("run_id").isNotNull()).select("run_id").distinct())
-        runs = (batch.groupBy("run_id").agg(F.min("landed_at").alias("landed_at"))
-                .join(attempted, "run_id", "left_anti").orderBy("landed_at", "run_id")
-                .collect())
-        if not runs:
-            return
         raw = batch.persist()
-        typed = prepare_export(raw, declared=BATCH_DECLARED)
-        results = L.load_runs(raw, typed, [(r.run_id, r.landed_at) for r in runs], targets,
-                              run_time)
-        spark.createDataFrame(results, L.RUN_RESULT_SCHEMA).write.mode("append").parquet(
-            results_path)
+        landed_runs = raw.groupBy("run_id").agg(F.min("landed_at").alias("landed_at"))
+        runs = landed_runs.join(attempted, "run_id", "left_anti").orderBy("landed_at", "run_id").collect()
+        if runs:
+            typed = prepare_export(raw, declared=BATCH_DECLARED)
+            L.load_runs(raw, typed, [(r.run_id, r.landed_at) for r in runs], targets, run_time)
+        results = L.run_results(landed_runs, read_audit_log(spark, targets.warehouse))
+        if path_exists(spark, f"{results_path}/_SUCCESS"):
+            written = spark.read.parquet(results_path).select("run_id")
+            results = results.join(written, "run_id", "left_anti")
+        materialize(results, "run-results").write.mode("append").parquet(results_path)
         raw.unpersist()
 
     query = (landed.writeStream.foreachBatch(load_batch)

@@ -122,11 +122,43 @@ def test_incremental_appends_against_stored_dimensions(spark, tmp_path):
         "INCREMENTAL", "SUCCESS", 9)
 
 
+@pytest.mark.parametrize("stop_at", ["fact_order", "fact_item_order", "audit_logs"])
+def test_stopped_run_is_completed_once(spark, tmp_path, monkeypatch, stop_at):
+    t, _ = full(spark, tmp_path)
+    batch = batch_rows(spark, [{"run_id": 9, "batch_file": "b", "landed_at": dt.datetime(2025, 3, 1),
+                                "order_id": 7 + i // 2, "order_item_id": 701 + i} for i in range(4)])
+    typed = prepare_export(batch, declared=L_BATCH)
+    append = Warehouse.append
+
+    class Stop(BaseException):
+        """Stands for a process that ends without any clean-up."""
+
+    def stopping(self, df, name):
+        if name == stop_at:
+            raise Stop
+        append(self, df, name)
+
+    with monkeypatch.context() as m, pytest.raises(Stop):
+        m.setattr(Warehouse, "append", stopping)
+        L.incremental_load(batch, typed, t, 9, RUN_TIME)
+    for _ in range(2):
+        results = L.restart_after_stop(batch, typed, t).collect()
+        if results:
+            assert [(r.run_id, r.outcome, r.orders_appended) for r in results] == [(9, "SUCCESS", 2)]
+    assert results == []
+    assert t.warehouse.read(spark, "fact_order").count() == 3 + 2
+    assert t.warehouse.read(spark, "fact_item_order").select("order_item_id").distinct().count() == 4 + 4
+    assert t.warehouse.read(spark, "fact_item_order").count() == 4 + 4
+    assert bronze.read_bronze(spark, t.batch_bronze, batch.schema).count() == 4
+    with pytest.raises(L.KeyConflictError):
+        L.incremental_load(batch, typed, t, 9, RUN_TIME)
+
+
 def test_unknown_member_refuses_the_batch(spark, tmp_path):
     stored = build_model(clean_orders(export_rows(spark, ITEMS)))
     batch = batch_rows(spark, [{"run_id": 3, "batch_file": "b", "landed_at": dt.datetime(2025, 3, 1),
                                 "order_city": "Brand New Town"}])
-    with pytest.raises(UnknownMembersError):
+    with pytest.raises(UnknownMembersError, match="1 in all, stored in"):
         snowflake_incremental(prepare_export(batch, declared=L_BATCH), stored, RUN_TIME)
 
 
@@ -185,3 +217,17 @@ def test_stream_load_restart_neither_skips_nor_repeats(spark, tmp_path):
     audited = [r.run_id for r in read_audit_log(spark, t.warehouse).collect()
                if r.run_id is not None]
     assert sorted(audited) == [5, 6]
+
+
+def test_stream_results_survive_a_stop_after_the_load(spark, tmp_path):
+    from flakeline.streaming.landing import load_stream, read_landed
+
+    t, _ = full(spark, tmp_path)
+    rows = batch_rows(spark, [{"run_id": 5, "batch_file": "b5", "order_id": 50, "order_item_id": 501,
+                               "landed_at": dt.datetime(2025, 3, 1)}])
+    rows.drop("_seq").coalesce(1).write.parquet(str(tmp_path / "landing"))
+    L.incremental_load(rows, prepare_export(rows, declared=L_BATCH), t, 5, RUN_TIME)
+    stream = read_landed(spark, str(tmp_path / "landing"), "*.parquet", rows.drop("_seq").schema)
+    load_stream(stream, t, str(tmp_path / "results"), str(tmp_path / "ckpt"))
+    found = spark.read.parquet(str(tmp_path / "results")).collect()
+    assert [(r.run_id, r.outcome, r.orders_appended) for r in found] == [(5, "SUCCESS", 1)]
