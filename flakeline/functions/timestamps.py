@@ -38,9 +38,33 @@ def parse_export_timestamp(col: Column) -> Column:
             .otherwise(F.lit(None).cast("timestamp_ntz")))
 
 
-def parse_timestamps(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Replace each listed text column by its parsed ``timestamp_ntz``."""
-    return df.withColumns({c: parse_export_timestamp(F.col(c)) for c in columns})
+def parse_with_formats(col: Column, formats: list[str]) -> Column:
+    """Parse text by the first of Spark's date-time patterns that fits it; else null.
+
+    The text is read as UTC and turned back into its wall clock, whatever the session's time zone.
+    """
+    text = F.concat(col.cast("string"), F.lit(" Z"))
+    found = F.coalesce(*[F.try_to_timestamp(text, F.lit(f"{pattern} X")) for pattern in formats])
+    seconds = (F.unix_micros(found).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return ntz_literal(dt.datetime(1970, 1, 1)) + F.make_dt_interval(secs=seconds)
+
+
+def parse_timestamps(df: DataFrame, columns: list[str], formats: list[str] | None = None,
+                     strict: bool = False) -> DataFrame:
+    """Replace each listed text column by its parsed ``timestamp_ntz``.
+
+    ``formats`` replaces the two forms of the export. Unreadable text gives null, or with
+    ``strict`` fails the job.
+    """
+    def parsed(name: str) -> Column:
+        text = F.col(name)
+        time = parse_with_formats(text, formats) if formats else parse_export_timestamp(text)
+        if not strict:
+            return time
+        problem = F.concat(F.lit(f"{name} holds no readable time: "), text.cast("string"))
+        return F.when(text.isNotNull() & time.isNull(), F.raise_error(problem).cast("timestamp_ntz")).otherwise(time)
+
+    return df.withColumns({c: parsed(c) for c in columns})
 
 
 def partition_keys(ts: Column) -> dict[str, Column]:

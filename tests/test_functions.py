@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flakeline.functions.keys import run_scoped_keys, run_stamp
 from flakeline.functions.measures import filter_outliers, with_profit_ratio
 from flakeline.functions.text import normalize_header, normalize_headers, normalize_text
-from flakeline.functions.timestamps import parse_export_timestamp, rebase_to_anchor
+from flakeline.functions.timestamps import parse_export_timestamp, parse_timestamps, rebase_to_anchor
 
 
 def test_headers_are_snake_case(spark):
@@ -143,3 +143,18 @@ def test_csv_export_latin1_quotes_and_tokens(spark, tmp_path):
     assert rows[0].order_zipcode is None and rows[0].order_region is None
     assert math.isnan(rows[0].benefit_per_order) and rows[1].sales is None
     assert rows[0].order_id == 7
+
+
+def test_given_date_formats_and_strict_parsing(spark):
+    df = spark.createDataFrame([("3/31/2024 2:30:05",), ("2024.03.31",), ("soon",), (None,)], "t string")
+    formats = ["M/d/yyyy H:mm:ss", "yyyy.MM.dd"]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Madrid")  # 2:30 does not exist there on this day
+    try:
+        times = [r.t for r in parse_timestamps(df, ["t"], formats).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert times == [dt.datetime(2024, 3, 31, 2, 30, 5), dt.datetime(2024, 3, 31), None, None]
+    assert parse_timestamps(df.where("t is null"), ["t"], strict=True).count() == 1
+    with pytest.raises(Exception, match="no readable time: soon"):
+        parse_timestamps(df, ["t"], formats, strict=True).collect()
