@@ -9,6 +9,7 @@ of failing the job.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,15 +39,42 @@ def parse_export_timestamp(col: Column) -> Column:
             .otherwise(F.lit(None).cast("timestamp_ntz")))
 
 
+def _parse_form(text: Column, form: str) -> Column:
+    pieces = re.split("(yyyy|MM?|dd?|HH?|mm|ss)", form)
+    digits = {1: "([0-9]{1,2})", 2: "([0-9]{2})", 4: "([0-9]{4})"}
+    pattern = "^" + "".join(digits[len(p)] if i % 2 else re.escape(p) for i, p in enumerate(pieces)) + r"\z"
+    group = {field[0]: i for i, field in enumerate(pieces[1::2], 1)}
+
+    def part(letter: str, missing: int) -> Column:
+        if letter not in group:
+            return F.lit(missing)
+        return F.regexp_extract(text, pattern, group[letter]).try_cast("int")
+
+    year, second = part("y", 1970), part("s", 0)
+    time = F.try_make_timestamp_ntz(year, part("M", 1), part("d", 1), part("H", 0), part("m", 0), second)
+    return F.when(text.rlike(pattern) & (year >= 1) & (second < 60), time)
+
+
 def parse_with_formats(col: Column, formats: list[str]) -> Column:
-    """Parse text by the first of Spark's date-time patterns that fits it; else null.
+    """Parse text by the first date form that it fits as a whole and that gives a real time; else null.
 
-    The text is read as UTC and turned back into its wall clock, whatever the session's time zone.
+    In a form, ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm`` and ``ss`` stand for that many digits, and ``M``,
+    ``d`` and ``H`` for one or two. Everything else stands for itself.
     """
-    text = F.concat(col.cast("string"), F.lit(" Z"))
-    found = F.coalesce(*[F.try_to_timestamp(text, F.lit(f"{pattern} X")) for pattern in formats])
-    seconds = (F.unix_micros(found).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
-    return ntz_literal(dt.datetime(1970, 1, 1)) + F.make_dt_interval(secs=seconds)
+    text = col.cast("string")
+    return F.coalesce(*[_parse_form(text, form) for form in formats])
+
+
+def _parse(col: Column, formats: list[str] | None) -> Column:
+    return parse_with_formats(col, formats) if formats else parse_export_timestamp(col)
+
+
+def unreadable_dates(df: DataFrame, columns: list[str], formats: list[str] | None = None) -> DataFrame:
+    """Every non-null text of the listed columns that is no readable time: _seq, column_name, date_text."""
+    texts = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("date_text"),
+                               _parse(F.col(c), formats).isNull().alias("unreadable")) for c in columns])
+    return (df.select("_seq", F.inline(texts)).where("unreadable and date_text is not null")
+            .select("_seq", "column_name", "date_text"))
 
 
 def parse_timestamps(df: DataFrame, columns: list[str], formats: list[str] | None = None,
@@ -58,7 +86,7 @@ def parse_timestamps(df: DataFrame, columns: list[str], formats: list[str] | Non
     """
     def parsed(name: str) -> Column:
         text = F.col(name)
-        time = parse_with_formats(text, formats) if formats else parse_export_timestamp(text)
+        time = _parse(text, formats)
         if not strict:
             return time
         problem = F.concat(F.lit(f"{name} holds no readable time: "), text.cast("string"))

@@ -52,7 +52,8 @@ def _export_cte(table: str = "supply_orders", extra: tuple[str, ...] = (),
             f"{prefix}export AS (SELECT {', '.join(cols)}, _seq FROM {prefix}raw)")
 
 
-def _clean_ctes(table: str = "supply_orders", extra: tuple[str, ...] = ()) -> str:
+def _clean_ctes(table: str = "supply_orders", extra: tuple[str, ...] = (),
+                item_key: str = "order_item_id") -> str:
     names = [*extra, *[n for n, _ in EXPORT_COLUMNS]]
     out = []
     for c in names:
@@ -68,7 +69,7 @@ def _clean_ctes(table: str = "supply_orders", extra: tuple[str, ...] = ()) -> st
 keyed AS (SELECT * FROM export
           WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND order_item_id IS NOT NULL),
 firsts AS (SELECT * FROM keyed
-           QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY _seq) = 1),
+           QUALIFY row_number() OVER (PARTITION BY {item_key} ORDER BY _seq) = 1),
 ratio AS (SELECT *, CASE WHEN order_item_total IS NULL THEN NULL
                          WHEN order_item_total = 0 THEN 0.0
                          WHEN benefit_per_order IS NULL OR isnan(benefit_per_order) THEN NULL
@@ -439,3 +440,31 @@ versions AS (
 FROM versions
 QUALIFY row_number() OVER (PARTITION BY order_item_id
                            ORDER BY src DESC, landed DESC, run DESC, pos DESC) = 1""")
+
+AUDIT_RECONCILIATION_SQL = _with(_clean_ctes("order_batches", _BATCH_EXTRA, "run_id, order_item_id"), """
+SELECT run_id, landed_orders, coalesce(successes, 0) AS successes, coalesce(reported, 0) AS reported_orders,
+  CASE WHEN landed_orders IS NULL THEN 'not_landed' WHEN coalesce(successes, 0) = 0 THEN 'not_loaded'
+       WHEN successes > 1 THEN 'loaded_again' WHEN coalesce(reported, 0) <> landed_orders THEN 'count_differs'
+       ELSE 'ok' END AS finding
+FROM (SELECT b.run_id, count(DISTINCT c.order_id) AS landed_orders
+      FROM (SELECT DISTINCT run_id FROM order_batches) b LEFT JOIN clean c USING (run_id) GROUP BY b.run_id)
+FULL JOIN (SELECT run_id, count(*) FILTER (WHERE upper(estado) = 'SUCCESS') AS successes,
+                  sum(filas_insertadas) FILTER (WHERE upper(estado) = 'SUCCESS') AS reported
+           FROM load_audit WHERE run_id IS NOT NULL GROUP BY run_id) USING (run_id)""")
+
+_PATH = ["market", "order_region", "order_country", "order_state", "order_city"]
+ORDER_PLACES_BY_PATH_SQL = _with(_clean_ctes(), f"""
+SELECT order_id, {", ".join(f"dense_rank() OVER (ORDER BY first_{n}) AS id_{n}" for n in range(1, 6))}
+FROM (SELECT order_id, _seq, market AS first_1,
+      {", ".join(f"min(_seq) OVER (PARTITION BY {', '.join(_PATH[:n])}) AS first_{n}" for n in range(2, 6))} FROM clean)
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _seq) = 1""")
+
+_FORMS = [(r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})", "%m/%d/%Y %H:%M:%S"),
+          (r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})", "%m/%d/%Y %H:%M"),
+          (r"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})", "%Y-%m-%d %H:%M:%S")]
+UNREADABLE_DATES_SQL = _with(_export_cte(), f"""
+SELECT _seq, column_name, date_text FROM (
+  SELECT _seq, 'order_date_dateorders' AS column_name, order_date_dateorders AS date_text FROM export
+  UNION ALL SELECT _seq, 'shipping_date_dateorders', shipping_date_dateorders FROM export)
+WHERE date_text IS NOT NULL AND NOT ({" OR ".join(
+    f"coalesce(regexp_full_match(date_text, '{p}') AND try_strptime(date_text, '{f}') IS NOT NULL, false)" for p, f in _FORMS)})""")

@@ -64,3 +64,8 @@ def demand_forecast(spark: SparkSession, data_dir: str, horizon: int = 8) -> Dat
     names = clean.groupBy("category_id").agg(F.min("category_name").alias("category_name"))
     return forecast.join(names, "category_id", "left").select(
         "category_id", "category_name", "week_start", "forecast_units")
+
+
+def category_forecast_backtest(spark: SparkSession, data_dir: str, held_out: int = 8) -> DataFrame:
+    """The weekly forecast per category against the last weeks of history, which it does not see."""
+    return ML.backtest_forecast(clean_export(spark, data_dir), held_out)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flakeline.functions.measures import filter_outliers, with_profit_ratio
+from flakeline.functions.timestamps import unreadable_dates
 from flakeline.jobs.cleaning import EXAMPLE_RUN_TIME
 from flakeline.jobs.common import (
     BATCH_TABLE,
@@ -21,7 +22,7 @@ from flakeline.operators.dedupe import keep_first
 from flakeline.plans import loads as L
 from flakeline.plans.clean import drop_null_keys
 from flakeline.plans.conform import conform_table
-from flakeline.model import TABLE_ORDER, TABLES_BY_NAME
+from flakeline.model import DATE_COLUMNS, TABLE_ORDER, TABLES_BY_NAME
 from flakeline.plans.facts import ITEM_COLUMNS
 from flakeline.plans.incremental import snowflake_incremental, split_facts
 from flakeline.plans.snowflake import snowflake_full, table_summary
@@ -32,6 +33,8 @@ from flakeline.sources.export import with_file_position
 from flakeline.sources.warehouse import Warehouse
 
 
+# Date forms of the example strict load.
+EXAMPLE_DATE_FORMATS = ("M/d/yyyy H:mm:ss", "M/d/yyyy H:mm", "yyyy-MM-dd HH:mm:ss")
 ITEM_TYPES = TABLES_BY_NAME["fact_item_order"].columns
 
 
@@ -77,6 +80,23 @@ def full_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _full_load(spark, data_dir, new_targets(spark, "full-load"))
 
 
+def refuse_unreadable_dates(spark: SparkSession, data_dir: str,
+                            date_formats: tuple[str, ...] = EXAMPLE_DATE_FORMATS,
+                            strict: bool = True) -> DataFrame:
+    """Load the export into a new warehouse; return the date texts for which a strict load is refused.
+
+    A lenient load reads them as null and returns them too.
+    """
+    formats, targets = list(date_formats), new_targets(spark, "strict-load")
+    export = read_export(spark, data_dir)
+    try:
+        L.full_load(raw_with_position(spark, data_dir, EXPORT_TABLE), export, targets,
+                    date_formats=formats, strict_dates=strict)
+    except L.UnreadableDatesError as refusal:
+        return refusal.values
+    return materialize(unreadable_dates(export, DATE_COLUMNS, formats), "unreadable-dates")
+
+
 def incremental_load_job(spark: SparkSession, data_dir: str,
                          run_time: dt.datetime = EXAMPLE_RUN_TIME) -> DataFrame:
     """Full load, then the first landed run appended incrementally."""

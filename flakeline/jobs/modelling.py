@@ -19,6 +19,8 @@ from flakeline.plans import dimensions as D
 from flakeline.plans.conform import conform_table, declared_columns
 from flakeline.plans.facts import ORDER_LOOKUPS, build_fact_item_order, build_fact_order
 from flakeline.plans.snowflake import long_format, snowflake_full, table_summary
+from flakeline.session import materialize, run_folder
+from flakeline.sources.warehouse import Warehouse
 
 
 def _lookup_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -247,3 +249,19 @@ def load_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = fact_order(spark, data_dir)
     return fact.agg(F.count(F.lit(1)).cast("long").alias("rows_loaded")).select(
         F.lit("GLOBAL").alias("load_mode"), "rows_loaded")
+
+
+def order_places_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order's place at all five levels, matched by its whole path.
+
+    The place tables and an order fact keyed to their cities are written to a new warehouse first.
+    """
+    clean = clean_export(spark, data_dir)
+    dims = D.build_lookups(clean)
+    geography, places = D.geography_by_path(materialize(D.geo_paths(clean), "geo-paths"), dims["dim_market"])
+    warehouse = Warehouse(root=run_folder(spark, "places-by-path"))
+    for name in ("dim_market", *geography):
+        warehouse.replace(conform_table(name, (dims | geography)[name]), name)
+    warehouse.replace(conform_table("fact_order", build_fact_order(clean, dims | geography, places)), "fact_order")
+    ids = [F.col(f"{level}_id").cast("int") for level in ("market", "region", "country", "state", "city")]
+    return warehouse.read(spark, "fact_order").select("order_id", "city_id").join(places, "city_id").select("order_id", *ids)

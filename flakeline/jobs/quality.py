@@ -23,7 +23,7 @@ from flakeline.operators.joins import geo_bridge, resolve_composite_key
 from flakeline.operators.numbering import lookup_dimension
 from flakeline.operators.profiling import duplicate_report, profile_columns, sample_exact
 from flakeline.plans import dimensions as D
-from flakeline.plans.clean import rejection_reasons
+from flakeline.plans.clean import clean_orders, rejection_reasons
 from flakeline.plans.snowflake import build_model, snowflake_full
 
 # Sample size and seed of the example sampling job.
@@ -147,3 +147,9 @@ def relanded_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = spark.read.parquet(table_path(data_dir, BATCH_TABLE))
     history = spark.read.parquet(table_path(data_dir, EXPORT_TABLE))
     return Q.relanded_runs(landed, history)
+
+
+def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the audit log says was loaded against what landed, run by run."""
+    batches = read_batches(spark, data_dir)
+    return Q.audit_reconciliation(batches, clean_orders(batches, per=("run_id",)), read_audit(spark, data_dir))

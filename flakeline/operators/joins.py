@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flakeline.session import materialize
+
+
 def resolve_by_name(rows: DataFrame, dim: DataFrame, row_col: str, name_col: str,
                     id_col: str, how: str = "inner", null_safe: bool = False) -> DataFrame:
     """Swap ``row_col`` of ``rows`` for ``id_col`` of the ``dim`` row whose ``name_col`` equals it.
@@ -53,7 +56,8 @@ def lowest_id_bridge(bridge: DataFrame) -> DataFrame:
 def resolve_composite_key(rows: DataFrame, bridge: DataFrame, city_col: str = "order_city",
                           state_col: str = "order_state") -> DataFrame:
     """Add ``city_id``: the lowest id among bridge rows matching both names; null if none."""
-    reduced = lowest_id_bridge(bridge)
+    # Written out, so that the planner knows its real size and need not shuffle rows on a hot city.
+    reduced = materialize(lowest_id_bridge(bridge), "city-keys")
     side = reduced.select(F.col("city_name").alias("_city"), F.col("state_name").alias("_state"),
                           "city_id")
     cond = (F.col(city_col) == F.col("_city")) & (F.col(state_col) == F.col("_state"))

@@ -47,18 +47,18 @@ def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Non-null foreign-key values with no parent row: table, column, value and child rows.
 
-    Child values of every foreign key are stacked and counted once; parent keys of every parent
+    Every child table is read once for all its foreign keys, and their values are counted once; parent keys of every parent
     table are stacked once; one anti join on (parent table, value) finds the orphans.
     """
     spark = next(iter(tables.values())).sparkSession
     children, parents = [], {}
     for name, df in tables.items():
-        for fk in TABLES_BY_NAME[name].foreign_keys:
-            if fk.parent not in tables:
-                continue
-            children.append(df.where(F.col(fk.column).isNotNull()).select(
-                F.lit(name).alias("table_name"), F.lit(fk.column).alias("column_name"),
-                F.lit(fk.parent).alias("parent"), _key(fk.column).alias("k")))
+        keys = [fk for fk in TABLES_BY_NAME[name].foreign_keys if fk.parent in tables]
+        if keys:
+            children.append(df.select(F.lit(name).alias("table_name"), F.inline(F.array(*[
+                F.struct(F.lit(fk.column).alias("column_name"), F.lit(fk.parent).alias("parent"),
+                         _key(fk.column).alias("k")) for fk in keys]))).where("k is not null"))
+        for fk in keys:
             parents[fk.parent] = tables[fk.parent].select(
                 F.lit(fk.parent).alias("parent"), _key(fk.parent_column).alias("k"))
     if not children:
@@ -168,3 +168,22 @@ def relanded_runs(landed: DataFrame, history: DataFrame) -> DataFrame:
     return runs.join(counts, "run_id", "left").join(original, "run_id", "left").select(
         "run_id", "landed_at", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("items", "history_items", "earlier_items")],
         F.col("original.run_id").alias("original_run_id"))
+
+
+def audit_reconciliation(landed: DataFrame, clean: DataFrame, audit: DataFrame) -> DataFrame:
+    """Per run: the orders that landed, what the audit log says was loaded, and how the two differ.
+
+    ``clean`` holds the landed rows that survive cleaning, each run cleaned on its own.
+    """
+    orders = clean.select("run_id", "order_id").distinct().groupBy("run_id").agg(F.count("*").alias("orders"))
+    runs = (landed.select("run_id").where("run_id is not null").distinct().join(orders, "run_id", "left")
+            .select("run_id", F.coalesce("orders", F.lit(0)).alias("landed_orders")))
+    success = F.upper("estado") == "SUCCESS"
+    loads = audit.where("run_id is not null").groupBy("run_id").agg(
+        F.count_if(success).alias("successes"), F.sum(F.when(success, F.col("filas_insertadas"))).alias("reported_orders"))
+    both = runs.join(loads, "run_id", "full").withColumns({
+        c: F.coalesce(c, F.lit(0)).cast("long") for c in ("successes", "reported_orders")})
+    finding = (F.when(F.col("landed_orders").isNull(), "not_landed").when(F.col("successes") == 0, "not_loaded")
+               .when(F.col("successes") > 1, "loaded_again")
+               .when(F.col("reported_orders") != F.col("landed_orders"), "count_differs").otherwise("ok"))
+    return both.select("run_id", "landed_orders", "successes", "reported_orders", finding.alias("finding"))

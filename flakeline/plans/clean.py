@@ -35,14 +35,19 @@ def seq_last(df: DataFrame) -> DataFrame:
     return df.select(*[c for c in df.columns if c != SEQ], SEQ)
 
 
-def clean_orders(export: DataFrame) -> DataFrame:
-    """Null keys, item de-duplication, profit ratio, outliers, text, timestamps and flags."""
+def clean_orders(export: DataFrame, date_formats: list[str] | None = None,
+                 per: tuple[str, ...] = ()) -> DataFrame:
+    """Null keys, item de-duplication, profit ratio, outliers, text, timestamps and flags.
+
+    ``date_formats`` replaces the export's own date forms. ``per`` names columns, such as the run,
+    whose values are cleaned each on their own: an item then counts once in every run.
+    """
     df = drop_null_keys(export)
-    df = keep_first(df, ["order_item_id"], SEQ)
+    df = keep_first(df, [*per, "order_item_id"], SEQ)
     df = with_profit_ratio(df)
     df = filter_outliers(df)
     df = normalize_text_columns(df, TEXT_COLUMNS)
-    df = parse_timestamps(df, DATE_COLUMNS)
+    df = parse_timestamps(df, DATE_COLUMNS, date_formats)
     df = cast_flags(df, ["product_status"])
     return seq_last(df)
 

@@ -82,6 +82,25 @@ def build_geography(clean: DataFrame, dim_market: DataFrame,
     return {"dim_region": region, "dim_country": country, "dim_state": state, "dim_city": city}
 
 
+def geography_by_path(paths: DataFrame, dim_market: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The four levels below ``dim_market``, each place identified by its whole path from the market.
+
+    Equal names under different parents stay different places. Returns the tables and ``paths``
+    (see :func:`geo_paths`) with the ids of all five levels.
+    """
+    placed = paths.join(dim_market.withColumnRenamed("market_name", "market"), "market")
+    tables, parent = {}, "market_id"
+    for level in ("region", "country", "state", "city"):
+        name, id_col = f"order_{level}", f"{level}_id"
+        firsts = placed.groupBy(parent, name).agg(F.min("first_seq").alias("first_seq"))
+        places = materialize(number_by_position(firsts, "first_seq", id_col)
+                             .select(id_col, F.col(name).alias(f"{level}_name"), parent), f"places-{level}")
+        tables[f"dim_{level}"] = places
+        placed = placed.join(places.withColumnRenamed(f"{level}_name", name), [parent, name])
+        parent = id_col
+    return tables, materialize(placed, "placed-paths")
+
+
 def build_customers(clean: DataFrame, dim_segment: DataFrame) -> DataFrame:
     """First cleaned row per customer, with the segment's id (null if the name is unknown)."""
     first = keep_first(clean.select(

@@ -36,15 +36,24 @@ ITEM_COLUMNS = ["order_item_id", "order_id", "product_id", "order_item_quantity"
                 "order_item_discount_rate", "order_item_discount", "order_item_total",
                 "benefit_per_order", "profit_ratio_calc"]
 
+PATH_COLUMNS = ["market", "order_region", "order_country", "order_state", "order_city"]
+
 _ORDER_SOURCE = ["order_id", "customer_id", "order_city", "order_state", "order_date_dateorders",
                  "shipping_date_dateorders", "type", "order_status", "delivery_status",
                  "shipping_mode", "late_delivery_risk", SEQ]
 
 
-def resolve_order_keys(rows: DataFrame, dims: dict[str, DataFrame], how: str = "inner") -> DataFrame:
-    """Add ``city_id`` and the four lookup ids to cleaned rows."""
-    bridge = geo_bridge(dims["dim_city"], dims["dim_state"])
-    out = resolve_composite_key(rows, bridge)
+def resolve_order_keys(rows: DataFrame, dims: dict[str, DataFrame], how: str = "inner",
+                       places: DataFrame | None = None) -> DataFrame:
+    """Add ``city_id`` and the four lookup ids to cleaned rows.
+
+    Cities are matched by city and state name, or by their whole path if ``places`` gives the city
+    id of every path.
+    """
+    if places is None:
+        out = resolve_composite_key(rows, geo_bridge(dims["dim_city"], dims["dim_state"]))
+    else:
+        out = rows.join(places.select(*PATH_COLUMNS, "city_id"), PATH_COLUMNS)
     for table, src, id_col, name_col in ORDER_LOOKUPS:
         out = resolve_by_name(out, dims[table], src, name_col, id_col, how)
     return out
@@ -56,10 +65,12 @@ def order_rows(resolved: DataFrame) -> DataFrame:
         .select(*ORDER_COLUMNS)
 
 
-def build_fact_order(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def build_fact_order(clean: DataFrame, dims: dict[str, DataFrame],
+                     places: DataFrame | None = None) -> DataFrame:
     """One row per order, from its first cleaned item, with five surrogate keys."""
-    first = keep_first(clean.select(*_ORDER_SOURCE), ["order_id"], SEQ)
-    return order_rows(resolve_order_keys(first, dims))
+    source = _ORDER_SOURCE + [c for c in PATH_COLUMNS if places is not None and c not in _ORDER_SOURCE]
+    first = keep_first(clean.select(*source), ["order_id"], SEQ)
+    return order_rows(resolve_order_keys(first, dims, places=places))
 
 
 def item_rows(clean: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ driver except model coefficients and one evaluation metric.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
@@ -29,10 +30,10 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flakeline.session import run_folder
+from flakeline.session import materialize, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -155,19 +156,21 @@ def weekly_units(clean: DataFrame) -> DataFrame:
     return dated.groupBy(
         "category_id",
         F.date_trunc("week", F.col("order_date_dateorders").cast("timestamp")).cast("date")
-        .alias("week_start")).agg(F.sum("order_item_quantity").cast("double").alias("units"))
+        .alias("week_start")).agg(F.coalesce(F.sum("order_item_quantity"), F.lit(0)).cast("double").alias("units"))
 
 
-def forecast_weekly_units(weekly: DataFrame, horizon: int = 8) -> DataFrame:
+def forecast_weekly_units(weekly: DataFrame, horizon: int = 8, through: dt.date | None = None) -> DataFrame:
     """Per-category linear trend and yearly season over the whole history, ``horizon`` weeks ahead.
 
     Weeks without sales count as zero. The trend is ordinary least squares; the season is the mean
-    distance from it in the same week of earlier years. Both are plain aggregations.
+    distance from it in the same week of earlier years. Both are plain aggregations. ``through`` is
+    the last week of the history if nothing may have been sold in it.
     """
     first_week, last_week = weekly.agg(F.min("week_start"), F.max("week_start")).first()
     if last_week is None:
         return weekly.sparkSession.createDataFrame(
             [], "category_id bigint, week_start date, forecast_units double")
+    last_week = through or last_week
     cats = weekly.select("category_id").distinct()
     grid = cats.select("category_id", F.explode(F.sequence(
         F.lit(first_week), F.lit(last_week), F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
@@ -187,3 +190,26 @@ def forecast_weekly_units(weekly: DataFrame, horizon: int = 8) -> DataFrame:
     return ahead.join(season, ["category_id", "week"], "left").select(
         "category_id", "week_start",
         F.greatest(F.lit(0.0), trend + F.coalesce("season", F.lit(0.0))).alias("forecast_units"))
+
+
+def backtest_forecast(clean: DataFrame, held_out: int = 8) -> DataFrame:
+    """Forecast the last ``held_out`` full weeks from the weeks before them, and compare with the sales.
+
+    One row per category sold before and held-out week; ``mean_abs_error`` is the category's own.
+    """
+    sales = clean.where("category_id is not null and order_date_dateorders is not null")
+    last_day = sales.agg(F.max("order_date_dateorders")).first()[0]
+    if last_day is None:
+        return clean.sparkSession.createDataFrame(
+            [], "category_id bigint, week_start date, actual_units bigint, forecast_units double, mean_abs_error double")
+    after = last_day.date() + dt.timedelta(days=1)
+    open_week = after - dt.timedelta(days=after.weekday())
+    first_held_out = open_week - dt.timedelta(weeks=held_out)
+    weekly = materialize(weekly_units(sales).where(F.col("week_start") < F.lit(open_week)), "weekly-units")
+    forecast = forecast_weekly_units(weekly.where(F.col("week_start") < F.lit(first_held_out)), held_out,
+                                     through=first_held_out - dt.timedelta(weeks=1))
+    actual = F.coalesce("units", F.lit(0.0))
+    error = F.avg(F.abs(actual - F.col("forecast_units"))).over(Window.partitionBy("category_id"))
+    return forecast.join(weekly, ["category_id", "week_start"], "left").select(
+        "category_id", "week_start", actual.cast("long").alias("actual_units"), "forecast_units",
+        error.alias("mean_abs_error"))

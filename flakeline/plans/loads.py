@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flakeline.model import FACT_TABLES, LOAD_MODES, TABLE_ORDER, TABLES_BY_NAME
+from flakeline.functions.timestamps import unreadable_dates
+from flakeline.model import DATE_COLUMNS, FACT_TABLES, LOAD_MODES, TABLE_ORDER, TABLES_BY_NAME
 from flakeline.operators.quality import validate_model
 from flakeline.plans.clean import clean_orders
 from flakeline.plans.conform import conform_table, conform_tables
@@ -72,6 +73,14 @@ class LoadTargets:
             attempt += 1
 
 
+class UnreadableDatesError(RuntimeError):
+    """A strict load met date texts that fit no date form; ``values`` holds all of them."""
+
+    def __init__(self, values: DataFrame) -> None:
+        super().__init__(f"{values.count()} date texts fit no date form, stored in {values.inputFiles()[0].rpartition('/')[0]}")
+        self.values = values
+
+
 class KeyConflictError(RuntimeError):
     """Appended rows would repeat keys the warehouse already holds."""
 
@@ -121,11 +130,14 @@ def _counts_frame(spark: SparkSession, counts: list[tuple[str, int]], count_col:
 
 
 def full_load(raw_export: DataFrame, export: DataFrame, targets: LoadTargets,
-              mode: str = "GLOBAL") -> DataFrame:
+              mode: str = "GLOBAL", date_formats: list[str] | None = None,
+              strict_dates: bool = False) -> DataFrame:
     """Rebuild the whole warehouse from the export; one row per table replaced.
 
     ``raw_export`` is the export as stored (with ``_seq``), landed unchanged in Bronze;
-    ``export`` is the same rows with declared types and missing tokens as null.
+    ``export`` is the same rows with declared types and missing tokens as null. Dates are read by
+    ``date_formats``, or else the export's own forms. Unreadable dates become null; with
+    ``strict_dates`` the load is refused before anything but its audit row is written.
     """
     if check_mode(mode) != "GLOBAL":
         raise ValueError("a full load runs in GLOBAL mode")
@@ -133,10 +145,14 @@ def full_load(raw_export: DataFrame, export: DataFrame, targets: LoadTargets,
     clean = None
     model: dict[str, DataFrame] = {}
     try:
+        if strict_dates:
+            unreadable = materialize(unreadable_dates(export, DATE_COLUMNS, date_formats), "unreadable-dates")
+            if not unreadable.isEmpty():
+                raise UnreadableDatesError(unreadable)
         # Bronze lands while the model is built; it must be complete before Silver is replaced.
         with ThreadPoolExecutor(max_workers=1) as pool:
             landing = pool.submit(bronze.write_full, raw_export, targets.full_bronze)
-            clean = clean_orders(export).persist(StorageLevel.MEMORY_AND_DISK)
+            clean = clean_orders(export, date_formats).persist(StorageLevel.MEMORY_AND_DISK)
             model = {name: df.persist(StorageLevel.MEMORY_AND_DISK)
                      for name, df in build_model(clean).items()}
             validate_model(model)

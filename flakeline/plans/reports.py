@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flakeline.functions.timestamps import days_between, hours_between, ntz_literal
+from flakeline.session import materialize
 
 
 def city_markets(t: dict[str, DataFrame]) -> DataFrame:
-    """``city_id`` to ``market_name`` through state, country and region."""
-    return (t["dim_city"].select("city_id", "state_id")
+    """``city_id`` to ``market_name`` through state, country and region, as a written table."""
+    return materialize(t["dim_city"].select("city_id", "state_id")
             .join(t["dim_state"].select("state_id", "country_id"), "state_id")
             .join(t["dim_country"].select("country_id", "region_id"), "country_id")
             .join(t["dim_region"].select("region_id", "market_id"), "region_id")
             .join(t["dim_market"], "market_id")
-            .select("city_id", "market_name"))
+            .select("city_id", "market_name"), "city-markets")
 
 
 def monthly_sales_by_market(t: dict[str, DataFrame]) -> DataFrame:

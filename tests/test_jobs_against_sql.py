@@ -76,6 +76,9 @@ CASES = [
      S.STREAM_LATE_DELIVERY_BY_WINDOW_SQL),
     ("stream_sales_by_market_hour", ST.stream_sales_by_market_hour,
      S.STREAM_SALES_BY_MARKET_HOUR_SQL),
+    ("audit_reconciliation", Q.audit_reconciliation, S.AUDIT_RECONCILIATION_SQL),
+    ("order_places_by_path", M.order_places_by_path, S.ORDER_PLACES_BY_PATH_SQL),
+    ("refuse_unreadable_dates", LD.refuse_unreadable_dates, S.UNREADABLE_DATES_SQL),
     ("incremental_upsert_items", LD.incremental_upsert_items, S.INCREMENTAL_UPSERT_ITEMS_SQL),
 ]
 
