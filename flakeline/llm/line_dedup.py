@@ -83,7 +83,7 @@ def _may_be_similar(x: str, y: str) -> Column:
 def similar_line_groups(lines: DataFrame) -> DataFrame:
     """Map the hash of every line that is similar to another one to its component (node, component)."""
     bands = materialize(_bands(lines), "line-bands")
-    several = bands.groupBy("band").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low != high").select("band")
+    several = bands.groupBy("band").count().where("count > 1").select("band")
     shared = materialize(bands.join(several, "band"), "shared-bands")
     pivots = shared.groupBy("band").agg(F.array_distinct(F.array(
         *[F.min_by("hash", F.xxhash64("hash", F.lit(i))) for i in range(_PIVOTS)])).alias("pivots"))
