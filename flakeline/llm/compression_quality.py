@@ -1,8 +1,9 @@
 """Text quality from compression: does a text look more like good text or like bad text?
 
 Two zstandard dictionaries are filled with labelled good and bad text. A text is compressed with
-each; the difference of the two sizes, divided by the text's own length, is small or negative for
-text that the bad dictionary explains. A logistic curve fitted on other labelled texts turns that
+each, in blocks, since a dictionary only helps near the start of what is compressed. The difference of
+the two total sizes, divided by the text's own length, is small or negative for text that the bad
+dictionary explains. A logistic curve fitted on other labelled texts turns that
 difference, and how well the text compresses at all, into the probability of a good label.
 
 Null and empty texts have a difference of zero and get the curve's value there. Without texts of both
@@ -26,11 +27,16 @@ from flakeline.llm.text_arrays import text_blocks
 FIT_TEXTS = 3000
 DICTIONARY_BYTES = 1 << 17
 LEVEL = 1
+#: Bytes that are compressed with a dictionary at a time.
+BLOCK = 1 << 14
 
 
 def _sizes(text: bytes, compressors: list[zstandard.ZstdCompressor]) -> list[float]:
     n = max(len(text), 1)
-    good, bad, plain = (len(c.compress(text)) for c in compressors)
+    with_good, with_bad, alone = compressors
+    blocks = [text[i:i + BLOCK] for i in range(0, n, BLOCK)]
+    good, bad = (sum(len(c.compress(b)) for b in blocks) for c in (with_good, with_bad))
+    plain = len(alone.compress(text))
     return [1.0, (bad - good) / n, plain / n, (bad - good) / max(plain, 1), float(np.log(n))]
 
 

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from flakeline.llm import (
     components, compression_quality, decontamination, exact_substrings, language_model, line_dedup,
@@ -197,6 +198,16 @@ def test_classifier_tells_held_out_texts_apart(spark, docs):
     assert all(0 <= r.s <= 1 for r in docs.select(model.score(docs.text).alias("s")).collect())
 
 
+def test_long_texts_are_judged_by_all_their_parts(spark):
+    # Good and bad phrases are made up for the test.
+    rng = random.Random(5)
+    good, bad = ([" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(8)) for _ in range(1000)] for _ in range(2))
+    model = compression_quality.CompressionClassifier(". ".join(good).encode(), ". ".join(bad).encode(), (0.0, 1000.0, 0.0, 0.0, 0.0))
+    texts = [(i, ". ".join(rng.choices(first, k=900) + rng.choices(rest, k=18_000))) for i, (first, rest) in enumerate([(good, bad), (bad, good)])]
+    scored = spark.createDataFrame(texts, "label int, text string").select("label", model.score(F.col("text")).alias("score")).collect()
+    assert all((r.score > 0.5) == bool(r.label) for r in scored)
+
+
 def test_components_of_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 200)] + [(7, 7), (500, 500)]
     found_links = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
