@@ -1,8 +1,7 @@
 """Near-duplicate lines across documents by MinHash, with DataFrame functions only.
 
-A line's shingles are the up to 12 characters that start at each word, and at every eighth character
-inside longer words. Lines are near duplicates if the shingle sets have a Jaccard similarity of 0.8 or
-more. Minimum hashes are taken over distinct lines and cut into bands; lines that agree in a band are
+A line's shingles are the five characters that start at each of its characters; a shorter line is one
+shingle. Lines are near duplicates if the shingle sets have a Jaccard similarity of 0.8 or more. Minimum hashes are taken over distinct lines and cut into bands; lines that agree in a band are
 candidates, and each candidate pair's similarity is computed exactly. Similar lines form components, of
 which the first line in the order of document id and line number stays.
 
@@ -24,9 +23,9 @@ from flakeline.session import materialize
 
 SIMILARITY = 0.8
 BANDS, BAND_HASHES = 8, 3
-_PIVOTS = 8
+_PIVOTS = 2
 _BITMAP_WORDS = 8
-_SHINGLE = r"(?=(.{1,12}))\S{1,8}"
+_SHINGLE = r"(?s)(?=(.{5}|^.{1,4}\z))."
 
 
 def shingles(line: Column) -> Column:
@@ -50,23 +49,25 @@ def _bands(lines: DataFrame) -> DataFrame:
     return signed.select("hash", F.explode(F.array(*bands)).alias("band"))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough."""
-    both = (pairs.join(sets.select(F.col("hash").alias("a"), F.col("set").alias("of_a")), "a")
-            .join(sets.select(F.col("hash").alias("b"), F.col("set").alias("of_b")), "b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(shared >= SIMILARITY * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose shingle sets are similar enough: 5 * shared >= 4 * union, in whole numbers."""
+    both = (pairs.join(texts.select(F.col("hash").alias("a"), F.col("line").alias("line_a"), F.col("size").alias("size_a")), "a")
+            .join(texts.select(F.col("hash").alias("b"), F.col("line").alias("line_b"), F.col("size").alias("size_b")), "b"))
+    enough = 4 * (F.col("size_a") + F.col("size_b"))
+    shared = F.size(F.array_intersect(shingles(F.col("line_a")), shingles(F.col("line_b"))))
+    return both.where((9 * F.least("size_a", "size_b") >= enough) & (9 * shared >= enough)).select("a", "b")
 
 
-def _sketched(sets: DataFrame) -> DataFrame:
-    """Each set's size and a bitmap of its elements, in ``_BITMAP_WORDS`` longs."""
+def _sketched(texts: DataFrame) -> DataFrame:
+    """The size of each line's shingle set and a bitmap of its elements, in ``_BITMAP_WORDS`` longs."""
+    sets = texts.select("hash", "size", F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s)).alias("set"))
 
     def bits(word: int) -> Column:
         return F.aggregate("set", F.lit(0).cast("long"), lambda seen, x: F.when(
             F.pmod(x, F.lit(_BITMAP_WORDS)) == word,
             seen.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(x, 8), F.lit(64)).cast("int")))).otherwise(seen))
 
-    return sets.select("hash", F.size("set").alias("size"), *[bits(i).alias(f"bits{i}") for i in range(_BITMAP_WORDS)])
+    return sets.select("hash", "size", *[bits(i).alias(f"bits{i}") for i in range(_BITMAP_WORDS)])
 
 
 def _may_be_similar(x: str, y: str) -> Column:
@@ -87,21 +88,23 @@ def similar_line_groups(lines: DataFrame) -> DataFrame:
     shared = materialize(bands.join(several, "band"), "shared-bands")
     pivots = shared.groupBy("band").agg(F.array_distinct(F.array(
         *[F.min_by("hash", F.xxhash64("hash", F.lit(i))) for i in range(_PIVOTS)])).alias("pivots"))
-    sets = materialize(lines.join(shared.select("hash").distinct(), "hash", "left_semi")
-                       .groupBy("hash").agg(F.first("line").alias("line"))
-                       .select("hash", F.array_distinct(F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s))).alias("set")), "line-sets")
+    texts = materialize(lines.join(shared.select("hash").distinct(), "hash", "left_semi")
+                        .groupBy("hash").agg(F.first("line").alias("line"))
+                        .select("hash", "line", F.size(F.array_distinct(shingles(F.col("line")))).alias("size")), "line-texts")
     first = (shared.join(pivots, "band").select(F.col("hash").alias("x"), F.explode("pivots").alias("y")).where("x != y")
              .select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct())
-    links = materialize(_similar(first, sets), "line-links")
+    links = materialize(_similar(first, texts), "line-links")
     known = connected_components(links)
     grouped = shared.join(known, shared["hash"] == known["node"], "left") \
         .select("band", "hash", F.coalesce("component", "hash").alias("group"))
     mixed = grouped.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g != h").select("band")
-    open_bands = materialize(grouped.join(mixed, "band").join(_sketched(sets), "hash"), "open-bands")
+    opened = materialize(grouped.join(mixed, "band"), "open-groups")
+    sketched = _sketched(texts.join(opened.select("hash").distinct(), "hash", "left_semi"))
+    open_bands = materialize(opened.join(sketched, "hash"), "open-bands")
     x, y = open_bands.alias("x"), open_bands.alias("y")
     across = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.group") < F.col("y.group")) & _may_be_similar("x", "y"))
               .select(F.col("x.hash").alias("a"), F.col("y.hash").alias("b")).distinct())
-    return connected_components(links.union(_similar(across, sets)))
+    return connected_components(links.union(_similar(across, texts)))
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

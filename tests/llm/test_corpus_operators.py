@@ -76,6 +76,16 @@ def test_similar_lines_keep_their_first_place(docs, rows, empty):
     assert line_dedup.line_report(empty).count() == 0
 
 
+def test_lines_without_spaces_and_short_lines_are_compared(spark):
+    rng = random.Random(11)
+    unspaced = "".join(chr(rng.randrange(0x4E00, 0x9FA0)) for _ in range(120))
+    short = [[" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(10))] for _ in range(20)]
+    pairs = [(unspaced, "x" + unspaced), ("abc", "abd")] + [(t, t[:30] + "#" + t[31:]) for (t,) in short]
+    texts = [(2 * i + j, t) for i, pair in enumerate(pairs) for j, t in enumerate(pair)]
+    report = line_dedup.line_report(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert found(report.where("n_dropped > 0"), "doc_id") == sorted([(2 * i + 1,) for i in range(len(pairs)) if i != 1], key=str)
+
+
 def test_patterns_and_added_spans(docs, empty):
     text = "Mail ann.b@mail.example.com, call +1 (555) 010-9999; host 10.0.0.256 or 10.0.0.25. Card 4111 1111 1111 1111."
     spans = personal_data.pattern_spans(text)
