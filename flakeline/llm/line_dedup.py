@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from flakeline.llm.components import connected_components
 from flakeline.session import materialize
 
-SIMILARITY = 0.8
 BANDS, BAND_HASHES = 8, 3
 _PIVOTS = 2
 _BITMAP_WORDS = 8
@@ -72,13 +71,13 @@ def _sketched(texts: DataFrame) -> DataFrame:
 
 def _may_be_similar(x: str, y: str) -> Column:
     """False only for pairs whose bitmaps prove that too few shingles are shared."""
-    enough = SIMILARITY / (1 + SIMILARITY) * (F.col(f"{x}.size") + F.col(f"{y}.size"))
+    enough = 4 * (F.col(f"{x}.size") + F.col(f"{y}.size"))
 
     def shared_at_most(a: str, b: str) -> Column:
         alone = sum(F.bit_count(F.col(f"{a}.bits{i}").bitwiseAND(F.bitwise_not(F.col(f"{b}.bits{i}")))) for i in range(_BITMAP_WORDS))
         return F.col(f"{a}.size") - alone
 
-    return (shared_at_most(x, y) >= enough) & (shared_at_most(y, x) >= enough)
+    return (9 * shared_at_most(x, y) >= enough) & (9 * shared_at_most(y, x) >= enough)
 
 
 def similar_line_groups(lines: DataFrame) -> DataFrame:

@@ -86,6 +86,15 @@ def test_lines_without_spaces_and_short_lines_are_compared(spark):
     assert found(report.where("n_dropped > 0"), "doc_id") == sorted([(2 * i + 1,) for i in range(len(pairs)) if i != 1], key=str)
 
 
+def test_pairs_at_exactly_the_similarity_are_not_ruled_out(spark):
+    # 28 shingles that all occur in a line of 35.
+    line = "".join(chr(0x4E00 + i) for i in range(39))
+    lines = spark.createDataFrame([(1, line[:32], 28), (2, line, 35)], "hash long, line string, size int")
+    sketched = line_dedup._sketched(lines)
+    pairs = sketched.alias("x").join(sketched.alias("y"), (F.col("x.hash") < F.col("y.hash")) & line_dedup._may_be_similar("x", "y"))
+    assert pairs.count() == 1
+
+
 def test_patterns_and_added_spans(docs, empty):
     text = "Mail ann.b@mail.example.com, call +1 (555) 010-9999; host 10.0.0.256 or 10.0.0.25. Card 4111 1111 1111 1111."
     spans = personal_data.pattern_spans(text)
