@@ -136,10 +136,15 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
 def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents with the smallest id of their group; their columns are unchanged.
+    """The document with the smallest id of each group, one of them if several share it; columns are unchanged.
 
-    Documents without an id can't be told apart and are all kept.
+    Rows are told apart by a key of their own, so repeated rows, rows without an id and different texts
+    under one id are handled like any others. A row without an id stays only if its group has no id.
     """
-    groups = near_duplicate_groups(docs, id_column, text_column, shingle_words, max_bits)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias(id_column)).distinct()
-    return docs.join(dropped, id_column, "left_anti").select(docs.columns)
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    groups = near_duplicate_groups(rows.select("row", F.col("doc")[text_column].alias("text")), "row", "text", shingle_words, max_bits)
+    doc_id = F.col("doc")[id_column]
+    ranked = rows.select("row", F.struct(doc_id.isNull(), doc_id, "row").alias("rank"))
+    kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(ranked, "row")
+            .groupBy("component_id").agg(F.min("rank")["row"].alias("row")))
+    return rows.join(kept, "row", "left_semi").select("doc.*")

@@ -184,6 +184,14 @@ def test_fingerprint_groups_match_all_pairs(docs, empty):
     assert simhash.near_duplicate_groups(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(2)
+    twice, unnamed, copied, other = (prose(rng, 60) for _ in range(4))
+    texts = [(1, twice), (1, twice), (None, unnamed), (None, unnamed), (3, copied), (5, copied), (None, copied), (5, other)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert found(kept, "doc_id", "text") == sorted([(1, twice), (None, unnamed), (3, copied), (5, other)], key=str)
+
+
 def test_mix_meets_targets(docs, rows, empty):
     mixed = mixing.mix(docs).collect()
     assert len(mixed) == len(rows)
