@@ -1,14 +1,14 @@
 """Language-model scores: prediction by partial matching over bytes, and a word-frequency baseline.
 
-The model is a trie of byte contexts, up to three bytes long, with the counts of the byte that follows.
-A context is kept if it covers at least ``CONTEXT_SHARE`` of the training bytes, which bounds the trie at
-any corpus size. A byte is predicted from the longest kept context; where it never followed, the model
-escapes to the next shorter context, without the bytes that the longer one already accounts for.
+The model counts every string of up to ``ORDER`` bytes and the byte that follows. A byte's probability
+mixes its share among the bytes that followed the longest context with its probability after the next
+shorter context; that one weighs more, the more different bytes followed (Witten-Bell smoothing).
 
-The baseline scores each word by its smoothed frequency in the training texts. Words are numbered within
-batches of texts, so counts travel once per batch and distinct word instead of once per occurrence.
+The baseline scores each word by its smoothed frequency in the training texts. Words are gathered within
+batches of texts, so counts travel once per batch and distinct word instead of once per occurrence. The
+model's byte strings travel in the same way, and no count is left out at any corpus size.
 
-Null and empty texts score 0 under the trie and one end token under the baseline. Rows without an id are
+Null and empty texts score 0 under the model and one end token under the baseline. Rows without an id are
 never trained on. Repeated rows are scored, and counted, each time. An empty table gives no rows.
 """
 
@@ -16,127 +16,82 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flakeline.llm.text_arrays import FOLD, NOT_SPACE, SpanIds, per_text, runs, text_blocks
 from flakeline.session import materialize
 
-ORDER = 3
-CONTEXT_SHARE = 2.0 ** -14
+ORDER = 4
 SMOOTHING = 0.1
 _END = np.uint64(1)
-_BATCH_BYTES = 10 << 20  # of text whose words are numbered together
+_BATCH_BYTES = 10 << 20  # of text whose words and byte strings are gathered together
 
-_BATCH = ("batch string, doc_id array<long>, held_out array<boolean>, score array<double>, n_tokens array<long>, "
-          "words array<long>, uses array<long>, tokens binary")
+_BATCH = ("batch long, doc_id array<long>, held_out array<boolean>, text array<string>, "
+          "words array<long>, word_uses array<long>, grams array<long>, gram_uses array<long>")
 _SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
-def _contexts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The three bytes before each byte as one number; zeros before a text's start."""
-    context = np.zeros(len(data), np.uint32)
+def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each byte with the ``ORDER`` bytes before it as one number; zeros before a text's start."""
+    grams = data.astype(np.int64)
     starts = offsets[:-1][np.diff(offsets) > 0]
     for back in range(1, ORDER + 1):
-        earlier = np.zeros(len(data), np.uint32)
+        earlier = np.zeros(len(data), np.int64)
         earlier[back:] = data[:-back]
         for near in range(back):
             at = starts + near
             earlier[at[at < len(data)]] = 0
-        context |= earlier << np.uint32(8 * (back - 1))
-    return context
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    grams, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-    for batch in batches:
-        for data, offsets in text_blocks(batch.column(0)):
-            new, times = np.unique(_contexts(data, offsets) << np.uint32(8) | data, return_counts=True)
-            grams, place = np.unique(np.concatenate([grams, new]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([counts, times]), len(grams)).astype(np.int64)
-    yield pa.RecordBatch.from_pydict({"gram": grams.astype(np.int64), "n": counts})
-
-
-@dataclass
-class ByteModel:
-    """log10 probabilities of the next byte for each kept context, and the row of every context."""
-
-    contexts: list[np.ndarray]
-    table: np.ndarray
-    _row_of: np.ndarray | None = field(default=None, repr=False)
-
-    def __getstate__(self) -> dict:
-        return {"contexts": self.contexts, "table": self.table, "_row_of": None}
-
-    def rows(self) -> np.ndarray:
-        """For all three-byte contexts, the table row of the longest kept suffix."""
-        if self._row_of is None:
-            rows, first = np.zeros((256,) * ORDER, np.int32), 1
-            for order, kept in enumerate(self.contexts, 1):
-                for row, context in enumerate(kept.tolist(), first):
-                    rows[(..., *[context >> 8 * i & 255 for i in range(order - 1, -1, -1)])] = row
-                first += len(kept)
-            self._row_of = rows.reshape(-1)
-        return self._row_of
-
-    def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """log10 probability of each text of a block."""
-        sums = np.zeros(len(data) + 1)
-        np.cumsum(self.table[self.rows()[_contexts(data, offsets)], data], out=sums[1:], dtype=np.float64)
-        return np.diff(sums[offsets])
-
-
-def train_bytes(texts: DataFrame) -> ByteModel:
-    """Count contexts over every text of the only column, and turn the counts into probabilities."""
-    grams = materialize(texts.mapInArrow(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "byte-grams")
-    total = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    lower = np.full((1, 256), 1 / 256)
-    known, kept_rows, tables = np.zeros(1, np.int64), [], []
-    for order in range(ORDER + 1):
-        edges = grams.groupBy((F.shiftright("gram", 8) % (1 << 8 * order)).alias("context"), (F.col("gram") % 256).alias("byte")).agg(F.sum("n").alias("n"))
-        large = edges.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= total * CONTEXT_SHARE).select("context")
-        found = edges.join(large, "context").toPandas()
-        contexts, row = np.unique(found["context"].to_numpy(np.int64), return_inverse=True)
-        counts = np.zeros((len(contexts), 256))
-        counts[row, found["byte"].to_numpy(np.int64)] = found["n"].to_numpy(float)
-        suffix = lower[np.searchsorted(known, contexts % (1 << 8 * max(order - 1, 0)))]
-        seen = counts > 0
-        distinct = np.where(seen.all(axis=1), 0, seen.sum(axis=1))[:, None]
-        left = np.where(seen, 0, suffix)
-        escape = distinct / (counts.sum(axis=1, keepdims=True) + distinct) / np.maximum(left.sum(axis=1, keepdims=True), 1e-300)
-        table = np.where(seen, counts / (counts.sum(axis=1, keepdims=True) + distinct), escape * left)
-        if not len(contexts):
-            table, contexts = (lower, known) if not order else (table, contexts)
-        known, lower = contexts, table
-        tables.append(table)
-        if order:
-            kept_rows.append(contexts)
-        if not total:
-            kept_rows = [np.zeros(0, np.int64)] * ORDER
-            break
-    return ByteModel(kept_rows, np.log10(np.concatenate(tables)).astype(np.float32))
-
-
-def _read_batch(batch: pa.RecordBatch, model: ByteModel) -> dict:
-    """Scores and numbered words of one batch of texts: doc_id, text, held_out."""
-    ids, counts, scores = [], [], []
+        grams |= earlier << 8 * back
+    return grams
+
+
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Identifiers of all words, an end token after each text's, and the number of them per text."""
+    folded = FOLD[data]
+    starts, ends = runs(NOT_SPACE[folded], offsets)
+    first = np.searchsorted(starts, offsets)
+    return np.insert(SpanIds(folded)(starts, ends), first[1:], _END).view(np.int64), np.diff(first) + 1
+
+
+def _tally(keys: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys, place = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(place, uses, len(keys)).astype(np.int64)
+
+
+def _gather(batch: pa.RecordBatch) -> dict:
+    """One batch of texts (doc_id, text, held_out) with its distinct words and grams and their uses in training."""
+    nothing = np.zeros(0, np.int64)
+    words, grams, done = (nothing, nothing), (nothing, nothing), 0
+    trained = ~batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
     for data, offsets in text_blocks(batch.column(1)):
-        scores.append(model.score(data, offsets))
-        folded = FOLD[data]
-        starts, ends = runs(NOT_SPACE[folded], offsets)
-        first = np.searchsorted(starts, offsets)
-        ids.append(np.insert(SpanIds(folded)(starts, ends), first[1:], _END))
-        counts.append(np.diff(first) + 1)
-    tokens, n_tokens = np.concatenate(ids), np.concatenate(counts)
-    words, place = np.unique(tokens, return_inverse=True)
-    train = np.repeat(~batch.column(2).to_numpy(zero_copy_only=False).astype(bool), n_tokens)
-    return {"batch": uuid.uuid4().hex, "doc_id": batch.column(0).to_pylist(), "held_out": batch.column(2).to_pylist(),
-            "score": np.concatenate(scores), "n_tokens": n_tokens, "words": words.view(np.int64),
-            "uses": np.bincount(place[train], minlength=len(words)), "tokens": place.astype(np.int32).tobytes()}
+        own = trained[done:done + len(offsets) - 1]
+        done += len(own)
+        ids, n_tokens = _words(data, offsets)
+        words = _tally(np.concatenate([words[0], ids]), np.concatenate([words[1], np.repeat(own, n_tokens)]))
+        grams = _tally(np.concatenate([grams[0], _grams(data, offsets)]), np.concatenate([grams[1], np.repeat(own, np.diff(offsets))]))
+    return {"batch": uuid.uuid4().int >> 65, "doc_id": batch.column(0).to_pylist(), "held_out": batch.column(2).to_pylist(),
+            "text": batch.column(1).to_pylist(), "words": words[0], "word_uses": words[1], "grams": grams[0], "gram_uses": grams[1]}
+
+
+def gram_probabilities(counts: DataFrame) -> DataFrame:
+    """The probability of each gram's last byte after the others, from the table (key, n) of all grams."""
+    known = None
+    for order in range(ORDER + 1):
+        edges = counts.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1)).alias("key")).agg(F.sum("n").alias("n"))
+        context = Window.partitionBy(F.shiftright("key", 8))
+        edges = edges.select("key", "n", F.sum("n").over(context).alias("all"), F.count_if(F.col("n") > 0).over(context).alias("different"))
+        if known is None:
+            edges = edges.withColumn("shorter", F.lit(1 / 256))
+        else:
+            suffix = known.select(F.col("key").alias("suffix"), F.col("p").alias("shorter"))
+            edges = edges.join(suffix, F.col("key").bitwiseAND(F.lit((1 << 8 * order) - 1)) == F.col("suffix"))
+        mixed = (F.col("n") + F.col("different") * F.col("shorter")) / (F.col("all") + F.col("different"))
+        known = materialize(edges.select("key", F.when(F.col("all") > 0, mixed).otherwise(F.col("shorter")).alias("p")), "byte-probabilities")
+    return known
 
 
 def score_texts(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -147,34 +102,49 @@ def score_texts(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"),
                        F.coalesce(F.expr(held_out), F.lit(True)).alias("held_out"))
-    shared = docs.sparkSession.sparkContext.broadcast(train_bytes(rows.where("not held_out").select("text")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = max(1, -(-batch.column(1).nbytes // _BATCH_BYTES))
             step = max(1, -(-batch.num_rows // parts))
             for first in range(0, batch.num_rows, step):
-                row = _read_batch(batch.slice(first, step), shared.value)
-                yield pa.RecordBatch.from_pydict({k: pa.array([v]) for k, v in row.items()})
+                yield pa.RecordBatch.from_pydict({k: pa.array([v]) for k, v in _gather(batch.slice(first, step)).items()})
+
+    texts = materialize(rows.mapInArrow(read, _BATCH), "gathered-texts")
+
+    def entries(keys: str, uses: str) -> DataFrame:
+        return texts.select("batch", F.inline(F.arrays_zip(F.col(keys).alias("key"), F.col(uses).alias("uses"))).alias("key", "uses"))
 
-    texts = materialize(rows.mapInArrow(read, _BATCH), "numbered-texts")
-    entries = texts.select("batch", F.posexplode(F.arrays_zip("words", "uses")).alias("at", "w")).select("batch", "at", "w.*")
-    totals = materialize(entries.groupBy("words").agg(F.sum("uses").alias("n")), "word-counts")
+    words, grams = entries("words", "word_uses"), entries("grams", "gram_uses")
+    totals = materialize(words.groupBy("key").agg(F.sum("uses").alias("n")), "word-counts")
     n, distinct = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    counted = entries.join(totals, "words").select(F.col("batch").alias("of_batch"), "at", "n")
-
-    def score(key: tuple, own: pa.Table, counts: pa.Table) -> pa.Table:
-        uses = np.zeros(counts.num_rows, np.int64)
-        uses[counts["at"].to_numpy()] = counts["n"].to_numpy()
-        row = own.to_pydict()
-        lengths = np.array(row["n_tokens"][0])
-        of_token = uses[np.frombuffer(row["tokens"][0], np.int32)]
-        offsets = np.concatenate([[0], np.cumsum(lengths)])
-        logs = np.log10((of_token + SMOOTHING) / (n + SMOOTHING * (distinct + 1)))
+    chances = gram_probabilities(materialize(grams.groupBy("key").agg(F.sum("uses").alias("n")), "byte-counts"))
+    known = (words.join(totals, "key").select(F.col("batch").alias("of_batch"), F.lit(False).alias("gram"), "key", F.col("n").cast("double").alias("value"))
+             .union(grams.join(chances, "key").select("batch", F.lit(True), "key", F.log10("p"))))
+
+    def score(key: tuple, own: pa.Table, found: pa.Table) -> pa.Table:
+        is_gram, keys, values = (found[c].to_numpy() for c in ("gram", "key", "value"))
+
+        def lookup(kind: np.ndarray):
+            order = np.argsort(keys[kind])
+            of_kind, its_values = keys[kind][order], values[kind][order]
+            return lambda wanted: its_values[np.searchsorted(of_kind, wanted)]
+
+        uses_of, chance_of = lookup(~is_gram), lookup(is_gram)
+        lengths, n_known, base, scores = [], [], [], []
+        for data, offsets in text_blocks(own["text"].combine_chunks().flatten()):
+            ids, n_tokens = _words(data, offsets)
+            uses, ends = uses_of(ids), np.concatenate([[0], np.cumsum(n_tokens)])
+            lengths.append(n_tokens)
+            n_known.append(per_text(uses > 0, ends))
+            base.append(np.add.reduceat(np.log10((uses + SMOOTHING) / (n + SMOOTHING * (distinct + 1))), ends[:-1]))
+            sums = np.concatenate([[0.0], np.cumsum(chance_of(_grams(data, offsets)))]) if len(data) else np.zeros(1)
+            scores.append(np.diff(sums[offsets]))
+        row, lengths = own.select(["doc_id", "held_out"]).to_pydict(), np.concatenate(lengths)
         return pa.table({
             "doc_id": pa.array(row["doc_id"][0], pa.int64()), "held_out": row["held_out"][0], "n_tokens": lengths,
-            "n_known": per_text(of_token > 0, offsets), "train_tokens": pa.array([n] * len(lengths), pa.int64()),
-            "base_score": np.add.reduceat(logs, offsets[:-1]), "score": row["score"][0]})
+            "n_known": np.concatenate(n_known), "train_tokens": pa.array([n] * len(lengths), pa.int64()),
+            "base_score": np.concatenate(base), "score": np.concatenate(scores)})
 
-    own = texts.select("batch", "doc_id", "held_out", "score", "n_tokens", "tokens")
-    return own.groupBy("batch").cogroup(counted.groupBy("of_batch")).applyInArrow(score, _SCORES)
+    own = texts.select("batch", "doc_id", "held_out", "text")
+    return own.groupBy("batch").cogroup(known.groupBy("of_batch")).applyInArrow(score, _SCORES)

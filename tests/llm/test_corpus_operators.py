@@ -162,6 +162,34 @@ def test_language_model_scores(docs, rows, empty):
     assert language_model.score_texts(empty, "doc_id % 5 = 0").count() == 0
 
 
+def test_byte_model_uses_every_context(spark):
+    # A rare phrase, seen once beside much other text, must still be predicted from its own contexts.
+    rng = random.Random(4)
+    texts = [(i, prose(rng, 3000)) for i in range(1, 30)] + [(31, "zqxjkvwy"), (0, "zqxjkvwy"), (100, "yzwqvxkj")]
+    scored = {r.doc_id: r for r in language_model.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), "doc_id in (0, 100)").collect()}
+    seen = Counter()
+    for i, t in texts:
+        data = b"\0" * 4 + t.encode()
+        seen.update(data[k - c:k + 1] for k in range(4, len(data)) for c in range(5) if i not in (0, 100))
+    after = {}
+    for gram, n in seen.items():
+        total, different = after.get(gram[:-1], (0, 0))
+        after[gram[:-1]] = total + n, different + 1
+
+    def log_chance(t):
+        data, total = b"\0" * 4 + t.encode(), 0.0
+        for k in range(4, len(data)):
+            p = 1 / 256
+            for c in range(5):
+                n, different = after.get(data[k - c:k], (0, 0))
+                p = (seen[data[k - c:k + 1]] + different * p) / (n + different) if n else p
+            total += math.log10(p)
+        return total
+
+    assert all(scored[i].score == pytest.approx(log_chance(t)) for i, t in texts)
+    assert scored[0].score > scored[100].score + 5
+
+
 def test_fingerprint_groups_match_all_pairs(docs, empty):
     groups = simhash.near_duplicate_groups(docs).collect()
     parent = {r.fingerprint: r.fingerprint for r in groups}
