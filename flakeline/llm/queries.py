@@ -1,6 +1,6 @@
 """The operators applied to whole tables: each function takes (spark, data_dir).
 
-``data_dir`` holds the Parquet tables ``documents``, ``benchmark``, ``pages`` and ``labels``.
+``data_dir`` holds the Parquet tables ``documents``, ``benchmark``, ``pages``, ``labels`` and ``embeddings``.
 """
 
 from __future__ import annotations
@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flakeline.llm import (
-    compression_quality, decontamination, exact_substrings, language_model, line_dedup, mixing, quality_rules, simhash, warc,
+    compression_quality, decontamination, exact_substrings, importance_resampling, language_id, language_model, line_dedup, mixing,
+    quality_rules, simhash, warc, whitening,
 )
 from flakeline.llm import personal_data as pii
 
@@ -85,3 +86,31 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a byte model and a word model; a tenth of the ids is held out."""
     return language_model.score_texts(_table(spark, data_dir, "documents"), "crc32(cast(doc_id as string)) % 10 = 0")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language from its text; a fifth of the ids is held out for testing."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = spark.sparkContext.broadcast(language_id.fit(docs.where(~held_out)))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.identify(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading white components of every embedding, in steps of a 64th around a common offset."""
+    steps = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    table = _table(spark, data_dir, "embeddings").where(whitening.usable(F.col("embedding"))).select("vec_id", steps.alias("steps"))
+    model, used = whitening.fit(table.select("steps"))
+    gaps = F.zip_with("steps", F.lit(model.sums or [0]), lambda x, s: (model.rows * x - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(gaps, F.lit(0).cast("decimal(38,0)"), lambda total, gap: (total + gap * gap).cast("decimal(38,0)"))
+    white = whitening.whiten(table.withColumn("deviation", deviation.cast("long")), "steps", model)
+    return white.select(
+        "row.vec_id", "component", F.lit(model.rows).cast("long").alias("n"), "row.deviation", "whitened", "explained",
+        F.lit(model.identity_error(used)).alias("identity_error"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those with words like the benchmark's more likely."""
+    drawn = importance_resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return drawn.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
