@@ -8,7 +8,7 @@ knows gets the same low share everywhere. The language with the largest sum wins
 in code-point order, and the score is its probability against the other languages.
 
 Models are fitted on about ``TEXTS_PER_LANGUAGE`` texts of each language, chosen by a hash of the text,
-each different text once. They keep the ``WORDS`` and ``GRAMS`` most frequent entries, so that their
+each different text once. They keep at most the ``WORDS`` and ``GRAMS`` most frequent entries, so that their
 size does not grow with the corpus. Rarer words count by their n-grams.
 
 Upper and lower case are the same. A null text and one without letters have no language
@@ -34,8 +34,8 @@ from flakeline.session import materialize
 
 UNDETERMINED = "und"
 TEXTS_PER_LANGUAGE = 5_000
-WORDS = 200_000
-GRAMS = 200_000
+WORDS = 100_000
+GRAMS = 100_000
 LONGEST_GRAM = 5
 
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
@@ -147,26 +147,37 @@ def fit(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, max_words:
                           "language-entries")
     sums = materialize(entries.groupBy("lang", "size").agg(F.sum("n").alias("all")), "language-totals")
     shares = entries.join(sums, ["lang", "size"]).select(*total, F.log10(F.col("n") / F.col("all")).alias("share"))
-    order = [F.desc("share"), *total]
-    known = [shares.where(part).orderBy(*order).limit(most).collect() for part, most in (("size = 0", max_words), ("size > 0", max_grams))]
+    known = [_most_frequent(shares.where(part), most) for part, most in (("size = 0", max_words), ("size > 0", max_grams))]
 
-    languages = sorted({r.lang for part in known for r in part})
+    languages = sorted({lang for part in known for lang, _, _ in part})
     column = {lang: i for i, lang in enumerate(languages)}
     places: list[dict[str, int]] = [{}, {}]
-    rows = 0
+    start = 0
     for place, part in zip(places, known):
-        for r in part:
-            if r.entry not in place:
-                place[r.entry] = rows
-                rows += 1
-    lowest = min((r.share for part in known for r in part), default=0.0)
-    table = np.full((rows, len(languages)), lowest - 1)
+        for _, entry, _ in part:
+            place.setdefault(entry, start + len(place))
+        start += len(place)
+    lowest = min((share for part in known for _, _, share in part), default=0.0)
+    table = np.full((start, len(languages)), lowest - 1)
     for place, part in zip(places, known):
-        for r in part:
-            table[place[r.entry], column[r.lang]] = r.share
+        for lang, entry, share in part:
+            table[place[entry], column[lang]] = share
     return LanguageModel(languages, *places, table)
 
 
+def _most_frequent(shares: DataFrame, most: int) -> list[tuple[str, str, float]]:
+    """The entries with the largest shares, down to the last hundredth that leaves no more than ``most``."""
+    level = F.floor(-100 * F.col("share"))
+    deepest, total = -1, 0
+    for row in sorted(shares.groupBy(level.alias("level")).count().collect()):
+        total += row["count"]
+        if total > most:
+            break
+        deepest = row["level"]
+    table = shares.where(level <= deepest).select("lang", "entry", "share").toArrow()
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def identify(text: Column, model: Broadcast[LanguageModel]) -> Column:
     """The language of each text as a struct of ``lang`` and ``score`` (0 to 1)."""
 
