@@ -24,6 +24,7 @@ from flakeline.plans.clean import drop_null_keys
 from flakeline.plans.conform import conform_table
 from flakeline.model import DATE_COLUMNS, TABLE_ORDER, TABLES_BY_NAME
 from flakeline.plans.facts import ITEM_COLUMNS
+from flakeline.plans.growth import members
 from flakeline.plans.incremental import snowflake_incremental, split_facts
 from flakeline.plans.snowflake import snowflake_full, table_summary
 from flakeline.session import materialize, run_folder
@@ -70,9 +71,9 @@ def bronze_batch_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.select("_seq", "run_id", "year", "month")
 
 
-def _full_load(spark: SparkSession, data_dir: str, targets: L.LoadTargets) -> DataFrame:
+def _full_load(spark: SparkSession, data_dir: str, targets: L.LoadTargets, by_path: bool = False) -> DataFrame:
     raw = raw_with_position(spark, data_dir, EXPORT_TABLE)
-    return L.full_load(raw, read_export(spark, data_dir), targets)
+    return L.full_load(raw, read_export(spark, data_dir), targets, by_path=by_path)
 
 
 def full_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +135,36 @@ def medallion_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.unionByName(runs)
 
 
+def grow_dimensions_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landed run on top of a full load, adding the members that the dimensions lack.
+
+    One row per member of the 14 dimensions afterwards, with the run that brought it.
+    """
+    targets = new_targets(spark, "grow")
+    _full_load(spark, data_dir, targets, by_path=True)
+    L.restart_after_stop(raw_with_position(spark, data_dir, BATCH_TABLE), read_batches(spark, data_dir), targets, grow=True)
+    return members(spark, targets.warehouse)
+
+
+def _land_everything(spark: SparkSession, data_dir: str, targets: L.LoadTargets) -> None:
+    """Bronze as the full export and all landed runs leave it."""
+    bronze.write_full(raw_with_position(spark, data_dir, EXPORT_TABLE), targets.full_bronze)
+    bronze.append_batches(raw_with_position(spark, data_dir, BATCH_TABLE), targets.batch_bronze)
+
+
+def rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the export and every run, then rebuild the warehouse from Bronze alone; one row per table."""
+    targets = new_targets(spark, "rebuild")
+    _land_everything(spark, data_dir, targets)
+    L.rebuild_from_bronze(spark, targets)
+    return table_summary(_stored_tables(spark, targets.warehouse))
+
+
+def _stored_tables(spark: SparkSession, warehouse: Warehouse) -> dict[str, DataFrame]:
+    pinned = warehouse.pinned(spark)
+    return {name: pinned.read(spark, name) for name in TABLE_ORDER}
+
+
 def audit_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the audit log, run one full load and read the log back."""
     targets = new_targets(spark, "audit")

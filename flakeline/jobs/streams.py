@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flakeline.jobs.common import BATCH_TABLE, EXPORT_TABLE, read_export, table_path
 from flakeline.jobs.loading import new_targets, raw_with_position
 from flakeline.plans import loads as L
-from flakeline.sources.warehouse import path_exists
+from flakeline.sources.files import path_exists
 from flakeline.streaming import landing as S
 
 

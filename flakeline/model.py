@@ -87,6 +87,16 @@ TEXT_COLUMNS = [
 
 DATE_COLUMNS = ["order_date_dateorders", "shipping_date_dateorders"]
 
+# What the warehouse tables are built from: columns of the cleaned items.
+MODEL_COLUMNS = [
+    "order_id", "order_item_id", "customer_id", "customer_fname", "customer_lname", "customer_email", "customer_street",
+    "customer_zipcode", "customer_segment", "latitude", "longitude", "market", "order_region", "order_country", "order_state",
+    "order_city", "order_date_dateorders", "shipping_date_dateorders", "type", "order_status", "delivery_status", "shipping_mode",
+    "late_delivery_risk", "department_id", "department_name", "category_id", "category_name", "product_card_id", "product_name",
+    "product_price", "order_item_quantity", "sales", "order_item_discount_rate", "order_item_discount", "order_item_total",
+    "benefit_per_order", "profit_ratio_calc", "_seq",
+]
+
 INT = "int"
 BIGINT = "bigint"
 DOUBLE = "double"

@@ -90,6 +90,13 @@ def _bad_value(col: str, declared: str, actual: T.DataType, limit: int | None) -
     return c.isNotNull() & c.try_cast(declared).isNull()
 
 
+def misfits(name: str, df: DataFrame) -> list[F.Column]:
+    """For each declared column of a table, an aggregate that counts the values check_column_types reports."""
+    table = TABLES_BY_NAME[name]
+    actual = {f.name: f.dataType for f in df.schema.fields}
+    return [F.count(F.when(_bad_value(c, t, actual[c], table.text_limits.get(c)), 1)).alias(c) for c, t in table.columns]
+
+
 def check_column_types(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column, how many non-null values do not fit the declared type or width.
 
@@ -118,12 +125,16 @@ class ValidationError(RuntimeError):
     """The model breaks a declared constraint; nothing may be written."""
 
 
-def validate_model(tables: dict[str, DataFrame], examples: int = 20) -> None:
+def validate_model(tables: dict[str, DataFrame], bad_columns: list[tuple[str, str, int]] | None = None,
+                   examples: int = 20) -> None:
     """Raise :class:`ValidationError` if any check finds a violation.
 
-    The three checks run as one job. The message shows some violations and names the table that
-    holds all of them.
+    The three checks run as one job; tables already written with their declared types bring what
+    :func:`misfits` counted on the way as ``bad_columns``. The message shows some violations and
+    names the table that holds all of them.
     """
+    spark = next(iter(tables.values())).sparkSession
+    types = check_column_types(tables) if bad_columns is None else spark.createDataFrame(bad_columns, TYPE_SCHEMA)
     results = [
         check_primary_keys(tables).select(
             F.lit("primary key").alias("check"), "table_name",
@@ -133,7 +144,7 @@ def validate_model(tables: dict[str, DataFrame], examples: int = 20) -> None:
             F.lit("foreign key").alias("check"), "table_name",
             F.concat_ws("=", "column_name", "key_value").alias("detail"),
             F.col("child_rows").alias("rows")),
-        check_column_types(tables).select(
+        types.select(
             F.lit("column type").alias("check"), "table_name",
             F.col("column_name").alias("detail"), F.col("bad_values").alias("rows")),
     ]

@@ -13,10 +13,13 @@ from pyspark.sql import types as T
 from flakeline.model import TABLE_ORDER, TABLES_BY_NAME
 
 
-def conform_table(name: str, df: DataFrame) -> DataFrame:
-    """Select the declared columns of table ``name`` in order, cast to their declared types."""
+def conform_table(name: str, df: DataFrame, strict: bool = True) -> DataFrame:
+    """Select the declared columns of table ``name`` in order, cast to their declared types.
+
+    A value that does not fit fails the job, or becomes null if not ``strict``.
+    """
     table = TABLES_BY_NAME[name]
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in table.columns])
+    return df.select(*[(F.col(c).cast(t) if strict else F.col(c).try_cast(t)).alias(c) for c, t in table.columns])
 
 
 def conform_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -143,9 +143,12 @@ def lookups_and_geography(clean: DataFrame) -> dict[str, DataFrame]:
     return dims
 
 
-def build_dimensions(clean: DataFrame) -> dict[str, DataFrame]:
-    """All 14 dimensions (ids still ``long``), keyed by table name."""
-    dims = lookups_and_geography(clean)
+def build_dimensions(clean: DataFrame, geography: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """All 14 dimensions (ids still ``long``), keyed by table name.
+
+    ``geography`` holds the lookups and places if they are already built.
+    """
+    dims = dict(geography or lookups_and_geography(clean))
     dims["dim_department"] = build_departments(clean)
     dims["dim_category"] = build_categories(clean)
     dims["dim_product"] = build_products(clean)

@@ -59,10 +59,10 @@ def resolve_order_keys(rows: DataFrame, dims: dict[str, DataFrame], how: str = "
     return out
 
 
-def order_rows(resolved: DataFrame) -> DataFrame:
-    """Project resolved rows onto the ``fact_order`` columns."""
+def order_rows(resolved: DataFrame, *more: str) -> DataFrame:
+    """Project resolved rows onto the ``fact_order`` columns, and ``more`` of their own."""
     return resolved.withColumn("late_delivery_risk", F.col("late_delivery_risk") != 0) \
-        .select(*ORDER_COLUMNS)
+        .select(*ORDER_COLUMNS, *more)
 
 
 def build_fact_order(clean: DataFrame, dims: dict[str, DataFrame],
@@ -73,9 +73,9 @@ def build_fact_order(clean: DataFrame, dims: dict[str, DataFrame],
     return order_rows(resolve_order_keys(first, dims, places=places))
 
 
-def item_rows(clean: DataFrame) -> DataFrame:
-    """Project cleaned items onto the ``fact_item_order`` columns."""
-    return clean.withColumn("product_id", F.col("product_card_id")).select(*ITEM_COLUMNS)
+def item_rows(clean: DataFrame, *more: str) -> DataFrame:
+    """Project cleaned items onto the ``fact_item_order`` columns, and ``more`` of their own."""
+    return clean.withColumn("product_id", F.col("product_card_id")).select(*ITEM_COLUMNS, *more)
 
 
 def build_fact_item_order(clean: DataFrame) -> DataFrame:

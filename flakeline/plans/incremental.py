@@ -16,13 +16,13 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flakeline.functions.keys import run_scoped_keys
+from flakeline.functions.keys import run_scoped_keys, stamped_id
 from flakeline.model import TABLES_BY_NAME
 from flakeline.operators.dedupe import keep_first
 from flakeline.operators.joins import geo_bridge, resolve_by_name, \
     resolve_composite_key
 from flakeline.plans.clean import clean_orders
-from flakeline.plans.facts import ITEM_COLUMNS, ORDER_COLUMNS, ORDER_LOOKUPS, item_rows, \
+from flakeline.plans.facts import ITEM_COLUMNS, ORDER_COLUMNS, ORDER_LOOKUPS, PATH_COLUMNS, item_rows, \
     order_rows
 from flakeline.session import write_rejections
 
@@ -35,10 +35,17 @@ class UnknownMembersError(RuntimeError):
     """A batch names a dimension member, customer or product the warehouse does not hold."""
 
 
-def resolve_against_stored(clean: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
-    """Add stored ids (left joins) and a ``_unknown`` text naming anything unresolved."""
-    bridge = geo_bridge(stored["dim_city"], stored["dim_state"])
-    rows = resolve_composite_key(clean, bridge)
+def resolve_against_stored(clean: DataFrame, stored: dict[str, DataFrame],
+                           places: DataFrame | None = None) -> DataFrame:
+    """Add stored ids (left joins) and a ``_unknown`` text naming anything unresolved.
+
+    Cities are matched by city and state name, or by their whole path if ``places`` gives the city
+    id of every path.
+    """
+    if places is None:
+        rows = resolve_composite_key(clean, geo_bridge(stored["dim_city"], stored["dim_state"]))
+    else:
+        rows = clean.join(places, PATH_COLUMNS, "left")
     for table, src, id_col, name_col in ORDER_LOOKUPS:
         rows = resolve_by_name(rows, stored[table], src, name_col, id_col,
                                "left")
@@ -102,6 +109,25 @@ def snowflake_incremental(batch_export: DataFrame, stored: dict[str, DataFrame],
     return keyed.select(*[F.col(c).cast(t).alias(c) for c, t in INCREMENTAL_TYPES])
 
 
+def facts_of_runs(clean: DataFrame, stored: dict[str, DataFrame], places: DataFrame | None = None) -> DataFrame:
+    """The rows of :func:`snowflake_incremental` for many runs at once, with ``run_id`` and ``problem``.
+
+    ``clean`` holds the items of all runs, each cleaned on its own, with its run's ``stamp``. ``problem``
+    says why an item, and so its run, cannot be loaded; it is null if nothing speaks against it.
+    """
+    resolved = resolve_against_stored(clean, stored, places)
+    orders = order_rows(keep_first(resolved, ["run_id", "order_id"], SEQ), "run_id")
+    items = item_rows(resolved, "run_id", "stamp", "_unknown")
+    rows = items.join(orders, ["run_id", "order_id"])
+    new_ids = {c: stamped_id(F.col(c), F.col("stamp")) for c in ("order_id", "order_item_id")}
+    too_long = F.when(new_ids["order_id"].isNull() | new_ids["order_item_id"].isNull(),
+                      F.concat(F.lit("run-scoped id does not fit a bigint: order "), _id_text("order_id"),
+                               F.lit(", item "), _id_text("order_item_id")))
+    unknown = F.when(F.col("_unknown") != "", F.concat(F.lit("batch names members the warehouse does not hold: "), "_unknown"))
+    return rows.withColumn("problem", F.coalesce(unknown, too_long)).withColumns(new_ids).select(
+        "run_id", "problem", *[F.col(c).cast(t).alias(c) for c, t in INCREMENTAL_TYPES])
+
+
 def split_facts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``fact_order`` rows (one per order) and ``fact_item_order`` rows of a batch result."""
     orders = rows.select(*ORDER_COLUMNS).dropDuplicates(["order_id"])

@@ -1,15 +1,18 @@
 """Full and incremental warehouse loads, with Bronze landing, validation and an audit trail.
 
-* ``full_load`` lands the export in Bronze, builds the snowflake from one cleaned result, checks
-  primary keys, foreign keys and column types *before* any warehouse write, replaces the 16
-  tables parents first, and appends one audit row whatever happens.
+* ``full_load`` lands the export in Bronze, builds the snowflake from one cleaned result in a new
+  version of the warehouse, checks its primary keys, foreign keys and column types there, switches
+  readers to all 16 tables at once, and appends one audit row whatever happens.
+* ``rebuild_from_bronze`` does the same from what Bronze holds, without the source.
 * ``incremental_load`` appends one landed batch to Bronze, builds its facts against the stored
   dimensions, refuses keys the warehouse already holds, appends orders before items and audits
   the run with its run id. Before the first append the facts are staged as a table of their own.
   If the load stops halfway, the next attempt appends what is missing of the staged rows, so every
   row is stored exactly once.
-* ``restart_after_stop`` loads, in landing order, every landed run without a successful audit
-  row; a failing run does not stop the ones after it.
+* ``load_runs`` loads any number of landed runs in the jobs of one, with an outcome for each. Their
+  facts and outcomes are staged before the first append too.
+* ``restart_after_stop`` loads every landed run without a successful audit row; a failing run does
+  not stop the others.
 
 The load mode is checked first: anything but ``GLOBAL`` or ``INCREMENTAL`` is refused before any
 work starts.
@@ -18,30 +21,42 @@ work starts.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
+import logging
+import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flakeline.functions.keys import stamp_of
 from flakeline.functions.timestamps import unreadable_dates
-from flakeline.model import DATE_COLUMNS, FACT_TABLES, LOAD_MODES, TABLE_ORDER, TABLES_BY_NAME
-from flakeline.operators.quality import validate_model
+from flakeline.model import DATE_COLUMNS, FACT_TABLES, LOAD_MODES, MODEL_COLUMNS, TABLE_ORDER, TABLES_BY_NAME
+from flakeline.operators.quality import misfits, validate_model
 from flakeline.plans.clean import clean_orders
-from flakeline.plans.conform import conform_table, conform_tables
-from flakeline.plans.incremental import snowflake_incremental, split_facts
+from flakeline.plans.conform import conform_table
+from flakeline.plans.growth import grow_dimensions, stored_places
+from flakeline.plans.incremental import facts_of_runs, snowflake_incremental, split_facts
 from flakeline.plans.snowflake import build_model
-from flakeline.session import materialize, write_rejections
+from flakeline.session import discard, materialize, write_rejections
 from flakeline.sources import bronze
-from flakeline.sources.audit import FAILED, SUCCESS, read_audit_log, record_run
-from flakeline.sources.warehouse import Warehouse, path_exists
+from flakeline.sources.audit import FAILED, SUCCESS, read_audit_log, record_run, record_runs
+from flakeline.sources.export import prepare_export
+from flakeline.sources.files import create_marker, folder_names, path_exists
+from flakeline.sources.warehouse import Warehouse
 
 FULL_BRONZE = "full"
 BATCH_BRONZE = "batches"
 STAGED_FACTS = "staged_facts"
+STAGED_RUNS = "staged_runs"
+STAGE_FACTS, STAGE_AUDIT, STAGE_DONE = "facts", "audit", "_STORED"
+
+log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -59,6 +74,19 @@ class LoadTargets:
     def batch_bronze(self) -> str:
         return f"{self.bronze_root.rstrip('/')}/{BATCH_BRONZE}"
 
+    @property
+    def run_stages(self) -> str:
+        """Holds a folder for every run that was staged on its own."""
+        return f"{self.bronze_root.rstrip('/')}/{STAGED_FACTS}"
+
+    @property
+    def stages(self) -> str:
+        """Holds a folder for every set of runs that was staged together."""
+        return f"{self.bronze_root.rstrip('/')}/{STAGED_RUNS}"
+
+    def new_stage(self) -> str:
+        return f"{self.stages}/{uuid.uuid4().hex}"
+
     def staged_facts(self, spark: SparkSession, run_id: int) -> tuple[str, bool]:
         """Where a run's checked facts are staged, and whether they are there in full.
 
@@ -66,7 +94,7 @@ class LoadTargets:
         """
         attempt = 1
         while True:
-            path = f"{self.bronze_root.rstrip('/')}/{STAGED_FACTS}/run-{run_id}/attempt-{attempt}"
+            path = f"{self.run_stages}/run-{run_id}/attempt-{attempt}"
             complete = path_exists(spark, f"{path}/_SUCCESS")
             if complete or not path_exists(spark, path):
                 return path, complete
@@ -91,12 +119,6 @@ def check_mode(mode: str) -> str:
     return mode
 
 
-def _counted_write(df: DataFrame, write) -> int:
-    obs = Observation()
-    write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return int(obs.get["rows"])
-
-
 def dependency_levels(names: list[str]) -> list[list[str]]:
     """Group tables so that every table comes after all of its parents."""
     level: dict[str, int] = {}
@@ -108,16 +130,15 @@ def dependency_levels(names: list[str]) -> list[list[str]]:
     return [[n for n in TABLE_ORDER if level.get(n) == i] for i in range(max(level.values()) + 1)]
 
 
-def write_parents_first(tables: dict[str, DataFrame], write) -> list[tuple[str, int]]:
+def write_parents_first(tables: dict[str, DataFrame], write: Callable[[DataFrame, str], int]) -> list[tuple[str, int]]:
     """Write every table, parents before children; tables of one level are written concurrently.
 
-    Returns (table, rows written) in declaration order.
+    Returns (table, what ``write`` returned) in declaration order.
     """
     counts: dict[str, int] = {}
     with ThreadPoolExecutor(max_workers=8) as pool:
         for names in dependency_levels(list(tables)):
-            futures = {n: pool.submit(_counted_write, tables[n], lambda d, n=n: write(d, n))
-                       for n in names}
+            futures = {n: pool.submit(write, tables[n], n) for n in names}
             for n, fut in futures.items():
                 counts[n] = fut.result()
     return [(n, counts[n]) for n in TABLE_ORDER if n in counts]
@@ -129,22 +150,49 @@ def _counts_frame(spark: SparkSession, counts: list[tuple[str, int]], count_col:
     return spark.createDataFrame(counts, schema)
 
 
+def replace_model(export: DataFrame, targets: LoadTargets, date_formats: list[str] | None = None,
+                  by_path: bool = False, landing: Future | None = None) -> list[tuple[str, int]]:
+    """Build all 16 tables from an export and publish them at once; return each table's row count.
+
+    The cleaned items are written once, then every table goes into a new version of the warehouse,
+    where its keys are checked. Readers keep the old version until everything holds and ``landing``,
+    work that has to be done first, has ended.
+    """
+    spark, warehouse = export.sparkSession, targets.warehouse
+    clean = materialize(clean_orders(export, date_formats).select(*MODEL_COLUMNS), "clean-items")
+    version = warehouse.new_version(spark)
+    bad_columns: list[tuple[str, str, int]] = []
+
+    def write(df: DataFrame, name: str) -> int:
+        seen = Observation()
+        checked = df.observe(seen, F.count(F.lit(1)).alias("_rows"), *misfits(name, df))
+        version.replace(conform_table(name, checked, strict=False), name)
+        bad_columns.extend((name, column, n) for column, n in seen.get.items() if column != "_rows" and n)
+        return int(seen.get["_rows"])
+
+    counts = write_parents_first(build_model(clean, by_path), write)
+    validate_model({name: version.read(spark, name) for name in TABLE_ORDER}, bad_columns)
+    if landing:
+        landing.result()
+    warehouse.publish(spark, version)
+    discard(clean)
+    return counts
+
+
 def full_load(raw_export: DataFrame, export: DataFrame, targets: LoadTargets,
               mode: str = "GLOBAL", date_formats: list[str] | None = None,
-              strict_dates: bool = False) -> DataFrame:
+              strict_dates: bool = False, by_path: bool = False) -> DataFrame:
     """Rebuild the whole warehouse from the export; one row per table replaced.
 
     ``raw_export`` is the export as stored (with ``_seq``), landed unchanged in Bronze;
     ``export`` is the same rows with declared types and missing tokens as null. Dates are read by
     ``date_formats``, or else the export's own forms. Unreadable dates become null; with
-    ``strict_dates`` the load is refused before anything but its audit row is written.
+    ``strict_dates`` the load is refused before anything but its audit row is written. Places are
+    matched by name one level up, or ``by_path`` by their whole path.
     """
     if check_mode(mode) != "GLOBAL":
         raise ValueError("a full load runs in GLOBAL mode")
-    spark = export.sparkSession
-    clean = None
-    model: dict[str, DataFrame] = {}
-    try:
+    with _audited_rebuild(export.sparkSession, targets) as counts:
         if strict_dates:
             unreadable = materialize(unreadable_dates(export, DATE_COLUMNS, date_formats), "unreadable-dates")
             if not unreadable.isEmpty():
@@ -152,27 +200,36 @@ def full_load(raw_export: DataFrame, export: DataFrame, targets: LoadTargets,
         # Bronze lands while the model is built; it must be complete before Silver is replaced.
         with ThreadPoolExecutor(max_workers=1) as pool:
             landing = pool.submit(bronze.write_full, raw_export, targets.full_bronze)
-            clean = clean_orders(export, date_formats).persist(StorageLevel.MEMORY_AND_DISK)
-            model = {name: df.persist(StorageLevel.MEMORY_AND_DISK)
-                     for name, df in build_model(clean).items()}
-            validate_model(model)
-            landing.result()
-        counts = write_parents_first(
-            conform_tables(model), lambda d, n: targets.warehouse.replace(d, n))
-        loaded = dict(counts)["fact_order"]
-        record_run(spark, targets.warehouse, "GLOBAL", SUCCESS, loaded)
-        return _counts_frame(spark, counts, "row_count")
+            counts += replace_model(export, targets, date_formats, by_path, landing)
+    return _counts_frame(export.sparkSession, counts, "row_count")
+
+
+def rebuild_from_bronze(spark: SparkSession, targets: LoadTargets, by_path: bool = False) -> DataFrame:
+    """Rebuild the whole warehouse from everything Bronze holds; one row per table replaced.
+
+    The full landing counts first, then every landed run in landing order, as one long file: an item
+    that was sent again, or whose run landed twice, is counted once.
+    """
+    with _audited_rebuild(spark, targets) as counts:
+        counts += replace_model(prepare_export(bronze.replay(spark, targets.full_bronze, targets.batch_bronze)),
+                                targets, by_path=by_path)
+    return _counts_frame(spark, counts, "row_count")
+
+
+@contextmanager
+def _audited_rebuild(spark: SparkSession, targets: LoadTargets) -> Iterator[list[tuple[str, int]]]:
+    """Append one audit row for a rebuild, with the orders among the row counts that it fills in."""
+    counts: list[tuple[str, int]] = []
+    try:
+        yield counts
     except Exception as exc:
         record_run(spark, targets.warehouse, "GLOBAL", FAILED, 0, _error_text(exc))
         raise
-    finally:
-        for df in model.values():
-            df.unpersist()
-        if clean is not None:
-            clean.unpersist()
+    record_run(spark, targets.warehouse, "GLOBAL", SUCCESS, dict(counts)["fact_order"])
 
 
 def stored_dimensions(spark: SparkSession, warehouse: Warehouse) -> dict[str, DataFrame]:
+    warehouse = warehouse.pinned(spark)
     return {name: warehouse.read(spark, name) for name in TABLE_ORDER if name not in FACT_TABLES}
 
 
@@ -295,38 +352,97 @@ def run_results(runs: DataFrame, audit: DataFrame) -> DataFrame:
     return runs.join(last, "run_id").select("run_id", "landed_at", "last.*")
 
 
-def load_runs(raw_batches: DataFrame, batches: DataFrame, runs: list[tuple[int, dt.datetime]],
-              targets: LoadTargets, run_time: dt.datetime | None = None) -> list[tuple]:
-    """Load each (run_id, landed_at) in the order given; return one result tuple per run.
+def load_runs(raw_batches: DataFrame, batches: DataFrame, runs: DataFrame, targets: LoadTargets,
+              run_time: dt.datetime | None = None, grow: bool = False) -> DataFrame:
+    """Load many landed runs together; return each run's outcome.
+
+    ``runs`` has one row (run_id, landed_at) per run to load. The result is that of loading them one by
+    one in landing order: a run that cannot be loaded fails alone, and has its own audit row. The run stamp
+    is ``run_time`` if given, else the run's landing time. Runs with the same stamp may hold the same keys,
+    so they take turns; all others are loaded at once, in as many jobs as one run takes.
 
-    The run stamp of each run is ``run_time`` if given, else the run's landing time, so two runs
-    never share a stamp unless they landed in the same second.
+    With ``grow``, members that the dimensions lack are added first (see :mod:`flakeline.plans.growth`),
+    and places are matched by their whole path.
     """
-    results = []
-    wanted = [r for r, _ in runs]
-    raw_batches = raw_batches.where(F.col("run_id").isin(wanted)).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    batches = batches.where(F.col("run_id").isin(wanted)).persist(StorageLevel.MEMORY_AND_DISK)
-    for run_id, landed_at in runs:
-        raw = raw_batches.where(F.col("run_id") == run_id)
-        typed = batches.where(F.col("run_id") == run_id)
-        try:
-            out = incremental_load(raw, typed, targets, run_id, run_time or landed_at)
-            appended = dict((r[0], r[1]) for r in out.collect())["fact_order"]
-            results.append((run_id, landed_at, SUCCESS, appended))
-        except Exception:
-            results.append((run_id, landed_at, FAILED, 0))
-    raw_batches.unpersist()
-    batches.unpersist()
-    return results
+    spark = batches.sparkSession
+    finish_stopped_loads(spark, targets)
+    stamp = stamp_of(F.lit(run_time) if run_time else F.col("landed_at"))
+    turn = F.row_number().over(Window.partitionBy("stamp").orderBy("landed_at", "run_id"))
+    runs = materialize(runs.select("run_id", "landed_at", stamp.alias("stamp")).withColumn("turn", turn), "runs")
+    bronze.land_runs(raw_batches.join(runs.select("run_id"), "run_id", "left_semi").select(raw_batches.columns), targets.batch_bronze)
+    wanted = bronze.in_landing_order(batches).drop("landed_at").join(runs, "run_id")
+    clean = materialize(clean_orders(wanted, per=("run_id",)).select("run_id", "stamp", "turn", *MODEL_COLUMNS), "clean-batches")
+    if grow:
+        grow_dimensions(clean, targets.warehouse)
+    stored = stored_dimensions(spark, targets.warehouse)
+    places = materialize(stored_places(stored), "stored-places") if grow else None
+    for turn_now in range(1, (runs.agg(F.max("turn")).first()[0] or 0) + 1):
+        now = F.col("turn") == turn_now
+        stage = targets.new_stage()
+        facts_of_runs(clean.where(now), stored, places).write.parquet(f"{stage}/{STAGE_FACTS}")
+        _judge_runs(spark, runs.where(now), targets.warehouse, stage)
+        _store_stage(spark, targets.warehouse, stage)
+    discard(clean)
+    return run_results(runs.select("run_id", "landed_at"), read_audit_log(spark, targets.warehouse))
+
+
+def _judge_runs(spark: SparkSession, runs: DataFrame, warehouse: Warehouse, stage: str) -> None:
+    """Write the audit rows of staged runs: who may be stored, how many orders each has, or what is wrong."""
+    facts = spark.read.parquet(f"{stage}/{STAGE_FACTS}")
+    problems = [facts.select("run_id", "problem").where("problem is not null")]
+    for name in FACT_TABLES:
+        key = TABLES_BY_NAME[name].key
+        if warehouse.exists(spark, name):
+            taken = warehouse.read(spark, name).select(key).join(facts.select(key), key, "left_semi")
+            problems.append(facts.join(taken, key, "left_semi").select(
+                "run_id", F.concat(F.lit(f"{name}: key "), F.col(key), F.lit(" is already stored")).alias("problem")))
+    problem = reduce(DataFrame.unionByName, problems).groupBy("run_id").agg(
+        F.concat(F.min("problem"), F.lit(" ("), F.count("*"), F.lit(" in all)")).alias("mensaje_error"))
+    orders = facts.select("run_id", "order_id").distinct().groupBy("run_id").agg(F.count("*").alias("orders"))
+    failed = F.col("mensaje_error").isNotNull()
+    (runs.join(problem, "run_id", "left").join(orders, "run_id", "left").select(
+        "run_id", "landed_at", F.lit(dt.datetime.now()).cast("timestamp_ntz").alias("fecha_ejecucion"),
+        F.lit("INCREMENTAL").alias("tipo_carga"), F.when(failed, FAILED).otherwise(SUCCESS).alias("estado"),
+        F.when(failed, 0).otherwise(F.coalesce("orders", F.lit(0))).alias("filas_insertadas"), "mensaje_error")
+     .write.parquet(f"{stage}/{STAGE_AUDIT}"))
+
+
+def _store_stage(spark: SparkSession, warehouse: Warehouse, stage: str, again: bool = False) -> None:
+    """Append a stage's facts and audit rows; ``again`` leaves out what an earlier attempt stored."""
+    audit = spark.read.parquet(f"{stage}/{STAGE_AUDIT}")
+    good = spark.read.parquet(f"{stage}/{STAGE_FACTS}").join(audit.where(F.col("estado") == SUCCESS).select("run_id"), "run_id", "left_semi")
+    for name, rows in zip(FACT_TABLES, _conformed_facts(good)):
+        warehouse.append(_not_stored(rows, warehouse, name) if again else rows, name)
+    if again:
+        audit = audit.join(read_audit_log(spark, warehouse).select("run_id", "fecha_ejecucion"), ["run_id", "fecha_ejecucion"], "left_anti")
+    record_runs(audit, warehouse)
+    create_marker(spark, f"{stage}/{STAGE_DONE}")
+
+
+def finish_stopped_loads(spark: SparkSession, targets: LoadTargets) -> None:
+    """Store the rest of every stage whose runs were judged but not all stored when their load stopped."""
+    for name in folder_names(spark, targets.stages):
+        stage = f"{targets.stages}/{name}"
+        if path_exists(spark, f"{stage}/{STAGE_AUDIT}/_SUCCESS") and not path_exists(spark, f"{stage}/{STAGE_DONE}"):
+            _store_stage(spark, targets.warehouse, stage, again=True)
 
 
 def restart_after_stop(raw_batches: DataFrame, batches: DataFrame, targets: LoadTargets,
-                       run_time: dt.datetime | None = None) -> DataFrame:
-    """Load every pending run in ascending landing time, then run id; one row per run."""
+                       run_time: dt.datetime | None = None, grow: bool = False) -> DataFrame:
+    """Load every pending run as if in ascending landing time, then run id; one row per run.
+
+    A run that :func:`incremental_load` had begun is completed by it, with the keys it began with.
+    """
     spark = batches.sparkSession
-    audit = read_audit_log(spark, targets.warehouse)
-    todo = pending_runs(batches, audit).orderBy("landed_at", "run_id").collect()
-    results = load_runs(raw_batches, batches, [(r.run_id, r.landed_at) for r in todo], targets,
-                        run_time)
-    return spark.createDataFrame(results, RUN_RESULT_SCHEMA)
+    finish_stopped_loads(spark, targets)
+    todo = materialize(pending_runs(batches, read_audit_log(spark, targets.warehouse)), "pending-runs")
+    begun = [(int(name.removeprefix("run-")),) for name in folder_names(spark, targets.run_stages)]
+    begun_runs = todo.join(spark.createDataFrame(begun, "run_id long"), "run_id", "left_semi")
+    for run in begun_runs.orderBy("landed_at", "run_id").collect():
+        mine = F.col("run_id") == run.run_id
+        try:
+            incremental_load(raw_batches.where(mine), batches.where(mine), targets, run.run_id, run_time or run.landed_at)
+        except Exception as exc:
+            log.warning("run %s failed: %s", run.run_id, exc)
+    load_runs(raw_batches, batches, todo.join(begun_runs, "run_id", "left_anti"), targets, run_time, grow)
+    return run_results(todo, read_audit_log(spark, targets.warehouse))

@@ -23,16 +23,26 @@ from flakeline.plans.dimensions import (
     build_dimensions,
     build_lookups,
     build_products,
+    geo_paths,
+    geography_by_path,
     lookups_and_geography,
 )
 from flakeline.plans.facts import build_fact_item_order, build_fact_order
 from flakeline.session import materialize
 
 
-def build_model(clean: DataFrame) -> dict[str, DataFrame]:
-    """The 14 dimensions and 2 facts (wide types), keyed by table name, in write order."""
-    tables = build_dimensions(clean)
-    tables["fact_order"] = build_fact_order(clean, tables)
+def build_model(clean: DataFrame, by_path: bool = False) -> dict[str, DataFrame]:
+    """The 14 dimensions and 2 facts (wide types), keyed by table name, in write order.
+
+    Places are matched by name one level up, or ``by_path`` by their whole path from the market.
+    """
+    geography, places = None, None
+    if by_path:
+        geography = build_lookups(clean)
+        levels, places = geography_by_path(materialize(geo_paths(clean), "geo-paths"), geography["dim_market"])
+        geography |= levels
+    tables = build_dimensions(clean, geography)
+    tables["fact_order"] = build_fact_order(clean, tables, places)
     tables["fact_item_order"] = build_fact_item_order(clean)
     return {name: tables[name] for name in TABLE_ORDER}
 

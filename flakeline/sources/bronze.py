@@ -12,17 +12,21 @@ a large share of the data is still written by many tasks in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flakeline.functions.timestamps import parse_export_timestamp
-from flakeline.sources.warehouse import path_exists
+from flakeline.operators.numbering import number_rows
+from flakeline.session import materialize
+from flakeline.sources.files import path_exists
 
 PARTITION_COLUMNS = ["year", "month"]
 ORDER_TIME = "order_date_dateorders"
 #: What tells a landed row from every other one; ``batch_file`` only where a batch has it.
 ROW_PLACE = ["run_id", "batch_file", "_seq"]
+#: Bits of a position that count rows within one run.
+RUN_BITS = 40
 
 
 def with_month_partition(df: DataFrame, time_col: str = ORDER_TIME) -> DataFrame:
@@ -57,11 +61,15 @@ def append_batches(df: DataFrame, root: str, time_col: str = ORDER_TIME,
 
 def land_run(df: DataFrame, root: str, run_id: int) -> None:
     """Append those rows of a run that Bronze lacks, so that landing it again repeats nothing."""
-    df = df.withColumn("run_id", F.lit(run_id).cast("long"))
+    land_runs(df.withColumn("run_id", F.lit(run_id).cast("long")), root, F.col("run_id") == run_id)
+
+
+def land_runs(df: DataFrame, root: str, only: Column | None = None) -> None:
+    """Append those rows of any runs that Bronze lacks; ``only`` narrows what is looked through."""
     if path_exists(df.sparkSession, root):
         place = [c for c in ROW_PLACE if c in df.columns]
-        landed = (read_bronze(df.sparkSession, root, df.schema).where(F.col("run_id") == run_id)
-                  .select(F.struct(*place).alias("landed")))
+        landed = read_bronze(df.sparkSession, root, df.schema)
+        landed = (landed if only is None else landed.where(only)).select(F.struct(*place).alias("landed"))
         df = df.join(landed, F.struct(*place).eqNullSafe(F.col("landed")), "left_anti")
     append_batches(df, root)
 
@@ -71,3 +79,23 @@ def read_bronze(spark: SparkSession, root: str, schema: T.StructType) -> DataFra
     full = T.StructType([*schema.fields, T.StructField("year", T.StringType()),
                          T.StructField("month", T.StringType())])
     return spark.read.schema(full).parquet(root)
+
+
+def in_landing_order(batches: DataFrame) -> DataFrame:
+    """Make ``_seq`` a position over all runs: by landing time, run id and place in the run, from 2^40 up.
+
+    A run lands when its first row does. Up to 2^40 rows a run and 2^23 runs keep apart.
+    """
+    runs = batches.groupBy("run_id").agg(F.min("landed_at").alias("landed_at"))
+    places = materialize(number_rows(runs, ["landed_at", "run_id"], "_run").select("run_id", "_run"), "run-order")
+    return (batches.join(places, "run_id")
+            .withColumn("_seq", F.shiftleft("_run", RUN_BITS) + F.col("_seq")).drop("_run"))
+
+
+def replay(spark: SparkSession, full_root: str, batch_root: str) -> DataFrame:
+    """Everything that landed as one long file: the full export, then every run in landing order."""
+    full = spark.read.parquet(full_root).drop(*PARTITION_COLUMNS)
+    if not path_exists(spark, batch_root):
+        return full
+    batches = in_landing_order(spark.read.parquet(batch_root).drop(*PARTITION_COLUMNS))
+    return full.unionByName(batches.select(*[c for c in batches.columns if c in full.columns]), allowMissingColumns=True)

@@ -2,8 +2,8 @@
 
 Batch files arrive in a landing folder. The stream keeps each row's position in its file as
 ``_seq``. Windowed reports run in complete mode: no row is ever dropped for arriving late, and the
-state kept is one row per window and key. Loading runs each micro-batch's runs one at a time, in
-landing order; the stream's checkpoint records which files were consumed, and the audit log
+state kept is one row per window and key. Loading takes the runs of a micro-batch together, with the
+result of taking them one by one in landing order; the stream's checkpoint records which files were consumed, and the audit log
 records which runs were attempted, so a restarted stream neither skips nor repeats a run. Result
 rows come from the audit log too, so a stop cannot lose any.
 """
@@ -23,7 +23,7 @@ from flakeline.plans.clean import drop_null_keys
 from flakeline.session import materialize
 from flakeline.sources.audit import read_audit_log
 from flakeline.sources.export import prepare_export
-from flakeline.sources.warehouse import path_exists
+from flakeline.sources.files import path_exists
 
 BATCH_DECLARED = BATCH_COLUMNS + EXPORT_COLUMNS
 
@@ -91,10 +91,9 @@ def load_stream(landed: DataFrame, targets: L.LoadTargets, results_path: str, ch
                      .where(F.col("run_id").isNotNull()).select("run_id").distinct())
         raw = batch.persist()
         landed_runs = raw.groupBy("run_id").agg(F.min("landed_at").alias("landed_at"))
-        runs = landed_runs.join(attempted, "run_id", "left_anti").orderBy("landed_at", "run_id").collect()
-        if runs:
-            typed = prepare_export(raw, declared=BATCH_DECLARED)
-            L.load_runs(raw, typed, [(r.run_id, r.landed_at) for r in runs], targets, run_time)
+        runs = landed_runs.join(attempted, "run_id", "left_anti")
+        if not runs.isEmpty():
+            L.load_runs(raw, prepare_export(raw, declared=BATCH_DECLARED), runs, targets, run_time)
         results = L.run_results(landed_runs, read_audit_log(spark, targets.warehouse))
         if path_exists(spark, f"{results_path}/_SUCCESS"):
             written = spark.read.parquet(results_path).select("run_id")
