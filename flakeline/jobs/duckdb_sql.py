@@ -392,6 +392,25 @@ numbered AS (SELECT *, sum(change) OVER (PARTITION BY customer_id ORDER BY t, _s
   lead(version) OVER (PARTITION BY customer_id ORDER BY version) IS NULL AS is_current
 FROM numbered WHERE change = 1""")
 
+# The export, then every landed run in landing order, as one long file.
+_LANDED_FILE = f"""(SELECT {", ".join(n for n, _ in EXPORT_COLUMNS)} FROM (
+  SELECT *, NULL AS run_id, NULL AS first_landed, row_number() OVER () AS place FROM supply_orders
+  UNION ALL BY NAME
+  SELECT *, min(landed_at) OVER (PARTITION BY run_id) AS first_landed
+  FROM (SELECT *, row_number() OVER () AS place FROM order_batches))
+  ORDER BY first_landed NULLS FIRST, run_id, place)"""
+
+
+def _over_all_landed(sql: str) -> str:
+    return sql.replace("FROM supply_orders)", f"FROM {_LANDED_FILE})")
+
+
+REBUILD_FROM_BRONZE_SQL = _over_all_landed(SNOWFLAKE_FULL_SQL)
+CUSTOMER_HISTORY_LOAD_SQL = _over_all_landed(CUSTOMER_HISTORY_SQL)
+PUBLISH_WAREHOUSE_SQL = f"""
+SELECT unnest([1, 2, 4]) AS step, table_name, 1 AS version, row_count, key_sum FROM ({SNOWFLAKE_FULL_SQL})
+UNION ALL SELECT 3, table_name, 2, row_count, key_sum FROM ({REBUILD_FROM_BRONZE_SQL})"""
+
 RUN_SCOPED_KEYS_SQL = _with(_export_cte("order_batches", ("run_id", "batch_file", "landed_at")),
                             """SELECT _seq, run_id,
   CAST('25010203605' || CAST(order_id AS VARCHAR) AS BIGINT) AS order_id,
@@ -468,3 +487,34 @@ SELECT _seq, column_name, date_text FROM (
   UNION ALL SELECT _seq, 'shipping_date_dateorders', shipping_date_dateorders FROM export)
 WHERE date_text IS NOT NULL AND NOT ({" OR ".join(
     f"coalesce(regexp_full_match(date_text, '{p}') AND try_strptime(date_text, '{f}') IS NOT NULL, false)" for p, f in _FORMS)})""")
+
+
+# Places by whole path number by first appearance, stored or new; the other names number in code-point
+# order if the export has them, and by first appearance after those if a run brought them.
+_LEVELS = [("dim_region", 2), ("dim_country", 3), ("dim_state", 4), ("dim_city", 5)]
+_BY_ID = [("dim_department", "department_id", "department_name", "NULL"), ("dim_category", "category_id", "category_name", "department_id"),
+          ("dim_product", "product_card_id", "product_name", "category_id"), ("dim_customer", "customer_id", "NULL", "customer_segment")]
+GROWN_MEMBERS_SQL = f"""WITH
+stored AS (WITH {_clean_ctes()} SELECT * FROM clean),
+landed AS (WITH {_clean_ctes("order_batches", _BATCH_EXTRA, "run_id, order_item_id")} SELECT * FROM clean),
+runs AS (SELECT run_id, min(landed_at) AS first_landed FROM order_batches GROUP BY ALL),
+items AS (SELECT *, row_number() OVER (ORDER BY first_landed NULLS FIRST, run_id, _seq) AS place
+          FROM (SELECT *, NULL AS run_id, NULL AS first_landed FROM stored
+                UNION ALL BY NAME SELECT landed.*, first_landed FROM landed JOIN runs USING (run_id))),
+lookups AS (SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY run_id IS NOT NULL, CASE WHEN run_id IS NULL THEN name END, place) AS id
+            FROM ({" UNION ALL ".join(
+                f"SELECT '{t}' AS table_name, {src} AS name, min(place) AS place, arg_min(coalesce(run_id, -1), place) AS run, nullif(run, -1) AS run_id "
+                f"FROM items GROUP BY {src}" for t, src, _, _ in LOOKUPS)})),
+{", ".join(f"""{t} AS (SELECT {", ".join(_PATH[:n])}, row_number() OVER (ORDER BY min(place)) AS id, nullif(arg_min(coalesce(run_id, -1), place), -1) AS run_id
+  FROM items GROUP BY {", ".join(_PATH[:n])})""" for t, n in _LEVELS)}
+SELECT table_name, id AS member_id, name AS member_name, NULL AS parent_id, run_id AS first_run_id FROM lookups
+UNION ALL SELECT 'dim_region', r.id, order_region, m.id, r.run_id FROM dim_region r JOIN lookups m ON m.table_name = 'dim_market' AND m.name = r.market
+{"".join(f"""UNION ALL SELECT '{t}', c.id, c.{_PATH[n - 1]}, p.id, c.run_id FROM {t} c JOIN {above} p USING ({", ".join(_PATH[:n - 1])})
+""" for (above, _), (t, n) in zip(_LEVELS, _LEVELS[1:]))}
+{"".join(f"""UNION ALL (SELECT DISTINCT '{t}', {key}, {name}, {parent}, NULL FROM stored)
+UNION ALL (SELECT '{t}', {key}, {name}, {parent}, run_id FROM items WHERE run_id IS NOT NULL AND {key} IS NOT NULL
+  AND {key} NOT IN (SELECT {key} FROM stored WHERE {key} IS NOT NULL) QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY place) = 1)
+""" for t, key, name, parent in _BY_ID[:2])}
+{"".join(f"""UNION ALL (SELECT '{t}', {key}, {name}, {parent}, i.run_id FROM items i {join} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY i.place) = 1)
+""" for (t, key, name, _), parent, join in zip(_BY_ID[2:], ["category_id", "s.id"],
+        ["", "JOIN lookups s ON s.table_name = 'dim_customer_segment' AND s.name = customer_segment"]))}"""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from flakeline.jobs.common import (
 from flakeline.operators.dedupe import keep_first
 from flakeline.plans import loads as L
 from flakeline.plans.clean import drop_null_keys
+from flakeline.plans.customer_versions import current_history, extend_history
 from flakeline.plans.conform import conform_table
 from flakeline.model import DATE_COLUMNS, TABLE_ORDER, TABLES_BY_NAME
 from flakeline.plans.facts import ITEM_COLUMNS
@@ -160,6 +163,60 @@ def rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_summary(_stored_tables(spark, targets.warehouse))
 
 
+class StoppedLoadError(RuntimeError):
+    """A load was stopped on purpose."""
+
+
+@dataclass
+class StoppingWarehouse(Warehouse):
+    """A warehouse whose loads stop once ``tables_left`` is used up, and before they publish anything."""
+
+    tables_left: list[int] = field(default_factory=list)
+
+    def replace(self, df: DataFrame, name: str) -> None:
+        if not self.tables_left:
+            raise StoppedLoadError(f"stopped before {name}")
+        self.tables_left.pop()
+        super().replace(df, name)
+
+    def publish(self, spark: SparkSession, tables: Warehouse) -> None:
+        raise StoppedLoadError("stopped before publishing")
+
+
+def publish_warehouse(spark: SparkSession, data_dir: str, stop_after: int = 8) -> DataFrame:
+    """What readers see of two warehouse versions: after the first load, after a second one that stopped
+    with ``stop_after`` tables written, after it ran to the end, and after going back to the first."""
+    targets = new_targets(spark, "publish")
+    warehouse = targets.warehouse
+    seen = []
+
+    def look() -> None:
+        version = warehouse.publications(spark)[-1][0]
+        seen.append(table_summary(_stored_tables(spark, warehouse)).select(
+            F.lit(len(seen) + 1).alias("step"), "table_name", F.lit(version).alias("version"), "row_count", "key_sum"))
+
+    _full_load(spark, data_dir, targets)
+    bronze.append_batches(raw_with_position(spark, data_dir, BATCH_TABLE), targets.batch_bronze)
+    look()
+    try:
+        L.rebuild_from_bronze(spark, L.LoadTargets(targets.bronze_root, StoppingWarehouse(root=warehouse.root, tables_left=[1] * stop_after)))
+    except StoppedLoadError:
+        look()
+    L.rebuild_from_bronze(spark, targets)
+    look()
+    warehouse.go_back(spark, 1)
+    look()
+    return reduce(DataFrame.unionByName, seen)
+
+
+def customer_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every customer's dated versions from the export, then extend them with all landed runs."""
+    warehouse = new_targets(spark, "customer-versions").warehouse
+    extend_history(read_export(spark, data_dir), warehouse)
+    extend_history(bronze.in_landing_order(read_batches(spark, data_dir)), warehouse)
+    return current_history(spark, warehouse)
+
+
 def _stored_tables(spark: SparkSession, warehouse: Warehouse) -> dict[str, DataFrame]:
     pinned = warehouse.pinned(spark)
     return {name: pinned.read(spark, name) for name in TABLE_ORDER}
