@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flakeline.model import BATCH_COLUMNS, EXPORT_COLUMNS
+from flakeline.model import BATCH_COLUMNS, EXPORT_COLUMNS, MODEL_COLUMNS
 from flakeline.plans.clean import clean_orders
+from flakeline.session import materialize
 from flakeline.sources.export import read_parquet_export
 
 EXPORT_TABLE = "supply_orders"
@@ -37,5 +38,10 @@ def clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_orders(read_export(spark, data_dir))
 
 
+def clean_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the cleaned export that the model needs, written once for jobs that read them often."""
+    return materialize(clean_export(spark, data_dir).select(*MODEL_COLUMNS), "clean-items")
+
+
 def select_seq_first(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select("_seq", *[F.col(c) for c in columns])

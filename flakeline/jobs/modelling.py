@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flakeline.jobs.common import clean_export, read_export
+from flakeline.jobs.common import clean_export, clean_items, read_export
 from flakeline.model import LOOKUPS
 from flakeline.operators.dedupe import distinct_first_seen
 from flakeline.operators.joins import (
@@ -59,8 +59,7 @@ def dim_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lookup_table(spark, data_dir, "dim_customer_segment")
 
 
-def _geography(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    clean = clean_export(spark, data_dir)
+def _geography(clean: DataFrame) -> dict[str, DataFrame]:
     market = lookup_dimension(clean, "market", "market_id", "market_name")
     geo = D.build_geography(clean, market)
     geo["dim_market"] = market
@@ -69,22 +68,22 @@ def _geography(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (region, market) pairs numbered by first appearance."""
-    return conform_table("dim_region", _geography(spark, data_dir)["dim_region"])
+    return conform_table("dim_region", _geography(clean_items(spark, data_dir))["dim_region"])
 
 
 def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (country, region) pairs matched to regions by name, numbered by first appearance."""
-    return conform_table("dim_country", _geography(spark, data_dir)["dim_country"])
+    return conform_table("dim_country", _geography(clean_items(spark, data_dir))["dim_country"])
 
 
 def dim_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (state, country) pairs matched to countries by name."""
-    return conform_table("dim_state", _geography(spark, data_dir)["dim_state"])
+    return conform_table("dim_state", _geography(clean_items(spark, data_dir))["dim_state"])
 
 
 def dim_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (city, state) pairs matched to states by name."""
-    return conform_table("dim_city", _geography(spark, data_dir)["dim_city"])
+    return conform_table("dim_city", _geography(clean_items(spark, data_dir))["dim_city"])
 
 
 def dim_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +103,7 @@ def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer from its first cleaned item, with the segment's surrogate id."""
-    clean = clean_export(spark, data_dir)
+    clean = clean_items(spark, data_dir)
     segment = lookup_dimension(clean, "customer_segment", "customer_segment_id",
                                "customer_segment_name")
     return conform_table("dim_customer", D.build_customers(clean, segment))
@@ -131,8 +130,8 @@ def first_seen_keys_job(spark: SparkSession, data_dir: str,
 
 def hierarchy_level_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (country, region) pairs with every region id whose name matches."""
-    geo = _geography(spark, data_dir)
-    clean = clean_export(spark, data_dir)
+    clean = clean_items(spark, data_dir)
+    geo = _geography(clean)
     pairs = clean.select("order_country", "order_region").distinct()
     matched = hierarchy_level_join(pairs, geo["dim_region"], "order_region", "region_name",
                                    "region_id")
@@ -143,7 +142,7 @@ def hierarchy_level_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_key_left_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned item's customer segment swapped for its surrogate id."""
-    clean = clean_export(spark, data_dir)
+    clean = clean_items(spark, data_dir)
     segment = lookup_dimension(clean, "customer_segment", "customer_segment_id",
                                "customer_segment_name")
     resolved = resolve_by_name(clean.select("_seq", "customer_segment"), segment,
@@ -154,7 +153,7 @@ def resolve_key_left_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geo_bridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city with its state's name."""
-    geo = _geography(spark, data_dir)
+    geo = _geography(clean_items(spark, data_dir))
     bridge = geo_bridge(geo["dim_city"], geo["dim_state"])
     return bridge.select(*[F.col(c).cast("int") if c.endswith("_id") else F.col(c)
                            for c in bridge.columns])
@@ -162,8 +161,8 @@ def geo_bridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_composite_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned item's (city, state) names resolved to the lowest matching city id."""
-    geo = _geography(spark, data_dir)
-    clean = clean_export(spark, data_dir)
+    clean = clean_items(spark, data_dir)
+    geo = _geography(clean)
     bridge = geo_bridge(geo["dim_city"], geo["dim_state"])
     resolved = resolve_composite_key(clean.select("_seq", "order_city", "order_state"), bridge)
     return resolved.select("_seq", F.col("city_id").cast("int"))
@@ -171,7 +170,7 @@ def resolve_composite_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_keys_inner_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned item's four order attributes swapped for their lookup ids."""
-    clean = clean_export(spark, data_dir)
+    clean = clean_items(spark, data_dir)
     dims = D.build_lookups(clean)
     out = clean.select("_seq", *[src for _, src, _, _ in ORDER_LOOKUPS])
     for table, src, id_col, name_col in ORDER_LOOKUPS:
@@ -186,7 +185,7 @@ def _model(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def geo_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five geography levels stacked as (level, id, name, parent_id)."""
-    geo = _geography(spark, data_dir)
+    geo = _geography(clean_items(spark, data_dir))
     names = ["dim_market", "dim_region", "dim_country", "dim_state", "dim_city"]
     out = long_format(
         geo, names,
@@ -204,7 +203,7 @@ def geo_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departments, categories and products stacked as (level, id, name, parent_id, price)."""
-    clean = clean_export(spark, data_dir)
+    clean = clean_items(spark, data_dir)
     dept = D.build_departments(clean).select(
         F.lit("department").alias("level"), F.col("department_id").alias("id"),
         F.col("department_name").alias("name"), F.lit(None).cast("long").alias("parent_id"),
@@ -223,7 +222,7 @@ def product_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order from its first cleaned item, with five surrogate keys."""
-    clean = clean_export(spark, data_dir)
+    clean = clean_items(spark, data_dir)
     dims = D.build_lookups(clean)
     dims.update(D.build_geography(clean, dims["dim_market"]))
     return conform_table("fact_order", build_fact_order(clean, dims))
@@ -256,7 +255,7 @@ def order_places_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The place tables and an order fact keyed to their cities are written to a new warehouse first.
     """
-    clean = clean_export(spark, data_dir)
+    clean = clean_items(spark, data_dir)
     dims = D.build_lookups(clean)
     geography, places = D.geography_by_path(materialize(D.geo_paths(clean), "geo-paths"), dims["dim_market"])
     warehouse = Warehouse(root=run_folder(spark, "places-by-path"))

@@ -10,6 +10,7 @@ from flakeline.jobs.common import (
     BATCH_TABLE,
     EXPORT_TABLE,
     clean_export,
+    clean_items,
     read_audit,
     read_batches,
     read_export,
@@ -49,7 +50,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that do not fit their declared type or width in the 16 tables of a full build."""
     # Before conforming: a cast to the declared type would hide the values that do not fit it.
-    return Q.check_column_types(build_model(clean_export(spark, data_dir)))
+    return Q.check_column_types(build_model(clean_items(spark, data_dir)))
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def sample_exact_job(spark: SparkSession, data_dir: str, n: int = EXAMPLE_SAMPLE
 
 def geo_path_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose name-matched city lies in another country than the order names."""
-    clean = clean_export(spark, data_dir)
+    clean = clean_items(spark, data_dir)
     market = lookup_dimension(clean, "market", "market_id", "market_name")
     geo = D.build_geography(clean, market)
     first = keep_first(clean.select("order_id", "order_country", "order_city", "order_state",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flakeline.model import TABLES_BY_NAME
-from flakeline.session import write_rejections
+from flakeline.session import materialize
 
 _INT_RANGE = (-(2 ** 31), 2 ** 31 - 1)
 _BIGINT_RANGE = (-(2 ** 63), 2 ** 63 - 1)
@@ -148,12 +148,12 @@ def validate_model(tables: dict[str, DataFrame], bad_columns: list[tuple[str, st
             F.lit("column type").alias("check"), "table_name",
             F.col("column_name").alias("detail"), F.col("bad_values").alias("rows")),
     ]
-    violations = reduce(DataFrame.unionByName, results)
+    violations = materialize(reduce(DataFrame.unionByName, results), "violations")
     found = violations.take(examples)
     if found:
         shown = "; ".join(f"{r.check} {r.table_name} {r.detail} ({r.rows} rows)" for r in found)
-        raise ValidationError(
-            f"model failed validation: {shown} ({write_rejections(violations, 'violations')})")
+        where = violations.inputFiles()[0].rpartition("/")[0]
+        raise ValidationError(f"model failed validation: {shown} ({violations.count()} in all, stored in {where})")
 
 
 def relanded_runs(landed: DataFrame, history: DataFrame) -> DataFrame:

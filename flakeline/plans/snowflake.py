@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flakeline.model import TABLE_ORDER, TABLES_BY_NAME
+from flakeline.model import MODEL_COLUMNS, TABLE_ORDER, TABLES_BY_NAME
 from flakeline.plans.clean import clean_orders
 from flakeline.plans.conform import conform_table
 from flakeline.plans.dimensions import (
@@ -107,7 +107,7 @@ def snowflake_full(export: DataFrame) -> tuple[LazyModel, DataFrame]:
     Tables are built on first access (all of them when iterated) and read only the columns they
     use. Returns the model and the cleaned items. Nothing stays in the session's cache.
     """
-    clean = materialize(clean_orders(export), "clean-items")
+    clean = materialize(clean_orders(export).select(*MODEL_COLUMNS), "clean-items")
     return LazyModel(clean), clean
 
 

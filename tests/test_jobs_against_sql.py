@@ -79,6 +79,10 @@ CASES = [
     ("audit_reconciliation", Q.audit_reconciliation, S.AUDIT_RECONCILIATION_SQL),
     ("order_places_by_path", M.order_places_by_path, S.ORDER_PLACES_BY_PATH_SQL),
     ("refuse_unreadable_dates", LD.refuse_unreadable_dates, S.UNREADABLE_DATES_SQL),
+    ("grow_dimensions_load", LD.grow_dimensions_load, S.GROWN_MEMBERS_SQL),
+    ("rebuild_from_bronze", LD.rebuild_from_bronze, S.REBUILD_FROM_BRONZE_SQL),
+    ("publish_warehouse", LD.publish_warehouse, S.PUBLISH_WAREHOUSE_SQL),
+    ("customer_history_load", LD.customer_history_load, S.CUSTOMER_HISTORY_LOAD_SQL),
     ("incremental_upsert_items", LD.incremental_upsert_items, S.INCREMENTAL_UPSERT_ITEMS_SQL),
 ]
 
