@@ -518,3 +518,11 @@ UNION ALL (SELECT '{t}', {key}, {name}, {parent}, run_id FROM items WHERE run_id
 {"".join(f"""UNION ALL (SELECT '{t}', {key}, {name}, {parent}, i.run_id FROM items i {join} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY i.place) = 1)
 """ for (t, key, name, _), parent, join in zip(_BY_ID[2:], ["category_id", "s.id"],
         ["", "JOIN lookups s ON s.table_name = 'dim_customer_segment' AND s.name = customer_segment"]))}"""
+
+SALES_CUBE_SQL = _with(_clean_ctes() + f""",
+places AS (SELECT order_id, {", ".join(_PATH)} FROM clean QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _seq) = 1)""", f"""
+SELECT 5 - {" - ".join(f"grouping({c})" for c in _PATH)} AS place_level, 2 - grouping(department_id) - grouping(category_id) AS product_level,
+  {", ".join(_PATH)}, department_id, category_id, count(DISTINCT order_id) AS orders, count(*) AS items,
+  sum(coalesce(order_item_total, 0)) AS total, sum(coalesce(benefit_per_order, 0)) AS profit
+FROM (SELECT p.*, department_id, category_id, order_item_total, benefit_per_order FROM clean JOIN places p USING (order_id))
+GROUP BY ROLLUP ({", ".join(_PATH)}), ROLLUP (department_id, category_id)""")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flakeline.jobs.common import read_export
+from flakeline.jobs.common import clean_items, read_export
 from flakeline.plans import reports as R
 from flakeline.plans.snowflake import report_model
 
@@ -66,3 +66,8 @@ def approx_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each starting month order again in later months, and what they spend."""
     return R.customer_cohorts(model(spark, data_dir))
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales at every level from the whole business down to one category in one city."""
+    return R.sales_cube(clean_items(spark, data_dir))

@@ -300,14 +300,23 @@ def _not_stored(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     return rows.join(stored, key, "left_anti")
 
 
+def _taken_keys(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """The keys of ``rows`` that table ``name`` already holds.
+
+    Run-scoped keys of one load lie close together. Their smallest and largest are pushed down to the
+    scan, which skips every stored file or row group whose own range lies outside.
+    """
+    key = TABLES_BY_NAME[name].key
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    stored = warehouse.read(rows.sparkSession, name).select(key).where(F.col(key).between(lowest, highest))
+    return stored.join(rows.select(key), key, "left_semi")
+
+
 def _refuse_stored_keys(spark: SparkSession, warehouse: Warehouse, orders: DataFrame,
                         items: DataFrame) -> None:
     """Fail if a key repeats within the batch or is already stored; all checks in one action.
 
     The message shows one such key and names the table that holds all of them.
-
-    The stored key column is read against the batch's keys, which the planner broadcasts while
-    they are small.
     """
     checks = []
     for name, df, key in [("fact_order", orders, "order_id"),
@@ -316,9 +325,7 @@ def _refuse_stored_keys(spark: SparkSession, warehouse: Warehouse, orders: DataF
         checks.append(keys.groupBy("k").count().where(F.col("count") > 1).select(
             F.lit(name).alias("table_name"), "k", F.lit("repeats within the batch").alias("why")))
         if warehouse.exists(spark, name):
-            new_keys = keys.distinct()
-            stored = warehouse.read(spark, name).select(F.col(key).alias("k"))
-            checks.append(stored.join(new_keys, "k", "left_semi").select(
+            checks.append(_taken_keys(warehouse, name, df).withColumnRenamed(key, "k").select(
                 F.lit(name).alias("table_name"), "k", F.lit("is already stored").alias("why")))
     conflicts = reduce(DataFrame.unionByName, checks)
     found = conflicts.take(1)
@@ -393,7 +400,7 @@ def _judge_runs(spark: SparkSession, runs: DataFrame, warehouse: Warehouse, stag
     for name in FACT_TABLES:
         key = TABLES_BY_NAME[name].key
         if warehouse.exists(spark, name):
-            taken = warehouse.read(spark, name).select(key).join(facts.select(key), key, "left_semi")
+            taken = _taken_keys(warehouse, name, facts)
             problems.append(facts.join(taken, key, "left_semi").select(
                 "run_id", F.concat(F.lit(f"{name}: key "), F.col(key), F.lit(" is already stored")).alias("problem")))
     problem = reduce(DataFrame.unionByName, problems).groupBy("run_id").agg(

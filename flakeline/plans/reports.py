@@ -172,3 +172,25 @@ def customer_cohorts(tables: dict[str, DataFrame]) -> DataFrame:
     return active.join(sizes, "cohort").select(
         "cohort", "month_number", "cohort_size", "active_customers",
         (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "total")
+
+
+PLACES = ["market", "order_region", "order_country", "order_state", "order_city"]
+PRODUCTS = ["department_id", "category_id"]
+
+
+def sales_cube(clean: DataFrame) -> DataFrame:
+    """Orders, items, total and profit at every level of places and of products, each by each, in one pass.
+
+    An item counts at the place of its order's first row. Columns below a row's level are null; the level
+    tells such a subtotal from a group whose own value is missing.
+    """
+    place = clean.groupBy("order_id").agg(F.min_by(F.struct(*PLACES), "_seq").alias("place")).select("order_id", "place.*")
+    items = clean.select("order_id", *PRODUCTS, "order_item_total", "benefit_per_order").join(place, "order_id")
+    levels = [[F.col(c) for c in PLACES[:i] + PRODUCTS[:j]] for i in range(len(PLACES) + 1) for j in range(len(PRODUCTS) + 1)]
+    cube = items.groupingSets(levels, *PLACES, *PRODUCTS).agg(
+        F.grouping_id().alias("missing"), F.count_distinct("order_id").alias("orders"), F.count("*").alias("items"),
+        *[F.sum(F.coalesce(F.col(c), F.lit(0.0))).alias(name) for c, name in (("order_item_total", "total"), ("benefit_per_order", "profit"))])
+    return cube.select(
+        (len(PLACES) - F.bit_count(F.shiftright("missing", len(PRODUCTS)))).alias("place_level"),
+        (len(PRODUCTS) - F.bit_count(F.col("missing").bitwiseAND(F.lit(2 ** len(PRODUCTS) - 1)))).alias("product_level"),
+        *PLACES, *PRODUCTS, "orders", "items", "total", "profit")

@@ -6,8 +6,9 @@ survive. Batches are only ever appended, with Spark's own unique file names, so
 in the same minute never replace each other. Rows keep their raw headers and values plus their
 file position ``_seq``; a row without a readable order time goes to the null partition.
 
-No shuffle is added before the write: each task writes the months it holds, so a month that holds
-a large share of the data is still written by many tasks in parallel.
+Rows are dealt by month before the write, with adaptive execution sizing the parts: small months end up
+in one file, and a month that holds a large share of the data is split among many tasks. The number of
+files follows the amount of data, not the number of tasks that read it.
 """
 
 from __future__ import annotations
@@ -29,6 +30,11 @@ ROW_PLACE = ["run_id", "batch_file", "_seq"]
 RUN_BITS = 40
 
 
+def by_month(df: DataFrame, time_col: str) -> DataFrame:
+    """The rows with their month, in parts of even size that hold few months each."""
+    return with_month_partition(df, time_col).hint("rebalance", *[F.col(c) for c in PARTITION_COLUMNS])
+
+
 def with_month_partition(df: DataFrame, time_col: str = ORDER_TIME) -> DataFrame:
     ts = parse_export_timestamp(F.col(time_col))
     return df.withColumns({"year": F.date_format(ts, "yyyy"), "month": F.date_format(ts, "MM")})
@@ -37,7 +43,7 @@ def with_month_partition(df: DataFrame, time_col: str = ORDER_TIME) -> DataFrame
 def write_full(df: DataFrame, root: str, time_col: str = ORDER_TIME,
                max_records_per_file: int = 5_000_000) -> None:
     """Land a full export, replacing only the (year, month) partitions present in ``df``."""
-    (with_month_partition(df, time_col).write
+    (by_month(df, time_col).write
      .mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_records_per_file)
@@ -55,7 +61,7 @@ def append_batches(df: DataFrame, root: str, time_col: str = ORDER_TIME,
         df = df.withColumn("run_id", F.lit(run_id).cast("long"))
     if "run_id" not in df.columns:
         raise ValueError("a landed batch needs a run_id")
-    with_month_partition(df, time_col).write.mode("append").partitionBy(
+    by_month(df, time_col).write.mode("append").partitionBy(
         *PARTITION_COLUMNS).parquet(root)
 
 

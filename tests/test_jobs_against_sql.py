@@ -64,6 +64,7 @@ CASES = [
     ("shipping_delay_stats", R.shipping_delay_stats, S.SHIPPING_DELAY_STATS_SQL),
     ("order_value_running_total", R.order_value_running_total,
      S.ORDER_VALUE_RUNNING_TOTAL_SQL),
+    ("sales_cube", R.sales_cube, S.SALES_CUBE_SQL),
     ("geo_path_conflicts", Q.geo_path_conflicts, S.GEO_PATH_CONFLICTS_SQL),
     ("check_primary_keys", Q.check_primary_keys, S.CHECK_PRIMARY_KEYS_SQL),
     ("check_foreign_keys", Q.check_foreign_keys, S.CHECK_FOREIGN_KEYS_SQL),
