@@ -120,34 +120,50 @@ def _page(urn: str | None) -> int | None:
     return int(number) if number.lstrip("-").isdigit() else None
 
 
+def _sha1(record: dict[str, str]) -> str | None:
+    """The payload digest that a record states, as hex, if it is a SHA-1 in base 32."""
+    kind, _, digest = record.get("warc-payload-digest", "").partition(":")
+    return base64.b32decode(digest).hex() if kind == "sha1" and len(digest) == 32 else None
+
+
 def _records(stream: io.BufferedReader, chunk_bytes: int, with_data: bool) -> Iterator[tuple]:
     while line := stream.readline():
         if not line.startswith(b"WARC/"):
             continue
         record, _ = _fields(stream)
-        http, taken = _fields(stream)
-        left = int(record["content-length"]) - taken
-        kind, page_id, refers_to = record["warc-type"], _page(record["warc-record-id"]), _page(record.get("warc-refers-to"))
+        # Only some records hold an HTTP message; the payload of all others is their whole block.
+        left = int(record["content-length"])
+        http, taken = _fields(stream) if left and record.get("content-type", "").startswith("application/http") else ({}, 0)
+        left -= taken
+        kind, page_id, refers_to = record["warc-type"], _page(record.get("warc-record-id")), _page(record.get("warc-refers-to"))
         if kind == "revisit":
-            digest = base64.b32decode(record["warc-payload-digest"].removeprefix("sha1:")).hex()
-            yield page_id, kind, refers_to, 0, None, int(http["content-length"]), digest, True
+            size = http.get("content-length")
+            yield page_id, kind, refers_to, 0, None, int(size) if size else None, _sha1(record), True
+            while left:
+                left -= len(_read(stream, min(left, chunk_bytes)))
             continue
         running, done, number = hashlib.sha1(), 0, 0
         while left or not number:
-            data = stream.read(min(left, chunk_bytes))
-            if left and not data:
-                raise EOFError("the archive ends within a record")
+            data = _read(stream, min(left, chunk_bytes))
             running.update(data)
             left, done = left - len(data), done + len(data)
             yield page_id, kind, None, number, data if with_data else None, done, running.hexdigest(), not left
             number += 1
 
 
+def _read(stream: io.BufferedReader, size: int) -> bytes:
+    data = stream.read(size)
+    if size and not data:
+        raise EOFError("the archive ends within a record")
+    return data
+
+
 def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES, with_data: bool = True) -> DataFrame:
     """The chunks of every record in the archives whose ``path`` is given.
 
     ``payload_bytes`` and ``payload_digest`` cover the payload up to the chunk's end. A revisit has one
-    row without data, with the size and digest of the payload it repeats.
+    row without data, with the size and digest of the payload it repeats, if the record states them.
+    Records of other types, such as ``warcinfo``, are read too. Each archive is a task of its own.
     """
     names = [c.split()[0] for c in _CHUNKS.split(", ")]
     schema = pa.schema(list(zip(names, (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.string(), pa.bool_()))))
@@ -166,7 +182,7 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES, with_data:
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    return archives.select("path").repartition("path").mapInArrow(read, _CHUNKS)
+    return archives.select("path").repartitionByRange(max(1, archives.count()), "path").mapInArrow(read, _CHUNKS)
 
 
 def new_archive_folder(spark: SparkSession) -> str:
