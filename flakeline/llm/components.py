@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flakeline.session import materialize
+from flakeline.session import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -33,4 +33,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = materialize(small.union(lowest).distinct(), "links")
+        done, edges = edges, materialize(small.union(lowest).distinct(), "links")
+        discard(done)

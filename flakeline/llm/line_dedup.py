@@ -1,16 +1,20 @@
 """Near-duplicate lines across documents by MinHash, with DataFrame functions only.
 
 A line's shingles are the five characters that start at each of its characters; a shorter line is one
-shingle. Lines are near duplicates if the shingle sets have a Jaccard similarity of 0.8 or more. Minimum hashes are taken over distinct lines and cut into bands; lines that agree in a band are
-candidates, and each candidate pair's similarity is computed exactly. Similar lines form components, of
-which the first line in the order of document id and line number stays.
-
-Lines in one band are first compared with a few of them only, then across the components that this
+shingle. Lines are near duplicates if the shingle sets have a Jaccard similarity of 0.8 or more. Each
+shingle is hashed once, and nine minima are taken of that hash under nine fixed masks. The minima fill a
+grid of three by three; each of the twelve straight lines through the grid, wrapped at its edges, is a
+band. Distinct lines that agree in a band are candidates, and each candidate pair's similarity is computed
+exactly; a pair at 0.8 is found with a probability of 0.99. Similar lines form components, of which the
+first line in the order of document id and line number stays.
+
+Lines in one band are first compared with one of them only, then across the components that this
 leaves. There, bitmaps of the shingle sets rule out most pairs before any is formed, and only those that
-cannot reach the similarity.
+cannot reach the similarity. A band with many lines is compared in blocks, each pair of blocks on its own.
 
 Null and empty texts have no lines, and lines without a word are left alone. Rows that repeat both id and
-text count as one document. A document without an id comes first in order.
+text count as one document. A document without an id comes first in order. An empty table gives no rows.
+A line is held in memory at four bytes a character.
 """
 
 from __future__ import annotations
@@ -19,17 +23,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flakeline.llm.components import connected_components
-from flakeline.session import materialize
+from flakeline.session import discard, materialize
 
-BANDS, BAND_HASHES = 8, 3
-_PIVOTS = 2
+SHINGLE_CHARS = 5
+MINIMA = 9
+BANDS = [(0, 1, 2), (3, 4, 5), (6, 7, 8), (0, 3, 6), (1, 4, 7), (2, 5, 8),
+         (0, 4, 8), (1, 5, 6), (2, 3, 7), (0, 5, 7), (1, 3, 8), (2, 4, 6)]
 _BITMAP_WORDS = 8
-_SHINGLE = r"(?s)(?=(.{5}|^.{1,4}\z))."
+_BLOCK_LINES = 1000
+
+
+def _offsets(chars: Column) -> Column:
+    """Where the shingles of a line start, in bytes from 1, given its characters in four bytes each."""
+    return F.sequence(F.lit(1), F.greatest(F.length(chars) - 4 * (SHINGLE_CHARS - 1), F.lit(1)), F.lit(4))
+
+
+def _shingle(chars: Column, offset: Column) -> Column:
+    return F.xxhash64(F.substring(chars, offset, F.lit(4 * SHINGLE_CHARS)))
 
 
 def shingles(line: Column) -> Column:
-    """The character shingles of a line, repeats included."""
-    return F.regexp_extract_all(line, F.lit(_SHINGLE), F.lit(1))
+    """The hashes of a line's character shingles, repeats included."""
+    return F.transform(F.array(F.encode(line, "UTF-32")), lambda chars: F.transform(_offsets(chars), lambda at: _shingle(chars, at)))[0]
+
+
+def _shingle_rows(lines: DataFrame, *kept: str) -> DataFrame:
+    """One row (kept columns, shingle) for each shingle of the column ``line``."""
+    coded = lines.select(*kept, F.encode("line", "UTF-32").alias("chars"))
+    return (coded.select(*kept, "chars", F.explode(_offsets(F.col("chars"))).alias("at"))
+            .select(*kept, _shingle(F.col("chars"), F.col("at")).alias("shingle")))
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -39,13 +61,16 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return rows.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("hash", F.xxhash64("line"))
 
 
-def _bands(lines: DataFrame) -> DataFrame:
-    """(band, hash) for each distinct line and band of its minimum hashes."""
-    hashes = [F.min(F.hash("shingle", F.lit(i))).alias(f"m{i}") for i in range(BANDS * BAND_HASHES)]
-    hashed = lines.select("hash", F.explode(shingles(F.col("line"))).alias("s")).select("hash", F.xxhash64("s").alias("shingle"))
-    signed = hashed.groupBy("hash").agg(*hashes)
-    bands = [F.xxhash64(F.lit(b), *[f"m{b * BAND_HASHES + i}" for i in range(BAND_HASHES)]) for b in range(BANDS)]
-    return signed.select("hash", F.explode(F.array(*bands)).alias("band"))
+def _signatures(lines: DataFrame) -> DataFrame:
+    """The minima of each distinct line's shingle hashes (hash, m0, m1, ...)."""
+    minima = [F.min(F.col("shingle").bitwiseXOR(F.xxhash64(F.lit(i)))).alias(f"m{i}") for i in range(MINIMA)]
+    return _shingle_rows(lines, "hash").groupBy("hash").agg(*minima)
+
+
+def _bands(signatures: DataFrame) -> DataFrame:
+    """(hash, band) for each line and band."""
+    bands = [F.xxhash64(F.lit(b), *[f"m{i}" for i in members]) for b, members in enumerate(BANDS)]
+    return signatures.select("hash", F.explode(F.array(*bands)).alias("band"))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -59,14 +84,10 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _sketched(texts: DataFrame) -> DataFrame:
     """The size of each line's shingle set and a bitmap of its elements, in ``_BITMAP_WORDS`` longs."""
-    sets = texts.select("hash", "size", F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s)).alias("set"))
-
-    def bits(word: int) -> Column:
-        return F.aggregate("set", F.lit(0).cast("long"), lambda seen, x: F.when(
-            F.pmod(x, F.lit(_BITMAP_WORDS)) == word,
-            seen.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(x, 8), F.lit(64)).cast("int")))).otherwise(seen))
-
-    return sets.select("hash", "size", *[bits(i).alias(f"bits{i}") for i in range(_BITMAP_WORDS)])
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright("shingle", 8), F.lit(64)).cast("int"))
+    words = [F.bit_or(F.when(F.pmod("shingle", F.lit(_BITMAP_WORDS)) == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"bits{i}")
+             for i in range(_BITMAP_WORDS)]
+    return _shingle_rows(texts, "hash", "size").groupBy("hash", "size").agg(*words)
 
 
 def _may_be_similar(x: str, y: str) -> Column:
@@ -80,30 +101,38 @@ def _may_be_similar(x: str, y: str) -> Column:
     return (9 * shared_at_most(x, y) >= enough) & (9 * shared_at_most(y, x) >= enough)
 
 
+def _pairs_across(open_bands: DataFrame) -> DataFrame:
+    """Pairs (a, b) of one band and different groups that may be similar, from (band, blocks, hash, group, sketch)."""
+    block, others = F.pmod("hash", F.col("blocks")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    x = open_bands.select("*", block.alias("row"), others.alias("col")).alias("x")
+    y = open_bands.select("*", block.alias("col"), others.alias("row")).alias("y")
+    same_cell = (F.col("x.band") == F.col("y.band")) & (F.col("x.row") == F.col("y.row")) & (F.col("x.col") == F.col("y.col"))
+    return (x.join(y, same_cell & (F.col("x.group") < F.col("y.group")) & _may_be_similar("x", "y"))
+            .select(F.col("x.hash").alias("a"), F.col("y.hash").alias("b")).distinct())
+
+
 def similar_line_groups(lines: DataFrame) -> DataFrame:
     """Map the hash of every line that is similar to another one to its component (node, component)."""
-    bands = materialize(_bands(lines), "line-bands")
-    several = bands.groupBy("band").count().where("count > 1").select("band")
-    shared = materialize(bands.join(several, "band"), "shared-bands")
-    pivots = shared.groupBy("band").agg(F.array_distinct(F.array(
-        *[F.min_by("hash", F.xxhash64("hash", F.lit(i))) for i in range(_PIVOTS)])).alias("pivots"))
-    texts = materialize(lines.join(shared.select("hash").distinct(), "hash", "left_semi")
+    signatures = materialize(_signatures(lines), "line-signatures")
+    bands = _bands(signatures)
+    pivots = bands.groupBy("band").agg(F.min("hash").alias("pivot"), F.count("*").alias("n")).where("n > 1")
+    shared = materialize(bands.join(pivots, "band").select("band", "hash", "pivot"), "shared-bands")
+    discard(signatures)
+    texts = materialize(lines.select("hash", "line").join(shared.select("hash").distinct(), "hash", "left_semi")
                         .groupBy("hash").agg(F.first("line").alias("line"))
                         .select("hash", "line", F.size(F.array_distinct(shingles(F.col("line")))).alias("size")), "line-texts")
-    first = (shared.join(pivots, "band").select(F.col("hash").alias("x"), F.explode("pivots").alias("y")).where("x != y")
-             .select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct())
-    links = materialize(_similar(first, texts), "line-links")
+    links = materialize(_similar(shared.where("hash != pivot").select(F.col("hash").alias("a"), F.col("pivot").alias("b")).distinct(), texts),
+                        "line-links")
     known = connected_components(links)
     grouped = shared.join(known, shared["hash"] == known["node"], "left") \
         .select("band", "hash", F.coalesce("component", "hash").alias("group"))
-    mixed = grouped.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g != h").select("band")
+    mixed = (grouped.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h"), F.count("*").alias("n")).where("g != h")
+             .select("band", F.ceil(F.col("n") / _BLOCK_LINES).alias("blocks")))
     opened = materialize(grouped.join(mixed, "band"), "open-groups")
-    sketched = _sketched(texts.join(opened.select("hash").distinct(), "hash", "left_semi"))
-    open_bands = materialize(opened.join(sketched, "hash"), "open-bands")
-    x, y = open_bands.alias("x"), open_bands.alias("y")
-    across = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.group") < F.col("y.group")) & _may_be_similar("x", "y"))
-              .select(F.col("x.hash").alias("a"), F.col("y.hash").alias("b")).distinct())
-    return connected_components(links.union(_similar(across, texts)))
+    sketches = materialize(_sketched(texts.join(opened.select("hash").distinct(), "hash", "left_semi")), "line-sketches")
+    across = materialize(_similar(_pairs_across(opened.join(sketches, "hash")), texts), "line-links")
+    discard(shared, texts, opened, sketches)
+    return connected_components(links.union(across))
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
