@@ -45,17 +45,27 @@ def write_rejections(rows: DataFrame, name: str) -> str:
 
 
 _WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table in a new folder under the shared folder and read it back.
 
     Cuts lineage like a checkpoint, in one job, and the read-back table carries its real size,
-    so the planner can decide broadcasts from facts rather than estimates.
+    so the planner can decide broadcasts from facts rather than estimates. The shuffle files of
+    the job are deleted as soon as the table is written, not when the driver next collects garbage.
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(_FREE_SHUFFLES, None)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_FREE_SHUFFLES)
+        else:
+            spark.conf.set(_FREE_SHUFFLES, before)
     table = spark.read.parquet(path)
     _WRITTEN[table] = path
     return table
