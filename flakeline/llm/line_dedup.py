@@ -75,11 +75,13 @@ def _bands(signatures: DataFrame) -> DataFrame:
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough: 5 * shared >= 4 * union, in whole numbers."""
-    both = (pairs.join(texts.select(F.col("hash").alias("a"), F.col("line").alias("line_a"), F.col("size").alias("size_a")), "a")
-            .join(texts.select(F.col("hash").alias("b"), F.col("line").alias("line_b"), F.col("size").alias("size_b")), "b"))
-    enough = 4 * (F.col("size_a") + F.col("size_b"))
-    shared = F.size(F.array_intersect(shingles(F.col("line_a")), shingles(F.col("line_b"))))
-    return both.where((9 * F.least("size_a", "size_b") >= enough) & (9 * shared >= enough)).select("a", "b")
+    both = (pairs.join(texts.select(F.col("hash").alias("a"), F.col("line").alias("line_a")), "a")
+            .join(texts.select(F.col("hash").alias("b"), F.col("line").alias("line_b")), "b"))
+    sets = shingles(F.col("line_a")), shingles(F.col("line_b"))
+    # Written before it is filtered: a filter would cut both lines into shingles once more.
+    compared = materialize(both.select("a", "b", F.size(F.array_intersect(*sets)).alias("shared"), F.size(F.array_union(*sets)).alias("either")),
+                           "line-pairs")
+    return compared.where("5 * shared >= 4 * either").select("a", "b")
 
 
 def _sketched(texts: DataFrame) -> DataFrame:
@@ -119,18 +121,18 @@ def similar_line_groups(lines: DataFrame) -> DataFrame:
     shared = materialize(bands.join(pivots, "band").select("band", "hash", "pivot"), "shared-bands")
     discard(signatures)
     texts = materialize(lines.select("hash", "line").join(shared.select("hash").distinct(), "hash", "left_semi")
-                        .groupBy("hash").agg(F.first("line").alias("line"))
-                        .select("hash", "line", F.size(F.array_distinct(shingles(F.col("line")))).alias("size")), "line-texts")
-    links = materialize(_similar(shared.where("hash != pivot").select(F.col("hash").alias("a"), F.col("pivot").alias("b")).distinct(), texts),
-                        "line-links")
+                        .groupBy("hash").agg(F.first("line").alias("line")), "line-texts")
+    links = _similar(shared.where("hash != pivot").select(F.col("hash").alias("a"), F.col("pivot").alias("b")).distinct(), texts)
     known = connected_components(links)
     grouped = shared.join(known, shared["hash"] == known["node"], "left") \
         .select("band", "hash", F.coalesce("component", "hash").alias("group"))
     mixed = (grouped.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h"), F.count("*").alias("n")).where("g != h")
              .select("band", F.ceil(F.col("n") / _BLOCK_LINES).alias("blocks")))
     opened = materialize(grouped.join(mixed, "band"), "open-groups")
-    sketches = materialize(_sketched(texts.join(opened.select("hash").distinct(), "hash", "left_semi")), "line-sketches")
-    across = materialize(_similar(_pairs_across(opened.join(sketches, "hash")), texts), "line-links")
+    sized = (texts.join(opened.select("hash").distinct(), "hash", "left_semi")
+             .withColumn("size", F.size(F.array_distinct(shingles(F.col("line"))))))
+    sketches = materialize(_sketched(sized), "line-sketches")
+    across = _similar(_pairs_across(opened.join(sketches, "hash")), texts)
     discard(shared, texts, opened, sketches)
     return connected_components(links.union(across))
 
