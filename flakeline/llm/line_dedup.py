@@ -61,46 +61,47 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return rows.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("hash", F.xxhash64("line"))
 
 
-def _signatures(lines: DataFrame) -> DataFrame:
-    """The minima of each distinct line's shingle hashes (hash, m0, m1, ...)."""
+def _sketched(lines: DataFrame) -> DataFrame:
+    """Each distinct line's number of shingles, their minimum hashes and a bitmap of their hashes, in one pass."""
     minima = [F.min(F.col("shingle").bitwiseXOR(F.xxhash64(F.lit(i)))).alias(f"m{i}") for i in range(MINIMA)]
-    return _shingle_rows(lines, "hash").groupBy("hash").agg(*minima)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright("shingle", 8), F.lit(64)).cast("int"))
+    words = [F.bit_or(F.when(F.pmod("shingle", F.lit(_BITMAP_WORDS)) == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"bits{i}")
+             for i in range(_BITMAP_WORDS)]
+    rows = _shingle_rows(lines.select("hash", "line", F.greatest(F.length("line") - SHINGLE_CHARS + 1, F.lit(1)).alias("size")), "hash", "size")
+    return rows.groupBy("hash", "size").agg(*minima, *words)
 
 
-def _bands(signatures: DataFrame) -> DataFrame:
+def _bands(sketches: DataFrame) -> DataFrame:
     """(hash, band) for each line and band."""
     bands = [F.xxhash64(F.lit(b), *[f"m{i}" for i in members]) for b, members in enumerate(BANDS)]
-    return signatures.select("hash", F.explode(F.array(*bands)).alias("band"))
+    return sketches.select("hash", F.explode(F.array(*bands)).alias("band"))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough: 5 * shared >= 4 * union, in whole numbers."""
+    pairs = materialize(pairs, "line-pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
+    texts = materialize(lines.select("hash", "line").join(ends, "hash", "left_semi").groupBy("hash").agg(F.first("line").alias("line")), "line-texts")
     both = (pairs.join(texts.select(F.col("hash").alias("a"), F.col("line").alias("line_a")), "a")
             .join(texts.select(F.col("hash").alias("b"), F.col("line").alias("line_b")), "b"))
     sets = shingles(F.col("line_a")), shingles(F.col("line_b"))
     # Written before it is filtered: a filter would cut both lines into shingles once more.
     compared = materialize(both.select("a", "b", F.size(F.array_intersect(*sets)).alias("shared"), F.size(F.array_union(*sets)).alias("either")),
-                           "line-pairs")
+                           "line-similarities")
+    discard(pairs, texts)
     return compared.where("5 * shared >= 4 * either").select("a", "b")
 
 
-def _sketched(texts: DataFrame) -> DataFrame:
-    """The size of each line's shingle set and a bitmap of its elements, in ``_BITMAP_WORDS`` longs."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright("shingle", 8), F.lit(64)).cast("int"))
-    words = [F.bit_or(F.when(F.pmod("shingle", F.lit(_BITMAP_WORDS)) == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"bits{i}")
-             for i in range(_BITMAP_WORDS)]
-    return _shingle_rows(texts, "hash", "size").groupBy("hash", "size").agg(*words)
-
-
 def _may_be_similar(x: str, y: str) -> Column:
-    """False only for pairs whose bitmaps prove that too few shingles are shared."""
-    enough = 4 * (F.col(f"{x}.size") + F.col(f"{y}.size"))
+    """False only for pairs whose bitmaps prove that too few shingles are shared.
 
-    def shared_at_most(a: str, b: str) -> Column:
-        alone = sum(F.bit_count(F.col(f"{a}.bits{i}").bitwiseAND(F.bitwise_not(F.col(f"{b}.bits{i}")))) for i in range(_BITMAP_WORDS))
-        return F.col(f"{a}.size") - alone
+    Similar sets share at least four times as many shingles as they do not share.
+    """
+    def alone(a: str, b: str) -> Column:
+        return sum(F.bit_count(F.col(f"{a}.bits{i}").bitwiseAND(F.bitwise_not(F.col(f"{b}.bits{i}")))) for i in range(_BITMAP_WORDS))
 
-    return (9 * shared_at_most(x, y) >= enough) & (9 * shared_at_most(y, x) >= enough)
+    in_x, in_y = alone(x, y), alone(y, x)
+    return F.least(F.col(f"{x}.size") - in_x, F.col(f"{y}.size") - in_y) >= 4 * (in_x + in_y)
 
 
 def _pairs_across(open_bands: DataFrame) -> DataFrame:
@@ -115,25 +116,23 @@ def _pairs_across(open_bands: DataFrame) -> DataFrame:
 
 def similar_line_groups(lines: DataFrame) -> DataFrame:
     """Map the hash of every line that is similar to another one to its component (node, component)."""
-    signatures = materialize(_signatures(lines), "line-signatures")
-    bands = _bands(signatures)
+    sketches = materialize(_sketched(lines), "line-sketches")
+    bitmaps = sketches.select("hash", "size", *[f"bits{i}" for i in range(_BITMAP_WORDS)])
+    bands = _bands(sketches)
     pivots = bands.groupBy("band").agg(F.min("hash").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    shared = materialize(bands.join(pivots, "band").select("band", "hash", "pivot"), "shared-bands")
-    discard(signatures)
-    texts = materialize(lines.select("hash", "line").join(shared.select("hash").distinct(), "hash", "left_semi")
-                        .groupBy("hash").agg(F.first("line").alias("line")), "line-texts")
-    links = _similar(shared.where("hash != pivot").select(F.col("hash").alias("a"), F.col("pivot").alias("b")).distinct(), texts)
+    shared = materialize(bands.join(pivots, "band").where("hash != pivot").select("band", "hash", "pivot"), "shared-bands")
+    first = shared.select("hash", "pivot").distinct().alias("pair")
+    near = (first.join(bitmaps.alias("x"), F.col("pair.hash") == F.col("x.hash")).join(bitmaps.alias("y"), F.col("pair.pivot") == F.col("y.hash"))
+            .where(_may_be_similar("x", "y")).select(F.col("pair.hash").alias("a"), F.col("pair.pivot").alias("b")))
+    links = _similar(near, lines)
     known = connected_components(links)
     grouped = shared.join(known, shared["hash"] == known["node"], "left") \
         .select("band", "hash", F.coalesce("component", "hash").alias("group"))
     mixed = (grouped.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h"), F.count("*").alias("n")).where("g != h")
              .select("band", F.ceil(F.col("n") / _BLOCK_LINES).alias("blocks")))
     opened = materialize(grouped.join(mixed, "band"), "open-groups")
-    sized = (texts.join(opened.select("hash").distinct(), "hash", "left_semi")
-             .withColumn("size", F.size(F.array_distinct(shingles(F.col("line"))))))
-    sketches = materialize(_sketched(sized), "line-sketches")
-    across = _similar(_pairs_across(opened.join(sketches, "hash")), texts)
-    discard(shared, texts, opened, sketches)
+    across = _similar(_pairs_across(opened.join(bitmaps, "hash")), lines)
+    discard(sketches, shared, opened)
     return connected_components(links.union(across))
 
 
