@@ -105,13 +105,17 @@ def _may_be_similar(x: str, y: str) -> Column:
 
 
 def _pairs_across(open_bands: DataFrame) -> DataFrame:
-    """Pairs (a, b) of one band and different groups that may be similar, from (band, blocks, hash, group, sketch)."""
+    """Pairs (a, b) of one band and different groups (group_a, group_b) that may be similar.
+
+    ``open_bands`` has the columns band, blocks, hash, group and those of the bitmaps.
+    """
     block, others = F.pmod("hash", F.col("blocks")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     x = open_bands.select("*", block.alias("row"), others.alias("col")).alias("x")
     y = open_bands.select("*", block.alias("col"), others.alias("row")).alias("y")
     same_cell = (F.col("x.band") == F.col("y.band")) & (F.col("x.row") == F.col("y.row")) & (F.col("x.col") == F.col("y.col"))
     return (x.join(y, same_cell & (F.col("x.group") < F.col("y.group")) & _may_be_similar("x", "y"))
-            .select(F.col("x.hash").alias("a"), F.col("y.hash").alias("b")).distinct())
+            .select(F.col("x.hash").alias("a"), F.col("y.hash").alias("b"), F.col("x.group").alias("group_a"), F.col("y.group").alias("group_b"))
+            .distinct())
 
 
 def similar_line_groups(lines: DataFrame) -> DataFrame:
@@ -131,9 +135,17 @@ def similar_line_groups(lines: DataFrame) -> DataFrame:
     mixed = (grouped.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h"), F.count("*").alias("n")).where("g != h")
              .select("band", F.ceil(F.col("n") / _BLOCK_LINES).alias("blocks")))
     opened = materialize(grouped.join(mixed, "band"), "open-groups")
-    across = _similar(_pairs_across(opened.join(bitmaps, "hash")), lines)
+    across = materialize(_pairs_across(opened.join(bitmaps, "hash")), "group-pairs")
     discard(sketches, shared, opened)
-    return connected_components(links.union(across))
+    # One pair for each two groups first; then only pairs whose groups that has not joined.
+    one = across.groupBy("group_a", "group_b").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.a", "pair.b")
+    links = links.union(_similar(one, lines))
+    joined = connected_components(links)
+    rest = (across.join(one, ["a", "b"], "left_anti")
+            .join(joined.select(F.col("node").alias("group_a"), F.col("component").alias("to_a")), "group_a", "left")
+            .join(joined.select(F.col("node").alias("group_b"), F.col("component").alias("to_b")), "group_b", "left")
+            .where(F.coalesce("to_a", "group_a") != F.coalesce("to_b", "group_b")).select("a", "b"))
+    return connected_components(links.union(_similar(rest, lines)))
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
