@@ -2,11 +2,13 @@
 
 A line's shingles are the five characters that start at each of its characters; a shorter line is one
 shingle. Lines are near duplicates if the shingle sets have a Jaccard similarity of 0.8 or more. Each
-shingle is hashed once, and nine minima are taken of that hash under nine fixed masks. The minima fill a
-grid of three by three; each of the twelve straight lines through the grid, wrapped at its edges, is a
-band. Distinct lines that agree in a band are candidates, and each candidate pair's similarity is computed
-exactly; a pair at 0.8 is found with a probability of 0.99. Similar lines form components, of which the
-first line in the order of document id and line number stays.
+shingle is hashed once; the hash picks one of 25 cells, and each cell keeps its smallest hash. A cell that
+stays empty borrows from the next full one, eleven places on at a time. The cells fill a grid of five by
+five; a band is a straight line through the grid that takes one cell of each row, wrapped at the edges, in
+one of four directions. Lines that agree in all five cells of a band are candidates, and each
+candidate pair's similarity is computed exactly. A pair at 0.8 is found with a probability of 0.99, while
+texts of one language, which share a few per cent of their shingles, hardly ever meet. Similar lines form
+components, of which the first line in the order of document id and line number stays.
 
 Lines in one band are first compared with one of them only, then across the components that this
 leaves. There, bitmaps of the shingle sets rule out most pairs before any is formed, and only those that
@@ -26,9 +28,11 @@ from flakeline.llm.components import connected_components
 from flakeline.session import discard, materialize
 
 SHINGLE_CHARS = 5
-MINIMA = 9
-BANDS = [(0, 1, 2), (3, 4, 5), (6, 7, 8), (0, 3, 6), (1, 4, 7), (2, 5, 8),
-         (0, 4, 8), (1, 5, 6), (2, 3, 7), (0, 5, 7), (1, 3, 8), (2, 4, 6)]
+_GRID = 5
+_CELLS = _GRID ** 2
+_BORROW_STEP = 11
+_DIRECTIONS = 4
+BANDS = [[_GRID * row + (start + step * row) % _GRID for row in range(_GRID)] for step in range(_DIRECTIONS) for start in range(_GRID)]
 _BITMAP_WORDS = 8
 _BLOCK_LINES = 1000
 
@@ -62,13 +66,18 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def _sketched(lines: DataFrame) -> DataFrame:
-    """Each distinct line's number of shingles, their minimum hashes and a bitmap of their hashes, in one pass."""
-    minima = [F.min(F.col("shingle").bitwiseXOR(F.xxhash64(F.lit(i)))).alias(f"m{i}") for i in range(MINIMA)]
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright("shingle", 8), F.lit(64)).cast("int"))
-    words = [F.bit_or(F.when(F.pmod("shingle", F.lit(_BITMAP_WORDS)) == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"bits{i}")
-             for i in range(_BITMAP_WORDS)]
-    rows = _shingle_rows(lines.select("hash", "line", F.greatest(F.length("line") - SHINGLE_CHARS + 1, F.lit(1)).alias("size")), "hash", "size")
-    return rows.groupBy("hash", "size").agg(*minima, *words)
+    """Each distinct line's number of shingles, the minimum hash of each cell and a bitmap of the hashes, in one pass."""
+    rows = (_shingle_rows(lines.select("hash", "line", F.greatest(F.length("line") - SHINGLE_CHARS + 1, F.lit(1)).alias("size")), "hash", "size")
+            .select("hash", "size", F.shiftright("shingle", 32).cast("int").alias("value"), F.pmod("shingle", F.lit(_CELLS)).cast("int").alias("cell"),
+                    F.pmod("shingle", F.lit(_BITMAP_WORDS)).cast("int").alias("word"),
+                    F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright("shingle", 3), F.lit(64)).cast("int")).alias("bit")))
+    # With a filter, a shingle touches the two columns that it belongs to and no other.
+    cells = [F.expr(f"min(value) FILTER (WHERE cell = {i}) AS m{i}") for i in range(_CELLS)]
+    words = [F.expr(f"bit_or(bit) FILTER (WHERE word = {i}) AS bits{i}") for i in range(_BITMAP_WORDS)]
+    sketches = rows.groupBy("hash", "size").agg(*cells, *words)
+    for distance in (1, 2, 4, 8, 16):
+        sketches = sketches.withColumns({f"m{i}": F.coalesce(f"m{i}", f"m{(i + _BORROW_STEP * distance) % _CELLS}") for i in range(_CELLS)})
+    return sketches.withColumns({f"bits{i}": F.coalesce(f"bits{i}", F.lit(0).cast("long")) for i in range(_BITMAP_WORDS)})
 
 
 def _bands(sketches: DataFrame) -> DataFrame:
@@ -105,7 +114,7 @@ def _may_be_similar(x: str, y: str) -> Column:
 
 
 def _pairs_across(open_bands: DataFrame) -> DataFrame:
-    """Pairs (a, b) of one band and different groups (group_a, group_b) that may be similar.
+    """Pairs (a, b) of one band and different groups that may be similar.
 
     ``open_bands`` has the columns band, blocks, hash, group and those of the bitmaps.
     """
@@ -114,8 +123,7 @@ def _pairs_across(open_bands: DataFrame) -> DataFrame:
     y = open_bands.select("*", block.alias("col"), others.alias("row")).alias("y")
     same_cell = (F.col("x.band") == F.col("y.band")) & (F.col("x.row") == F.col("y.row")) & (F.col("x.col") == F.col("y.col"))
     return (x.join(y, same_cell & (F.col("x.group") < F.col("y.group")) & _may_be_similar("x", "y"))
-            .select(F.col("x.hash").alias("a"), F.col("y.hash").alias("b"), F.col("x.group").alias("group_a"), F.col("y.group").alias("group_b"))
-            .distinct())
+            .select(F.col("x.hash").alias("a"), F.col("y.hash").alias("b")).distinct())
 
 
 def similar_line_groups(lines: DataFrame) -> DataFrame:
@@ -123,7 +131,8 @@ def similar_line_groups(lines: DataFrame) -> DataFrame:
     sketches = materialize(_sketched(lines), "line-sketches")
     bitmaps = sketches.select("hash", "size", *[f"bits{i}" for i in range(_BITMAP_WORDS)])
     bands = _bands(sketches)
-    pivots = bands.groupBy("band").agg(F.min("hash").alias("pivot"), F.count("*").alias("n")).where("n > 1")
+    pivots = materialize(bands.groupBy("band").agg(F.min("hash").alias("pivot"), F.count("*").alias("n")).where("n > 1")
+                         .select("band", "pivot"), "band-pivots")
     shared = materialize(bands.join(pivots, "band").where("hash != pivot").select("band", "hash", "pivot"), "shared-bands")
     first = shared.select("hash", "pivot").distinct().alias("pair")
     near = (first.join(bitmaps.alias("x"), F.col("pair.hash") == F.col("x.hash")).join(bitmaps.alias("y"), F.col("pair.pivot") == F.col("y.hash"))
@@ -135,17 +144,10 @@ def similar_line_groups(lines: DataFrame) -> DataFrame:
     mixed = (grouped.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h"), F.count("*").alias("n")).where("g != h")
              .select("band", F.ceil(F.col("n") / _BLOCK_LINES).alias("blocks")))
     opened = materialize(grouped.join(mixed, "band"), "open-groups")
-    across = materialize(_pairs_across(opened.join(bitmaps, "hash")), "group-pairs")
-    discard(sketches, shared, opened)
-    # One pair for each two groups first; then only pairs whose groups that has not joined.
-    one = across.groupBy("group_a", "group_b").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.a", "pair.b")
-    links = links.union(_similar(one, lines))
-    joined = connected_components(links)
-    rest = (across.join(one, ["a", "b"], "left_anti")
-            .join(joined.select(F.col("node").alias("group_a"), F.col("component").alias("to_a")), "group_a", "left")
-            .join(joined.select(F.col("node").alias("group_b"), F.col("component").alias("to_b")), "group_b", "left")
-            .where(F.coalesce("to_a", "group_a") != F.coalesce("to_b", "group_b")).select("a", "b"))
-    return connected_components(links.union(_similar(rest, lines)))
+    across = _similar(_pairs_across(opened.join(bitmaps, "hash")), lines)
+    groups = connected_components(links.union(across))
+    discard(sketches, pivots, shared, opened)
+    return groups
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
