@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from flakeline.jobs.common import BATCH_TABLE, EXPORT_TABLE, read_export, table_path
 from flakeline.jobs.loading import new_targets, raw_with_position
 from flakeline.plans import loads as L
-from flakeline.sources.files import path_exists
+from flakeline.sources.files import is_folder, path_exists
 from flakeline.streaming import landing as S
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(data_dir, BATCH_TABLE)).schema
+    """The landed batches as a stream; a table of several files comes whole, since a run may be spread over them."""
+    table = table_path(data_dir, BATCH_TABLE)
+    schema = spark.read.parquet(table).schema
+    if is_folder(spark, table):
+        return S.read_landed(spark, table, "*.parquet", schema, max_files_per_trigger=None)
     return S.read_landed(spark, data_dir.rstrip("/"), f"{BATCH_TABLE}.parquet", schema)
 
 

@@ -22,21 +22,22 @@ from flakeline.plans import loads as L
 from flakeline.plans.clean import drop_null_keys
 from flakeline.session import materialize
 from flakeline.sources.audit import read_audit_log
-from flakeline.sources.export import prepare_export
+from flakeline.sources.export import number_across_files, prepare_export
 from flakeline.sources.files import path_exists
 
 BATCH_DECLARED = BATCH_COLUMNS + EXPORT_COLUMNS
 
 
 def read_landed(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType,
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the landed files of ``folder`` matching ``file_glob``, oldest first, with ``_seq``."""
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("latestFirst", False)
-            .parquet(folder)
-            .select("*", F.col("_metadata.row_index").alias("_seq")))
+                max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Stream the landed files of ``folder`` matching ``file_glob``, oldest first, with ``_seq`` and ``_file_path``.
+
+    Without ``max_files_per_trigger``, all files that are there come in one micro-batch.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob).option("latestFirst", False)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder).select("*", F.col("_metadata.row_index").alias("_seq"), F.col("_metadata.file_path").alias("_file_path"))
 
 
 def late_delivery_by_day(landed: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def load_stream(landed: DataFrame, targets: L.LoadTargets, results_path: str, ch
         spark = batch.sparkSession
         attempted = (read_audit_log(spark, targets.warehouse)
                      .where(F.col("run_id").isNotNull()).select("run_id").distinct())
-        raw = batch.persist()
+        raw = number_across_files(batch.withColumnRenamed("_seq", "_row_index")).persist()
         landed_runs = raw.groupBy("run_id").agg(F.min("landed_at").alias("landed_at"))
         runs = landed_runs.join(attempted, "run_id", "left_anti")
         if not runs.isEmpty():

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from flakeline.jobs import streams
 from flakeline.sources.export import with_file_position
 
 from .builders import batch_rows, export_rows
@@ -33,3 +34,13 @@ def test_positions_leave_rows_where_they_are_read(spark, split_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_late_items_read_every_file(spark, split_dir):
+    late = streams.stream_late_delivery_by_window(spark, split_dir).collect()
+    assert [(r.window_start, r["items"], r.late_items) for r in late] == [(dt.datetime(2025, 3, 1), 4, 2)]
+
+
+def test_a_run_in_two_files_is_loaded_whole(spark, split_dir):
+    loaded = streams.batch_stream_load(spark, split_dir).collect()
+    assert [(r.run_id, r.outcome, r.orders_appended) for r in loaded] == [(5, "SUCCESS", 4)]
