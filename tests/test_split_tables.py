@@ -44,3 +44,8 @@ def test_late_items_read_every_file(spark, split_dir):
 def test_a_run_in_two_files_is_loaded_whole(spark, split_dir):
     loaded = streams.batch_stream_load(spark, split_dir).collect()
     assert [(r.run_id, r.outcome, r.orders_appended) for r in loaded] == [(5, "SUCCESS", 4)]
+
+
+def test_hourly_sales_read_every_file(spark, split_dir):
+    sales = streams.stream_sales_by_market_hour(spark, split_dir).collect()
+    assert sorted((r.window_start.hour, r["items"], r.total) for r in sales) == [(10, 2, 200.0), (11, 2, 200.0)]
