@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flakeline.functions.measures import with_profit_ratio
 from flakeline.functions.timestamps import days_between, parse_export_timestamp
 from flakeline.jobs.common import (
     BATCH_TABLE,
@@ -26,6 +27,7 @@ from flakeline.operators.profiling import duplicate_report, profile_columns, sam
 from flakeline.plans import dimensions as D
 from flakeline.plans.clean import clean_orders, rejection_reasons
 from flakeline.plans.snowflake import build_model, snowflake_full
+from flakeline.session import materialize
 
 # Sample size and seed of the example sampling job.
 EXAMPLE_SAMPLE_SIZE = 100
@@ -60,10 +62,12 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     (null when accepted).
     """
     targets = new_targets(spark, "quarantine")
-    reasons = rejection_reasons(read_export(spark, data_dir))
-    reasons.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-        targets.warehouse.path("quarantine"))
-    return reasons.select("_seq", "order_item_id", "reason")
+    export = read_export(spark, data_dir)
+    # Found on the few columns that the rules read, once; whole rows are only moved for the quarantine table.
+    reasons = materialize(rejection_reasons(export).select("_seq", "order_item_id", "reason"), "rejection-reasons")
+    rejected = reasons.where(F.col("reason").isNotNull()).select("_seq", "reason")
+    with_profit_ratio(export).join(rejected, "_seq").write.mode("overwrite").parquet(targets.warehouse.path("quarantine"))
+    return reasons
 
 
 def profile_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:

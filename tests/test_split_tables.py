@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from flakeline.jobs import streams
+from flakeline.jobs import quality, streams
 from flakeline.sources.export import with_file_position
 
 from .builders import batch_rows, export_rows
@@ -49,3 +49,13 @@ def test_a_run_in_two_files_is_loaded_whole(spark, split_dir):
 def test_hourly_sales_read_every_file(spark, split_dir):
     sales = streams.stream_sales_by_market_hour(spark, split_dir).collect()
     assert sorted((r.window_start.hour, r["items"], r.total) for r in sales) == [(10, 2, 200.0), (11, 2, 200.0)]
+
+
+def test_quarantine_stores_whole_rows_and_returns_every_reason(spark, split_dir, monkeypatch):
+    targets = quality.new_targets(spark, "quarantine")
+    monkeypatch.setattr(quality, "new_targets", lambda *_: targets)
+    reasons = [r.reason for r in quality.quarantine_bad_rows(spark, split_dir).orderBy("_seq").collect()]
+    stored = spark.read.parquet(targets.warehouse.path("quarantine"))
+    assert sorted(r.reason for r in stored.collect()) == sorted(r for r in reasons if r)
+    assert {"market", "profit_ratio_calc", "reason"} <= set(stored.columns)
+    assert reasons.count("null_key") == reasons.count("duplicate_item") == 1
