@@ -50,3 +50,20 @@ def test_large_bands_are_compared_in_blocks(spark, monkeypatch):
     whole = groups()
     monkeypatch.setattr(line_dedup, "_BLOCK_LINES", 7)
     assert groups() == whole == [(i, i - 40) for i in range(40, 80)]
+
+
+def test_lines_that_share_much_but_not_enough_are_ruled_out_before_their_texts_are_compared(spark, monkeypatch):
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz "
+    common = "".join(rng.choice(letters) for _ in range(280))
+    lines = [common + "".join(rng.choice(letters) for _ in range(100)) for _ in range(120)]
+    compared = []
+    similar = line_dedup._similar
+
+    def counted(pairs, texts):
+        compared.append(pairs.count())
+        return similar(pairs, texts)
+
+    monkeypatch.setattr(line_dedup, "_similar", counted)
+    groups = line_dedup.similar_line_groups(spark.createDataFrame(list(enumerate(lines)), "hash long, line string"))
+    assert groups.count() == 0 and sum(compared) < 10 * len(lines)
