@@ -70,4 +70,4 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales at every level from the whole business down to one category in one city."""
-    return R.sales_cube(clean_items(spark, data_dir))
+    return R.sales_cube(clean_items(spark, data_dir, R.CUBE_COLUMNS))

@@ -176,21 +176,30 @@ def customer_cohorts(tables: dict[str, DataFrame]) -> DataFrame:
 
 PLACES = ["market", "order_region", "order_country", "order_state", "order_city"]
 PRODUCTS = ["department_id", "category_id"]
+CUBE_COLUMNS = ["order_id", *PLACES, *PRODUCTS, "order_item_total", "benefit_per_order", "_seq"]
 
 
 def sales_cube(clean: DataFrame) -> DataFrame:
-    """Orders, items, total and profit at every level of places and of products, each by each, in one pass.
+    """Orders, items, total and profit at every level of places and of products, each by each.
 
     An item counts at the place of its order's first row. Columns below a row's level are null; the level
     tells such a subtotal from a group whose own value is missing.
+
+    An order has one place but may have several departments and categories. So its items are first summed
+    by category, and one of these sums stands for the order, one for each of its departments. All levels then
+    come from one small table with a row for each city and category.
     """
     place = clean.groupBy("order_id").agg(F.min_by(F.struct(*PLACES), "_seq").alias("place")).select("order_id", "place.*")
-    items = clean.select("order_id", *PRODUCTS, "order_item_total", "benefit_per_order").join(place, "order_id")
+    sums = [F.sum(F.coalesce(F.col(c), F.lit(0.0))).alias(name) for c, name in (("order_item_total", "total"), ("benefit_per_order", "profit"))]
+    parts = clean.groupBy("order_id", *PRODUCTS).agg(F.count("*").alias("items"), *sums).join(place, "order_id")
+    # For each product level, whether a part is the first one of its order and product at that level.
+    firsts = [(F.row_number().over(Window.partitionBy("order_id", *PRODUCTS[:j]).orderBy(*PRODUCTS)) == 1).cast("long").alias(f"orders{j}")
+              for j in range(len(PRODUCTS) + 1)]
+    counts = [f"orders{j}" for j in range(len(PRODUCTS) + 1)] + ["items", "total", "profit"]
+    cells = parts.select("*", *firsts).groupBy(*PLACES, *PRODUCTS).agg(*[F.sum(c).alias(c) for c in counts])
     levels = [[F.col(c) for c in PLACES[:i] + PRODUCTS[:j]] for i in range(len(PLACES) + 1) for j in range(len(PRODUCTS) + 1)]
-    cube = items.groupingSets(levels, *PLACES, *PRODUCTS).agg(
-        F.grouping_id().alias("missing"), F.count_distinct("order_id").alias("orders"), F.count("*").alias("items"),
-        *[F.sum(F.coalesce(F.col(c), F.lit(0.0))).alias(name) for c, name in (("order_item_total", "total"), ("benefit_per_order", "profit"))])
+    cube = cells.groupingSets(levels, *PLACES, *PRODUCTS).agg(F.grouping_id().alias("missing"), *[F.sum(c).alias(c) for c in counts])
+    product_level = len(PRODUCTS) - F.bit_count(F.col("missing").bitwiseAND(F.lit(2 ** len(PRODUCTS) - 1)))
     return cube.select(
-        (len(PLACES) - F.bit_count(F.shiftright("missing", len(PRODUCTS)))).alias("place_level"),
-        (len(PRODUCTS) - F.bit_count(F.col("missing").bitwiseAND(F.lit(2 ** len(PRODUCTS) - 1)))).alias("product_level"),
-        *PLACES, *PRODUCTS, "orders", "items", "total", "profit")
+        (len(PLACES) - F.bit_count(F.shiftright("missing", len(PRODUCTS)))).alias("place_level"), product_level.alias("product_level"),
+        *PLACES, *PRODUCTS, F.get(F.array(*counts[:len(PRODUCTS) + 1]), product_level).alias("orders"), "items", "total", "profit")
