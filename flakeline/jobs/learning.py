@@ -11,7 +11,7 @@ from flakeline.operators.dedupe import keep_first
 from flakeline.plans import learning as ML
 from flakeline.plans import reports as R
 from flakeline.plans.clean import clean_orders
-from flakeline.plans.snowflake import report_model
+from flakeline.plans.snowflake import report_model, snowflake_full
 
 # Minimum share of order baskets for a product set in the example mining job.
 EXAMPLE_MIN_SUPPORT = 0.001
@@ -27,7 +27,7 @@ def product_pair_mining(spark: SparkSession, data_dir: str,
 
 def customer_kmeans(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Five customer clusters by recency, frequency and monetary value."""
-    tables = report_model(read_export(spark, data_dir))
+    tables, _ = snowflake_full(read_export(spark, data_dir))
     clusters, model = ML.customer_segments(R.customer_rfm(tables), k=k)
     model.write().overwrite().save(new_targets(spark, "customer-kmeans").warehouse.path("model"))
     return clusters

@@ -48,8 +48,11 @@ def frequent_product_sets(items: DataFrame, min_support: float) -> DataFrame:
 
 
 def customer_segments(rfm: DataFrame, k: int = 5, seed: int = 17) -> tuple[DataFrame, object]:
-    """k-means clusters of customers on standardised log(1 + R), log(1 + F), log(1 + M)."""
-    feats = rfm.select(
+    """k-means clusters of customers on standardised log(1 + R), log(1 + F), log(1 + M).
+
+    Fitting reads the customers many times, so they are written first.
+    """
+    feats = materialize(rfm, "customer-values").select(
         "customer_id", "recency_days", "orders", "monetary",
         F.log1p(F.greatest(F.col("recency_days"), F.lit(0.0))).alias("_r"),
         F.log1p(F.col("orders").cast("double")).alias("_f"),
