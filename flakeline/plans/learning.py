@@ -33,7 +33,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flakeline.session import materialize, run_folder
+from flakeline.session import discard, materialize, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -99,11 +99,13 @@ def train_classifier(train: DataFrame, label: str, categorical: list[str], numer
     """Fit one-hot features and a classifier; report the area under ROC on a 20% holdout.
 
     ``kind="trees"`` uses gradient-boosted trees; ``kind="logistic"`` a regularised logistic
-    regression, steadier when positives are rare.
+    regression, steadier when positives are rare. Fitting reads the rows many times, so the columns
+    that it needs are written first.
     """
     # Rows without a known label teach nothing and are left out of training and evaluation.
-    data = train.withColumn("label", F.col(label).cast("double")).where(
+    known = train.select("order_id", F.col(label).cast("double").alias("label"), *categorical, *numeric).where(
         F.col("label").isNotNull() & ~F.isnan("label"))
+    data = materialize(known, "training-rows")
     # Items of one order are alike, so an order is wholly in one part.
     part = F.pmod(F.xxhash64("order_id", F.lit(seed)), F.lit(5))
     fit_part, holdout = data.where(part != 0), data.where(part == 0)
@@ -126,6 +128,7 @@ def train_classifier(train: DataFrame, label: str, categorical: list[str], numer
     data.sparkSession.createDataFrame(
         [(label, float(auc))], "label string, holdout_auc double").write.mode(
         "overwrite").json(f"{path}/metrics")
+    discard(data)
     return Classifier(model, auc, path)
 
 

@@ -22,6 +22,18 @@ def counted(spark):
     return count, seen
 
 
+@pytest.mark.parametrize("kind", ["trees", "logistic"])
+def test_a_classifier_works_its_training_rows_out_once(spark, counted, kind):
+    count, seen = counted
+    rows = [(i, i % 3 == 0, "late" if i % 3 == 0 else "early", "a" if i % 2 else None, float(i % 7)) for i in range(200)]
+    table = spark.createDataFrame(rows, "order_id long, bad boolean, mode string, market string, price double")
+    fitted = learning.train_classifier(count(table), "bad", ["mode", "market"], ["price"], max_iter=2, max_depth=2, kind=kind)
+    assert seen.value == len(rows)
+    assert fitted.holdout_auc == 1.0
+    scored = learning.probability(fitted.model, table, "p").select("bad", "p").collect()
+    assert min(r.p for r in scored if r.bad) > max(r.p for r in scored if not r.bad)
+
+
 def test_customer_clusters_work_the_customers_out_once(spark, counted):
     count, seen = counted
     rows = [(i, float(i % 5), i % 5 + 1, 10.0 ** (i % 5)) for i in range(50)]
