@@ -83,14 +83,13 @@ def _features(df: DataFrame, categorical: list[str], numeric: list[str]) -> list
     filled = ", ".join(f"coalesce(nanvl(CAST({c} AS DOUBLE), -1D), -1D) AS {c}_num"
                        for c in numeric)
     fill = SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__")
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
-                for c in categorical]
+    indexer = StringIndexer(inputCols=categorical, outputCols=[f"{c}_idx" for c in categorical], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical],
                             outputCols=[f"{c}_vec" for c in categorical], handleInvalid="keep")
     assembler = VectorAssembler(
         inputCols=[f"{c}_vec" for c in categorical] + [f"{c}_num" for c in numeric],
         outputCol="features", handleInvalid="keep")
-    return [fill, *indexers, encoder, assembler]
+    return [fill, indexer, encoder, assembler]
 
 
 def train_classifier(train: DataFrame, label: str, categorical: list[str], numeric: list[str],
