@@ -67,3 +67,30 @@ def test_lines_that_share_much_but_not_enough_are_ruled_out_before_their_texts_a
     monkeypatch.setattr(line_dedup, "_similar", counted)
     groups = line_dedup.similar_line_groups(spark.createDataFrame(list(enumerate(lines)), "hash long, line string"))
     assert groups.count() == 0 and sum(compared) < 10 * len(lines)
+
+
+def test_variants_of_one_line_are_joined_before_pairs_are_formed(spark, monkeypatch):
+    rng = random.Random(9)
+    letters = "abcdefghijklmnopqrstuvwxyz "
+    original = "".join(rng.choice(letters) for _ in range(300))
+
+    def variant():
+        line = original
+        for _ in range(4):
+            at = rng.randrange(len(line))
+            line = line[:at] + rng.choice("0123456789") + line[at + 1:]
+        return line
+
+    lines = [variant() for _ in range(150)] + [original]
+    formed = []
+    across = line_dedup._pairs_across
+
+    def counted(open_bands):
+        pairs = across(open_bands)
+        formed.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(line_dedup, "_pairs_across", counted)
+    groups = line_dedup.similar_line_groups(spark.createDataFrame(list(enumerate(lines)), "hash long, line string"))
+    assert sorted((r.node, r.component) for r in groups.collect()) == [(i, 0) for i in range(1, len(lines))]
+    assert sum(formed) < len(lines)
